@@ -91,13 +91,15 @@ DEBOUNCE_SCHEMA = T.StructType([
     T.StructField("key", T.StringType()),
     T.StructField("buffer_start", T.TimestampType()),
     T.StructField("updates", T.LongType()),
-    T.StructField("total_score", T.LongType()),
-    T.StructField("_final_st", T.TimestampType()),
+    T.StructField("total", T.LongType()),
+    T.StructField("close_at", T.TimestampType()),
+    T.StructField("final_time", T.TimestampType()),
 ])
 
 
 def debounce_buffers(df: DataFrame, key_col: str, seq_col: str, ts_col: str,
-                     stream_time_col: str, total_col: str, hold_seconds: int) -> DataFrame:
+                     stream_time_col: str, total_col: str, final_time_col: str,
+                     hold_seconds: int) -> DataFrame:
     """Hold a key's updates and emit the latest one ``hold`` after the first held update.
 
     A buffer opens at the time of an update that finds none open; later updates
@@ -105,32 +107,38 @@ def debounce_buffers(df: DataFrame, key_col: str, seq_col: str, ts_col: str,
     buffer's start depends on where the previous one closed, so the rule is a
     sequential scan per key: rows are hash-partitioned by key, sorted, and
     streamed through ``mapInPandas`` Arrow batch by Arrow batch with one open
-    buffer per key as the only state (memory stays bounded for any key size).
-    Output rows carry the buffer's close time; the caller keeps closed ones.
+    buffer as the only state, so memory stays bounded for any key size.
+
+    One row per buffer: ``key, buffer_start, updates, total`` (the value after
+    its last update), ``close_at`` and ``final_time`` (the final stream time
+    seen by its last update). The buffer has been emitted when
+    ``close_at <= final_time``.
     """
     hold = pd.Timedelta(seconds=hold_seconds)
     data = (df.select(F.col(key_col).alias("k"), F.col(seq_col).alias("s"),
                       F.col(ts_col).alias("t"), F.col(stream_time_col).alias("st"),
-                      F.col(total_col).alias("total"))
+                      F.col(total_col).alias("total"), F.col(final_time_col).alias("ft"))
             .repartition("k").sortWithinPartitions("k", "s"))
+    names = DEBOUNCE_SCHEMA.fieldNames()
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        current = None  # [key, start, updates, total]
+        cur = None  # [key, start, updates, total, final_time]
         out: list = []
         for pdf in batches:
-            for k, t, st, total in zip(pdf["k"], pdf["t"], pdf["st"], pdf["total"]):
-                if current is not None and current[0] == k and st < current[1] + hold:
-                    current[2] += 1
-                    current[3] = total
+            for k, t, st, total, ft in zip(pdf["k"], pdf["t"], pdf["st"], pdf["total"], pdf["ft"]):
+                if cur is not None and cur[0] == k and st < cur[1] + hold:
+                    cur[2] += 1
+                    cur[3] = total
+                    cur[4] = ft
                     continue
-                if current is not None:
-                    out.append((current[0], current[1], current[2], current[3], current[1] + hold))
-                current = [k, t, 1, total]
+                if cur is not None:
+                    out.append((cur[0], cur[1], cur[2], cur[3], cur[1] + hold, cur[4]))
+                cur = [k, t, 1, total, ft]
             if out:
-                yield pd.DataFrame(out, columns=DEBOUNCE_SCHEMA.fieldNames())
+                yield pd.DataFrame(out, columns=names)
                 out = []
-        if current is not None:
-            yield pd.DataFrame([(current[0], current[1], current[2], current[3],
-                                 current[1] + hold)], columns=DEBOUNCE_SCHEMA.fieldNames())
+        if cur is not None:
+            yield pd.DataFrame([(cur[0], cur[1], cur[2], cur[3], cur[1] + hold, cur[4])],
+                               columns=names)
 
-    return data.mapInPandas(scan, DEBOUNCE_SCHEMA).withColumnRenamed("_final_st", "close_at")
+    return data.mapInPandas(scan, DEBOUNCE_SCHEMA)

@@ -42,7 +42,7 @@ def get_typed(variant: Column, field: str, type_name: str) -> Column:
 def get_integer_id(variant: Column, field: str = "id") -> Column:
     """A 64-bit id sent as a JSON integer or as a string of digits; else null."""
     text = get_string(variant, field)
-    return F.when(text.rlike(_INTEGER_TEXT), F.try_cast(text, "bigint"))
+    return F.when(text.rlike(_INTEGER_TEXT), text.try_cast("bigint"))
 
 
 def encode_struct(col: Column) -> Column:

@@ -57,7 +57,12 @@ def with_neighbour(df: DataFrame, key_cols: list[str], ts_col: str, seq_col: str
     shifted = F.lead("_nb_edge").over(ws) if direction == "next" else F.lag("_nb_edge").over(ws)
     summary = summary.select(*part, shifted.alias("_nb_other"))
 
-    out = data.join(summary, on=part, how="left").withColumn(
+    # Null keys form a group of their own, as in grouping; match them null-safely.
+    summary = summary.select(*[F.col(c).alias(f"_nbk_{c}") for c in part], "_nb_other")
+    cond = F.col(b) == F.col(f"_nbk_{b}")
+    for c in key_cols:
+        cond = cond & F.col(c).eqNullSafe(F.col(f"_nbk_{c}"))
+    out = data.join(summary, cond, "left").withColumn(
         "_nb", F.coalesce("_nb_inner", "_nb_other"))
     return out.select(*[c for c in df.columns],
                       *[F.col(f"_nb.{c}").alias(f"{prefix}{c}") for c in cols])

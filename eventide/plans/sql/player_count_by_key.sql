@@ -1,13 +1,13 @@
 -- Final live count (0 or 1) per player key that ever had a version.
 WITH pr AS (SELECT DISTINCT ON (seq) * FROM players),
+     pj AS (SELECT *, CASE WHEN json_valid(value) THEN value END AS jv FROM pr),
+     po AS (SELECT *, CASE WHEN json_type(jv) = 'OBJECT' THEN jv END AS obj FROM pj),
      pd AS (SELECT seq, record_ts, record_key, value IS NULL AS is_tombstone,
-                   coalesce(value IS NOT NULL AND NOT (json_valid(value) AND json_type(value) = 'OBJECT'), false) AS decode_error,
-                   CASE WHEN json_valid(value) AND json_type(value) = 'OBJECT'
-                             AND regexp_full_match(json_extract_string(value, '$.id'), '-?[0-9]+')
-                        THEN TRY_CAST(json_extract_string(value, '$.id') AS BIGINT) END AS id,
-                   CASE WHEN json_valid(value) AND json_type(value) = 'OBJECT'
-                        THEN json_extract_string(value, '$.name') END AS name
-            FROM pr),
+                   value IS NOT NULL AND obj IS NULL AS decode_error,
+                   CASE WHEN regexp_full_match(json_extract_string(obj, '$.id'), '-?[0-9]+')
+                        THEN TRY_CAST(json_extract_string(obj, '$.id') AS BIGINT) END AS id,
+                   json_extract_string(obj, '$.name') AS name
+            FROM po),
      ch AS (SELECT * FROM pd WHERE is_tombstone OR NOT decode_error)
 SELECT record_key, CASE WHEN arg_max_null(is_tombstone, seq) THEN 0 ELSE 1 END::BIGINT AS player_count
 FROM ch GROUP BY record_key HAVING count(*) FILTER (WHERE NOT is_tombstone) > 0

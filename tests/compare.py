@@ -58,18 +58,43 @@ def normalized(df: pd.DataFrame) -> list[tuple]:
     return sorted(rows, key=lambda r: tuple((x is None, str(x)) for x in r))
 
 
+def _close(r1: tuple, r2: tuple) -> bool:
+    if len(r1) != len(r2):
+        return False
+    for x, y in zip(r1, r2):
+        if isinstance(x, (int, float)) and isinstance(y, (int, float)) \
+                and not isinstance(x, bool) and not isinstance(y, bool):
+            if not math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-9):
+                return False
+        elif x != y:
+            return False
+    return True
+
+
 def differences(spark_df: pd.DataFrame, ref_df: pd.DataFrame, limit: int = 5) -> list[str]:
-    problems = []
+    """Human-readable differences; floats compare with a relative tolerance of 1e-9."""
     if list(spark_df.columns) != list(ref_df.columns):
         return [f"columns differ: {list(spark_df.columns)} vs {list(ref_df.columns)}"]
     a, b = normalized(spark_df), normalized(ref_df)
+    problems = []
     if len(a) != len(b):
         problems.append(f"row counts differ: spark {len(a)} vs reference {len(b)}")
     sa, sb = set(a), set(b)
-    only_a = [r for r in a if r not in sb][:limit]
-    only_b = [r for r in b if r not in sa][:limit]
+    only_a = [r for r in a if r not in sb]
+    only_b = [r for r in b if r not in sa]
+    if only_a and len(only_a) == len(only_b) and len(only_a) < 5000:
+        # Pair leftovers that differ only by float rounding.
+        rest = list(only_b)
+        unmatched = []
+        for r in only_a:
+            hit = next((i for i, q in enumerate(rest) if _close(r, q)), None)
+            if hit is None:
+                unmatched.append(r)
+            else:
+                rest.pop(hit)
+        only_a, only_b = unmatched, rest
     if only_a:
-        problems.append(f"only in spark: {only_a}")
+        problems.append(f"only in spark: {only_a[:limit]}")
     if only_b:
-        problems.append(f"only in reference: {only_b}")
+        problems.append(f"only in reference: {only_b[:limit]}")
     return problems

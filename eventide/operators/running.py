@@ -21,6 +21,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventide.sources.topics import records
+
 DEFAULT_BUCKET_ROWS = 1 << 18
 
 
@@ -89,13 +91,19 @@ def _combine(kind: str, local: Column, prefix: Column) -> Column:
 
 def running_aggregates(df: DataFrame, group_cols: list[str], order_col: str,
                        aggs: list[RunningAgg], bucket: Column | None = None,
-                       bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
+                       bucket_rows: int = DEFAULT_BUCKET_ROWS,
+                       collapse_copies: bool = False) -> DataFrame:
     """Add running aggregates per group in ``order_col`` order.
 
     ``bucket`` cuts each group into ordered pieces (default: ``order_col`` in
     ranges of ``bucket_rows``); it must be non-decreasing in ``order_col``.
     Group columns must be non-null. An aggregate with ``inclusive=False``
     excludes the current row (the value "before" it).
+
+    ``collapse_copies=True`` removes delivery copies on the way: the rows are
+    hash-partitioned by ``(group, bucket)`` once, and copies -- which share
+    every column, hence the partition -- are dropped inside each partition, so
+    the copy removal, the window and the per-bucket summary share one shuffle.
     """
     b = "_run_bucket"
     bucket_expr = bucket if bucket is not None else F.floor(
@@ -103,6 +111,8 @@ def running_aggregates(df: DataFrame, group_cols: list[str], order_col: str,
     data = df.withColumn(b, bucket_expr)
 
     part = group_cols + [b]
+    if collapse_copies:
+        data = records(data.repartition(*part), key=order_col)
     w_base = Window.partitionBy(*part).orderBy(order_col)
     w_incl = w_base.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     w_excl = w_base.rowsBetween(Window.unboundedPreceding, -1)
@@ -129,18 +139,21 @@ def running_aggregates(df: DataFrame, group_cols: list[str], order_col: str,
 def with_stream_time(df: DataFrame, ts_col: str, out: str = "stream_time",
                      before_out: str | None = None, partition_col: str = "src_partition",
                      offset_col: str = "src_offset", order_col: str = "seq",
-                     bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
+                     bucket_rows: int = DEFAULT_BUCKET_ROWS,
+                     collapse_copies: bool = False) -> DataFrame:
     """Stream time of each record: the largest ``ts_col`` seen so far in its log partition.
 
     ``out`` includes the record itself; ``before_out`` (optional) covers only
     earlier records. Buckets follow the partition offset, which grows with
     ``seq`` inside a partition, so a busy partition is spread over many tasks.
+    ``collapse_copies`` removes delivery copies in the same shuffle.
     """
     bucket = F.floor(F.col(offset_col) / F.lit(bucket_rows)).cast("long")
     aggs = [RunningAgg(out, "max", F.col(ts_col))]
     if before_out:
         aggs.append(RunningAgg(before_out, "max", F.col(ts_col), inclusive=False))
-    return running_aggregates(df, [partition_col], order_col, aggs, bucket=bucket)
+    return running_aggregates(df, [partition_col], order_col, aggs, bucket=bucket,
+                              collapse_copies=collapse_copies)
 
 
 def partition_final_time(df: DataFrame, ts_col: str, out: str = "final_stream_time",

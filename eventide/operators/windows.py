@@ -98,7 +98,7 @@ DEBOUNCE_SCHEMA = T.StructType([
 
 
 def debounce_buffers(df: DataFrame, key_col: str, seq_col: str, ts_col: str,
-                     stream_time_col: str, total_col: str, final_time_col: str,
+                     stream_time_col: str, value_col: str, final_time_col: str,
                      hold_seconds: int) -> DataFrame:
     """Hold a key's updates and emit the latest one ``hold`` after the first held update.
 
@@ -109,23 +109,27 @@ def debounce_buffers(df: DataFrame, key_col: str, seq_col: str, ts_col: str,
     streamed through ``mapInPandas`` Arrow batch by Arrow batch with one open
     buffer as the only state, so memory stays bounded for any key size.
 
-    One row per buffer: ``key, buffer_start, updates, total`` (the value after
-    its last update), ``close_at`` and ``final_time`` (the final stream time
-    seen by its last update). The buffer has been emitted when
-    ``close_at <= final_time``.
+    Each update adds ``value_col`` to the key's running total (from its first
+    record). One row per buffer: ``key, buffer_start, updates, total`` (the
+    running total after its last update), ``close_at`` and ``final_time`` (the
+    final stream time seen by its last update). The buffer has been emitted
+    when ``close_at <= final_time``.
     """
     hold = pd.Timedelta(seconds=hold_seconds)
     data = (df.select(F.col(key_col).alias("k"), F.col(seq_col).alias("s"),
                       F.col(ts_col).alias("t"), F.col(stream_time_col).alias("st"),
-                      F.col(total_col).alias("total"), F.col(final_time_col).alias("ft"))
+                      F.col(value_col).alias("v"), F.col(final_time_col).alias("ft"))
             .repartition("k").sortWithinPartitions("k", "s"))
     names = DEBOUNCE_SCHEMA.fieldNames()
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         cur = None  # [key, start, updates, total, final_time]
+        running = 0
         out: list = []
         for pdf in batches:
-            for k, t, st, total, ft in zip(pdf["k"], pdf["t"], pdf["st"], pdf["total"], pdf["ft"]):
+            for k, t, st, v, ft in zip(pdf["k"], pdf["t"], pdf["st"], pdf["v"], pdf["ft"]):
+                running = running + int(v) if cur is not None and cur[0] == k else int(v)
+                total = running
                 if cur is not None and cur[0] == k and st < cur[1] + hold:
                     cur[2] += 1
                     cur[3] = total

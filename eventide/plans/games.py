@@ -15,13 +15,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.time import add_seconds, hour_start
-from eventide.operators.running import (
-    RunningAgg, partition_final_time, running_aggregates, with_stream_time,
-)
+from eventide.operators.running import partition_final_time, with_stream_time
 from eventide.operators.windows import (
     debounce_buffers, forward_range_aggregates, is_late, window_label, with_tumbling_window,
 )
-from eventide.sources.topics import load_records, read_topic
+from eventide.sources.topics import load_columns, load_records, read_topic
 
 TOPIC = "game_scores"
 # Window size, grace period and hold time of the score jobs, in seconds.
@@ -38,16 +36,28 @@ TOP_GAMES_PER_HOUR = 3
 WINDOW_COLUMNS = ["window_key", "game_key", "window_start", "window_end", "total_score"]
 
 
-def _scores(spark: SparkSession, base_dir: str) -> DataFrame:
-    df = load_records(spark, base_dir, TOPIC, ["src_partition", "src_offset", "record_ts",
-                                               "record_key", "score"])
+_COLUMNS = ["src_partition", "src_offset", "record_ts", "record_key", "score"]
+
+
+def _points(df: DataFrame) -> DataFrame:
     return df.withColumn("points", F.coalesce(F.col("score"), F.lit(0)).cast("long"))
 
 
+def _scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Score records, copies collapsed."""
+    return _points(load_records(spark, base_dir, TOPIC, _COLUMNS))
+
+
+def _timed_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Score records with stream time; copies are collapsed in the same shuffle."""
+    raw = _points(load_columns(spark, base_dir, TOPIC, _COLUMNS))
+    return with_stream_time(raw, "record_ts", collapse_copies=True)
+
+
 def scored_windows(spark: SparkSession, base_dir: str, grace_seconds: int = GRACE_SECONDS,
                    window_seconds: int = WINDOW_SECONDS) -> DataFrame:
     """Keyed records with window, stream time at arrival and the ``late`` flag."""
-    df = with_stream_time(_scores(spark, base_dir), "record_ts")
+    df = _timed_scores(spark, base_dir)
     df = df.filter(F.col("record_key").isNotNull()).withColumnRenamed("record_key", "game_key")
     df = with_tumbling_window(df, "record_ts", window_seconds)
     return df.withColumn("late", is_late(F.col("window_end"), F.col("stream_time"), grace_seconds))
@@ -145,14 +155,13 @@ def game_score_sliding(spark: SparkSession, base_dir: str,
 def game_total_debounce(spark: SparkSession, base_dir: str,
                         hold_seconds: int = DEBOUNCE_SECONDS) -> DataFrame:
     """Each game's running total, emitted only ``hold`` after the first held update."""
-    df = with_stream_time(_scores(spark, base_dir), "record_ts")
-    # Copies do not change a maximum, so the final times come from the raw topic.
+    df = _timed_scores(spark, base_dir)
+    # Copies do not change a maximum, so the final times come from the raw topic;
+    # one row per log partition is small by construction.
     finals = partition_final_time(read_topic(spark, base_dir, TOPIC), "record_ts")
     df = df.filter(F.col("record_key").isNotNull()).join(F.broadcast(finals), "src_partition")
-    df = running_aggregates(df, ["record_key"], "seq",
-                            [RunningAgg("running_total", "sum", F.col("points"))])
     buffers = debounce_buffers(df, "record_key", "seq", "record_ts", "stream_time",
-                               "running_total", "final_stream_time", hold_seconds)
+                               "points", "final_stream_time", hold_seconds)
     return (buffers.filter(F.col("close_at") <= F.col("final_time"))
             .select(F.col("key").alias("game_key"), "buffer_start", "updates",
                     F.col("total").alias("total_score")))

@@ -17,7 +17,7 @@ from eventide.operators.fold import Fold, fold_per_key
 from eventide.operators.running import RunningAgg, running_aggregates
 from eventide.operators.transforms import branch_label, co_locate, key_or_unknown
 from eventide.sources.sinks import write_routed, write_topic
-from eventide.sources.topics import load_records
+from eventide.sources.topics import load_columns, load_records
 
 TOPIC = "model_records"
 UNKNOWN = "UNKNOWN"
@@ -143,12 +143,13 @@ def reduce_by_name(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def name_sum_changelog(spark: SparkSession, base_dir: str) -> DataFrame:
     """The name group's running state after every record: first name and sum so far."""
-    df = _name_groups(spark, base_dir)
+    df = load_columns(spark, base_dir, TOPIC, ["name", "double_field"]).withColumn(
+        "group_key", F.coalesce(F.col("name"), F.lit(UNKNOWN)))
     running = running_aggregates(df, ["group_key"], "seq", [
         RunningAgg("_n", "count", F.lit(1)),
         RunningAgg("_sum", "sum", F.coalesce(F.col("double_field"), F.lit(0.0))),
         RunningAgg("_first_name", "first", F.col("name")),
-    ])
+    ], collapse_copies=True)
     return running.select(
         "seq", "group_key", F.col("_first_name").alias("name"),
         F.when(F.col("_n") == 1, F.col("double_field")).otherwise(F.col("_sum"))

@@ -15,7 +15,7 @@ from eventide.functions.time import add_seconds, hour_start
 from eventide.operators.joins import range_join, time_span
 from eventide.operators.running import RunningAgg, running_aggregates
 from eventide.operators.tables import latest_per_key, with_neighbour
-from eventide.sources.topics import load_records, read_topic
+from eventide.sources.topics import load_records, read_topic, records
 
 # A payment pays an order stamped up to this long before it.
 MATCH_WINDOW_SECONDS = 600
@@ -183,7 +183,8 @@ def order_latest_status(spark: SparkSession, base_dir: str) -> DataFrame:
                          "events")
 
 
-def _customer_orders(spark: SparkSession, base_dir: str, customer: str | None = None) -> DataFrame:
+def _customer_orders(spark: SparkSession, base_dir: str, customer: str | None = None,
+                     collapse: bool = True) -> DataFrame:
     df = read_topic(spark, base_dir, "order_events").select(
         "seq", "customer_id", "amount", "status")
     if customer is not None:
@@ -193,7 +194,8 @@ def _customer_orders(spark: SparkSession, base_dir: str, customer: str | None =
         if customer == UNKNOWN_CUSTOMER:
             cond = cond | F.col("customer_id").isNull()
         df = df.filter(cond)
-    df = df.dropDuplicates(["seq"])
+    if collapse:
+        df = records(df)
     return df.withColumn("customer_id", F.coalesce(F.col("customer_id"), F.lit(UNKNOWN_CUSTOMER))) \
              .withColumn("_completed", F.when(F.col("status") == "COMPLETED",
                                               F.coalesce(F.col("amount"), F.lit(0.0))))
@@ -225,11 +227,11 @@ def customer_summary_lookup(spark: SparkSession, base_dir: str,
 
 def customer_summary_changelog(spark: SparkSession, base_dir: str) -> DataFrame:
     """The customer summary after every order record, in arrival order."""
-    df = _customer_orders(spark, base_dir)
+    df = _customer_orders(spark, base_dir, collapse=False)
     running = running_aggregates(df, ["customer_id"], "seq", [
         RunningAgg("_t", "sum", F.col("_completed")),
         RunningAgg("_n", "count", F.lit(1)),
-    ])
+    ], collapse_copies=True)
     return running.select("seq", "customer_id", *_summary_columns(F.col("_t"), F.col("_n")))
 
 

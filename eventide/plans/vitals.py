@@ -21,7 +21,7 @@ from eventide.operators.tables import latest_per_key
 from eventide.operators.windows import (
     hopping_counts, is_closed, is_late, with_tumbling_window,
 )
-from eventide.sources.topics import load_records, read_topic
+from eventide.sources.topics import load_columns, load_records, read_topic
 
 # Window, grace, alert thresholds and join reach of the vitals jobs.
 WINDOW_SECONDS = 60
@@ -34,15 +34,17 @@ OUTLIER_SIGMAS = 3.0
 PERCENTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
-def with_event_time(df: DataFrame) -> DataFrame:
+def with_event_time(df: DataFrame, collapse_copies: bool = False) -> DataFrame:
     """Event time from the ``timestamp`` text, falling back to the partition's stream time.
 
     Adds ``parsed_time``, ``event_time``, ``time_source`` and ``stream_time``
     (largest event time so far in the partition, the record included). Rows
     with neither a parsed nor a fallback time keep a null ``event_time``.
+    ``collapse_copies`` removes delivery copies in the same shuffle.
     """
     df = df.withColumn("parsed_time", parse_iso_instant(F.col("timestamp")))
-    df = with_stream_time(df, "parsed_time", out="stream_time", before_out="_prior_time")
+    df = with_stream_time(df, "parsed_time", out="stream_time", before_out="_prior_time",
+                          collapse_copies=collapse_copies)
     source = F.when(F.col("parsed_time").isNotNull(), F.lit("payload")).when(
         F.col("_prior_time").isNotNull(), F.lit("stream_time"))
     return (df.withColumn("event_time", F.coalesce("parsed_time", "_prior_time"))
@@ -50,9 +52,9 @@ def with_event_time(df: DataFrame) -> DataFrame:
 
 
 def _pulses(spark: SparkSession, base_dir: str) -> DataFrame:
-    df = load_records(spark, base_dir, "pulse_events",
+    df = load_columns(spark, base_dir, "pulse_events",
                       ["src_partition", "src_offset", "patient_id", "timestamp"])
-    return with_event_time(df)
+    return with_event_time(df, collapse_copies=True)
 
 
 def pulse_event_time(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -97,10 +99,10 @@ def pulse_lateness_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _temperatures(spark: SparkSession, base_dir: str) -> DataFrame:
-    df = load_records(spark, base_dir, "body_temps",
+    df = load_columns(spark, base_dir, "body_temps",
                       ["src_partition", "src_offset", "patient_id", "timestamp", "temperature",
                        "unit"])
-    return with_event_time(df).filter(F.col("patient_id").isNotNull())
+    return with_event_time(df, collapse_copies=True).filter(F.col("patient_id").isNotNull())
 
 
 def vitals_alerts(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -7,10 +7,13 @@ delivers at least once, so a record can appear several times; copies share
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from eventide.schemas import TOPICS
 
+_UNGROUPABLE = (T.MapType, T.VariantType)
+
 
 def topic_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
@@ -30,20 +33,50 @@ def read_topic_stream(spark: SparkSession, path: str, name: str,
     return reader.parquet(path)
 
 
+def _groupable(dtype: T.DataType) -> bool:
+    if isinstance(dtype, _UNGROUPABLE):
+        return False
+    if isinstance(dtype, T.ArrayType):
+        return _groupable(dtype.elementType)
+    if isinstance(dtype, T.StructType):
+        return all(_groupable(f.dataType) for f in dtype.fields)
+    return True
+
+
 def records(df: DataFrame, key: str = "seq") -> DataFrame:
     """One row per record: drop the copies an at-least-once delivery repeated.
 
-    Copies are identical, so keeping any one of them is exact. The shuffle is on
-    ``seq``, which is unique per record and therefore never skewed.
+    Copies are equal in every column, so when all columns can be grouped the
+    copies are removed as duplicate rows: a hash aggregate that needs no sort
+    and combines copies map-side. Otherwise one row per ``key`` is kept. Either
+    way the shuffle follows the record identity, which is never skewed.
     """
+    if all(_groupable(f.dataType) for f in df.schema.fields):
+        return df.dropDuplicates()
     return df.dropDuplicates([key])
 
 
+def load_columns(spark: SparkSession, base_dir: str, name: str, columns: list[str],
+                 where: Column | None = None) -> DataFrame:
+    """Read a topic's ``columns`` (plus ``seq``) without collapsing copies yet.
+
+    For jobs whose first shuffle can remove the copies on the way.
+    """
+    df = read_topic(spark, base_dir, name).select("seq", *[c for c in columns if c != "seq"])
+    return df.filter(where) if where is not None else df
+
+
 def load_records(spark: SparkSession, base_dir: str, name: str,
-                 columns: list[str] | None = None) -> DataFrame:
-    """Read a topic, keep only ``columns`` (plus ``seq``) and collapse copies."""
+                 columns: list[str] | None = None, where: Column | None = None) -> DataFrame:
+    """Read a topic, keep ``columns`` (plus ``seq``), filter, and collapse copies.
+
+    ``where`` is applied before copies are collapsed -- exact, because copies
+    are identical -- so it reaches the Parquet scan and shrinks the shuffle.
+    """
     df = read_topic(spark, base_dir, name)
     if columns is not None:
         wanted = ["seq"] + [c for c in columns if c != "seq"]
         df = df.select(*wanted)
+    if where is not None:
+        df = df.filter(where)
     return records(df)

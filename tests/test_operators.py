@@ -166,13 +166,15 @@ def test_debounce_matches_simulation(spark):
         rows.append((seq, rnd.choice("ab"), t, st, seq * 10))
     final = rows[-1][3]
     df = spark.createDataFrame([r + (final,) for r in rows],
-                               "seq long, k string, t timestamp, st timestamp, total long, ft timestamp")
+                               "seq long, k string, t timestamp, st timestamp, v long, ft timestamp")
     got = sorted((r["key"], r["buffer_start"], r["updates"], r["total"])
-                 for r in debounce_buffers(df, "k", "seq", "t", "st", "total", "ft", 300).collect()
+                 for r in debounce_buffers(df, "k", "seq", "t", "st", "v", "ft", 300).collect()
                  if r["close_at"] <= r["final_time"])
     hold = dt.timedelta(seconds=300)
-    expected, open_ = [], {}
-    for seq, k, t, st, total in rows:
+    expected, open_, running = [], {}, {}
+    for seq, k, t, st, value in rows:
+        running[k] = running.get(k, 0) + value
+        total = running[k]
         cur = open_.get(k)
         if cur and st < cur[0] + hold:
             cur[1] += 1

@@ -34,17 +34,21 @@ LEADERBOARD_COLUMNS = ["product_id", "rank", "player_id", "player_name", "game_n
 
 def players_decode(spark: SparkSession, base_dir: str) -> DataFrame:
     """Typed player rows; deletes and undecodable values are marked, never fatal."""
-    df = load_records(spark, base_dir, "players", ["record_ts", "record_key", "value"])
+    df = load_records(spark, base_dir, "players", ["record_ts", "record_key", "value"], by_key=True)
     return _decode_players(df).select("seq", "record_key", "is_tombstone", "decode_error",
                                       "id", "name")
 
 
 def _decode_players(df: DataFrame) -> DataFrame:
-    v = J.parse(F.col("value"))
-    is_obj = J.is_object(v)
+    # Parse once into a column; the fields below read the parsed value.
+    df = df.withColumn("_player", J.parse(F.col("value")))
+    v = F.col("_player")
+    df = df.withColumn("_is_obj", J.is_object(v))
+    is_obj = F.col("_is_obj")
     tomb = F.col("value").isNull()
     return df.select(
-        "*", tomb.alias("is_tombstone"), (~tomb & ~is_obj).alias("decode_error"),
+        *[c for c in df.columns if c not in ("_player", "_is_obj")],
+        tomb.alias("is_tombstone"), (~tomb & ~is_obj).alias("decode_error"),
         F.when(is_obj, J.get_integer_id(v, "id")).alias("id"),
         F.when(is_obj, J.get_string(v, "name")).alias("name"))
 
@@ -52,7 +56,7 @@ def _decode_players(df: DataFrame) -> DataFrame:
 def player_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Versions and deletes of the player table (skipped values are neither)."""
     df = _decode_players(load_records(spark, base_dir, "players",
-                                      ["record_ts", "record_key", "value"]))
+                                      ["record_ts", "record_key", "value"], by_key=True))
     return df.filter(F.col("is_tombstone") | ~F.col("decode_error")).select(
         "seq", "record_ts", "record_key", "is_tombstone", "id", "name")
 
@@ -95,8 +99,10 @@ def product_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
     """The product lookup table from ``key|json`` lines; the latest line per key wins."""
     df = read_topic(spark, base_dir, "products")
     key, value = split_key_value(F.col("line"))
-    v = J.parse(value)
-    lines = df.select("line_no", key.alias("product_key"), value.alias("_value"),
+    df = df.select("line_no", key.alias("product_key"), value.alias("_value"))
+    df = df.withColumn("_parsed", J.parse(F.col("_value")))
+    v = F.col("_parsed")
+    lines = df.select("line_no", "product_key", "_value",
                       J.is_object(v).alias("_is_obj"),
                       J.get_integer_id(v, "id").alias("product_id"),
                       J.get_string(v, "name").alias("name"))

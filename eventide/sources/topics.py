@@ -43,15 +43,19 @@ def _groupable(dtype: T.DataType) -> bool:
     return True
 
 
-def records(df: DataFrame, key: str = "seq") -> DataFrame:
+def records(df: DataFrame, key: str = "seq", by_key: bool = False) -> DataFrame:
     """One row per record: drop the copies an at-least-once delivery repeated.
 
     Copies are equal in every column, so when all columns can be grouped the
     copies are removed as duplicate rows: a hash aggregate that needs no sort
-    and combines copies map-side. Otherwise one row per ``key`` is kept. Either
-    way the shuffle follows the record identity, which is never skewed.
+    and combines copies map-side, and filters on any column move below it to
+    the scan. ``by_key=True`` (or ungroupable columns) keeps one row per
+    ``key`` instead; use it for raw payloads that later steps decode, so a
+    filter on a decoded field is not pushed below the copy removal, where it
+    would decode the payload once per predicate. Either way the shuffle
+    follows the record identity, which is never skewed.
     """
-    if all(_groupable(f.dataType) for f in df.schema.fields):
+    if not by_key and all(_groupable(f.dataType) for f in df.schema.fields):
         return df.dropDuplicates()
     return df.dropDuplicates([key])
 
@@ -67,7 +71,8 @@ def load_columns(spark: SparkSession, base_dir: str, name: str, columns: list[st
 
 
 def load_records(spark: SparkSession, base_dir: str, name: str,
-                 columns: list[str] | None = None, where: Column | None = None) -> DataFrame:
+                 columns: list[str] | None = None, where: Column | None = None,
+                 by_key: bool = False) -> DataFrame:
     """Read a topic, keep ``columns`` (plus ``seq``), filter, and collapse copies.
 
     ``where`` is applied before copies are collapsed -- exact, because copies
@@ -79,4 +84,4 @@ def load_records(spark: SparkSession, base_dir: str, name: str,
         df = df.select(*wanted)
     if where is not None:
         df = df.filter(where)
-    return records(df)
+    return records(df, by_key=by_key)

@@ -14,6 +14,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+_FIXED_WIDTH = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType,
+                T.BooleanType, T.DateType, T.TimestampType)
 
 
 def top_k_distinct(df: DataFrame, group_cols: list[str], score_col: str, seq_col: str,
@@ -28,12 +32,19 @@ def top_k_distinct(df: DataFrame, group_cols: list[str], score_col: str, seq_col
         w = Window.partitionBy(*group_cols).orderBy(F.col(score_col).desc())
         return (df.withColumn(rank_col, F.dense_rank().over(w))
                 .filter(F.col(rank_col) <= k))
-    first = F.min(F.struct(F.col(seq_col).alias(seq_col),
-                           *[F.col(c).alias(c) for c in payload_cols]))
-    distinct_scores = df.groupBy(*group_cols, score_col).agg(first.alias("_first"))
+    fixed = all(isinstance(df.schema[c].dataType, _FIXED_WIDTH) for c in payload_cols)
+    if fixed:
+        # Fixed-width buffers keep the aggregate hash-based (no sort).
+        firsts = [F.min(seq_col).alias(seq_col)] + [
+            F.min_by(c, seq_col).alias(c) for c in payload_cols]
+        distinct_scores = df.groupBy(*group_cols, score_col).agg(*firsts)
+    else:
+        first = F.min(F.struct(F.col(seq_col).alias(seq_col),
+                               *[F.col(c).alias(c) for c in payload_cols]))
+        distinct_scores = df.groupBy(*group_cols, score_col).agg(first.alias("_first")).select(
+            *group_cols, score_col, F.col(f"_first.{seq_col}").alias(seq_col),
+            *[F.col(f"_first.{c}").alias(c) for c in payload_cols])
     w = Window.partitionBy(*group_cols).orderBy(F.col(score_col).desc())
     ranked = (distinct_scores.withColumn(rank_col, F.row_number().over(w))
               .filter(F.col(rank_col) <= k))
-    return ranked.select(*group_cols, rank_col, score_col,
-                         F.col(f"_first.{seq_col}").alias(seq_col),
-                         *[F.col(f"_first.{c}").alias(c) for c in payload_cols])
+    return ranked.select(*group_cols, rank_col, score_col, seq_col, *payload_cols)

@@ -125,9 +125,9 @@ def score_product_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- scores
 
 
-def _scores(spark: SparkSession, base_dir: str) -> DataFrame:
+def _scores(spark: SparkSession, base_dir: str, where=None) -> DataFrame:
     return load_records(spark, base_dir, "score_events",
-                        ["record_ts", "player_id", "product_id", "score"])
+                        ["record_ts", "player_id", "product_id", "score"], where=where)
 
 
 def _scores_asof(spark: SparkSession, base_dir: str, how: str) -> DataFrame:
@@ -157,23 +157,59 @@ def score_player_asof_left(spark: SparkSession, base_dir: str) -> DataFrame:
                          F.when(matched, F.col("_change_name")).alias("player_name"))
 
 
-def enriched_scores(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Complete scores with the player's name at that time and the product name."""
-    joined = _scores_asof(spark, base_dir, "inner").filter(
-        ~F.col("_deleted") & F.col("product_id").isNotNull() & F.col("score").isNotNull())
+def _scored_versions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Complete scores whose player is live at their time and whose product is listed.
+
+    Only ids travel with the scores (the matched player version's ``seq`` and
+    the product key), so every shuffle before the top-k carries fixed-width
+    rows; names are attached to the few winning rows afterwards.
+    """
+    scores = _scores(spark, base_dir, where=F.col("player_id").isNotNull()
+                     & F.col("product_id").isNotNull() & F.col("score").isNotNull())
+    scores = scores.withColumn("_player_key", F.col("player_id").cast("string"))
+    changes = player_changes(spark, base_dir).select(
+        F.col("record_key").alias("_change_key"), F.col("record_ts").alias("_change_ts"),
+        F.col("seq").alias("_change_seq"), F.col("is_tombstone").alias("_deleted"))
+    span = time_span(read_topic(spark, base_dir, "score_events"), "record_ts")
+    live = asof_join(scores, changes, [("_player_key", "_change_key")], "record_ts",
+                     "_change_ts", "_change_seq", span=span).filter(~F.col("_deleted"))
+    listed = product_catalog(spark, base_dir).select("product_key")
+    return lookup_join(live, listed, F.col("product_id").cast("string") == F.col("product_key"))
+
+
+def _named(spark: SparkSession, base_dir: str, rows: DataFrame) -> DataFrame:
+    """Attach player and product names to rows carrying ``_change_seq`` and ``product_id``.
+
+    Both ids came from those tables, so inner joins keep every row and let the
+    planner replicate whichever side is small (the winning rows, usually).
+    """
+    names = player_changes(spark, base_dir).select(
+        F.col("seq").alias("_change_seq"), F.col("name").alias("player_name"))
     catalog = product_catalog(spark, base_dir).select(
         "product_key", F.col("name").alias("game_name"))
-    enriched = lookup_join(joined, catalog,
-                           F.col("product_id").cast("string") == F.col("product_key"))
-    return enriched.select("seq", "record_ts", "player_id", "product_id", "score",
-                           F.col("_change_name").alias("player_name"), "game_name")
+    out = rows.join(names, "_change_seq")
+    return out.join(catalog, F.col("product_id").cast("string") == F.col("product_key"))
+
+
+def enriched_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Complete scores with the player's name at that time and the product name."""
+    rows = _scored_versions(spark, base_dir).select(
+        "seq", "record_ts", "player_id", "product_id", "score", "_change_seq")
+    return _named(spark, base_dir, rows).select(
+        "seq", "record_ts", "player_id", "product_id", "score", "player_name", "game_name")
+
+
+def _top(spark: SparkSession, base_dir: str, k: int, product_id: int | None = None) -> DataFrame:
+    rows = _scored_versions(spark, base_dir)
+    if product_id is not None:
+        rows = rows.filter(F.col("product_id") == product_id)
+    top = top_k_distinct(rows, ["product_id"], "score", "seq", ["player_id", "_change_seq"], k=k)
+    return _named(spark, base_dir, top).select(*LEADERBOARD_COLUMNS)
 
 
 def leaderboard_top3(spark: SparkSession, base_dir: str, k: int = TOP_K) -> DataFrame:
     """The three highest distinct scores per product with who set them."""
-    top = top_k_distinct(enriched_scores(spark, base_dir), ["product_id"], "score", "seq",
-                         ["player_id", "player_name", "game_name"], k=k)
-    return top.select(*LEADERBOARD_COLUMNS)
+    return _top(spark, base_dir, k)
 
 
 def leaderboard_lookup(spark: SparkSession, base_dir: str,
@@ -183,10 +219,7 @@ def leaderboard_lookup(spark: SparkSession, base_dir: str,
     The product filter is applied to the scores before ranking, so only that
     product's rows are ranked.
     """
-    scores = enriched_scores(spark, base_dir).filter(F.col("product_id") == product_id)
-    top = top_k_distinct(scores, ["product_id"], "score", "seq",
-                         ["player_id", "player_name", "game_name"], k=TOP_K)
-    return top.select(*LEADERBOARD_COLUMNS)
+    return _top(spark, base_dir, TOP_K, product_id)
 
 
 def leaderboard_key_count(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -208,9 +241,8 @@ def leaderboard_json_export(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _complete_scores(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _scores(spark, base_dir).filter(
-        F.col("player_id").isNotNull() & F.col("product_id").isNotNull()
-        & F.col("score").isNotNull())
+    return _scores(spark, base_dir, where=F.col("player_id").isNotNull()
+                   & F.col("product_id").isNotNull() & F.col("score").isNotNull())
 
 
 def player_best_per_product(spark: SparkSession, base_dir: str) -> DataFrame:

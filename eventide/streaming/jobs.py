@@ -74,6 +74,46 @@ def heart_rate_per_minute_stream(spark: SparkSession, input_dir: str, output_dir
     return start_append(out, output_dir, checkpoint, available_now=available_now)
 
 
+def vitals_alerts_stream(spark: SparkSession, pulses_dir: str, temps_dir: str, output_dir: str,
+                         checkpoint: str, available_now: bool = True):
+    """Fever alerts as one append-mode query, written as JSON to an alerts folder.
+
+    Closed minutes (15 s grace) with at least 100 beats are joined to fevers
+    whose time lies within 60 s of the minute's last beat. The window itself
+    bounds the join (the last beat lies inside it), which lets Spark drop
+    join state once the watermark passes; each window is emitted once, after
+    it closed. Unreadable payload times are left out on the stream.
+    """
+    beats = (read_topic_stream(spark, pulses_dir, "pulse_events")
+             .withColumn("event_time", parse_iso_instant(F.col("timestamp")))
+             .filter(F.col("event_time").isNotNull() & F.col("patient_id").isNotNull())
+             .withWatermark("event_time", f"{vitals.GRACE_SECONDS} seconds")
+             .dropDuplicatesWithinWatermark(["seq"]))
+    w = F.window("event_time", f"{vitals.WINDOW_SECONDS} seconds")
+    minutes = (beats.groupBy("patient_id", w.alias("w"))
+               .agg(F.count(F.lit(1)).alias("heart_rate"), F.max("event_time").alias("last_beat"))
+               .filter(F.col("heart_rate") >= vitals.MIN_BEATS)
+               .select(F.col("patient_id").alias("w_patient"), "w", "heart_rate", "last_beat"))
+    reach = vitals.JOIN_REACH_SECONDS
+    # Every reading advances the watermark; only fevers are kept for the join.
+    fevers = (read_topic_stream(spark, temps_dir, "body_temps")
+              .withColumn("body_temp_time", parse_iso_instant(F.col("timestamp")))
+              .filter(F.col("body_temp_time").isNotNull())
+              .withWatermark("body_temp_time", f"{vitals.GRACE_SECONDS + 2 * reach} seconds")
+              .dropDuplicatesWithinWatermark(["seq"])
+              .filter(F.col("patient_id").isNotNull() & (F.col("temperature") > vitals.FEVER_ABOVE)))
+    cond = ((F.col("patient_id") == F.col("w_patient"))
+            & F.col("body_temp_time").between(add_seconds(F.col("w.start"), -reach),
+                                              add_seconds(F.col("w.end"), reach))
+            & F.col("body_temp_time").between(add_seconds(F.col("last_beat"), -reach),
+                                              add_seconds(F.col("last_beat"), reach)))
+    alerts = minutes.join(fevers, cond, "inner").select(
+        "patient_id", F.col("w.start").alias("window_start"),
+        F.col("heart_rate").cast("int").alias("heart_rate"), F.col("seq").alias("temp_seq"),
+        "body_temp_time", "temperature", "unit")
+    return start_append(alerts, output_dir, checkpoint, fmt="json", available_now=available_now)
+
+
 def order_payment_status_stream(spark: SparkSession, orders_dir: str, payments_dir: str,
                                 output_dir: str, checkpoint: str, available_now: bool = True):
     """Orders left-joined to valid payments 0 to 10 minutes later, appended as they settle.

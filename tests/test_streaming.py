@@ -124,3 +124,30 @@ def test_leaderboard_stream_equals_batch(spark):
     snap = read_upsert_table(spark, table, ["product_id", "rank"], ["seq"]).select(
         "product_id", "rank", "player_id", "player_name", "game_name", "score").collect()
     assert sorted(tuple(r) for r in snap) == expected
+
+
+def test_vitals_alert_stream_emits_once_after_close(spark):
+    import datetime as dt
+    day = dt.datetime(2020, 11, 23, 9, 2, tzinfo=dt.timezone.utc)
+
+    def iso(t):
+        return t.strftime("%Y-%m-%dT%H:%M:%S.") + f"{t.microsecond // 1000:03d}Z"
+
+    pulses_dir, temps_dir, out, ckpt = _dir() + "/p", _dir() + "/t", _dir() + "/out", _dir()
+    beats = [day + dt.timedelta(milliseconds=500 * i) for i in range(120)]
+    _append(spark, pulses_dir, "pulse_events", [{"patient_id": "1", "timestamp": iso(t), "record_ts": t}
+                                                for t in beats])
+    fever = day + dt.timedelta(seconds=66.5)
+    _append(spark, temps_dir, "body_temps", [{"patient_id": "1", "timestamp": iso(fever), "temperature": 101.2,
+                                              "unit": "F", "record_ts": fever}])
+    _run(jobs.vitals_alerts_stream(spark, pulses_dir, temps_dir, out, ckpt))
+    later = [day + dt.timedelta(seconds=s) for s in (60, 60.5, 61.5, 62.5, 63.5, 64.5, 65.5, 76.5, 400)]
+    _append(spark, pulses_dir, "pulse_events", [{"patient_id": "1", "timestamp": iso(t), "record_ts": t}
+                                                for t in later])
+    far = day + dt.timedelta(seconds=600)
+    _append(spark, temps_dir, "body_temps", [{"patient_id": "2", "timestamp": iso(far), "temperature": 98.0,
+                                              "unit": "F", "record_ts": far}])
+    _run(jobs.vitals_alerts_stream(spark, pulses_dir, temps_dir, out, ckpt))
+    _run(jobs.vitals_alerts_stream(spark, pulses_dir, temps_dir, out, ckpt))
+    rows = [(r["patient_id"], r["heart_rate"], r["temperature"]) for r in spark.read.json(out).collect()]
+    assert rows == [("1", 120, 101.2)]

@@ -43,7 +43,7 @@ def range_join(points: DataFrame, ranges: DataFrame, on: list[tuple[str, str]],
                point_ts: str, range_lo: str | None, range_hi: str | None,
                bucket_seconds: int, how: str = "inner", lo_inclusive: bool = True,
                hi_inclusive: bool = True, span: tuple | None = None,
-               broadcast_rows: int | None = None) -> DataFrame:
+               broadcast_rows: int | None = None, max_copies: int = 256) -> DataFrame:
     """Join points to the ranges of the same key that contain them.
 
     ``on`` pairs point key columns with range key columns. A null ``range_lo``
@@ -51,11 +51,16 @@ def range_join(points: DataFrame, ranges: DataFrame, on: list[tuple[str, str]],
     times in epoch microseconds, computed when not given) bounds how far open
     ranges are copied.
     ``how`` is ``inner`` or ``left`` (every point kept once). Column names
-    must differ between the two sides.
+    must differ between the two sides. The bucket grows when the span would
+    copy a range into more than ``max_copies`` buckets.
     """
     if span is None:
         span = time_span(points, point_ts)
     span_lo, span_hi = span
+    if span_lo is not None and max_copies:
+        # Open or long ranges are copied into at most ``max_copies`` buckets.
+        span_seconds = (span_hi - span_lo) / 1_000_000
+        bucket_seconds = max(bucket_seconds, int(span_seconds // max_copies) + 1)
     if span_lo is None:
         # No points: nothing can match; keep the schema.
         span_lo = span_hi = F.lit(0).cast("timestamp")

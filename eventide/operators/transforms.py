@@ -53,6 +53,11 @@ def merge(*streams: DataFrame) -> DataFrame:
     return out
 
 
-def co_locate(df: DataFrame, key_col: str, partitions: int | None = None) -> DataFrame:
-    """Hash-partition by a new key so later grouping on it needs no shuffle."""
-    return df.repartition(partitions, key_col) if partitions else df.repartition(key_col)
+def co_locate(df: DataFrame, key_col: str, split_skew: bool = True) -> DataFrame:
+    """Partition by a new key so rows of one key sit together for later grouping.
+
+    With ``split_skew`` (the default) this is a rebalance: adaptive execution
+    may split a partition that one hot key made oversized, so no single task
+    takes a third of the data; every other key stays whole in one partition.
+    """
+    return df.hint("rebalance", key_col) if split_skew else df.repartition(key_col)

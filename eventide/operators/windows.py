@@ -50,19 +50,40 @@ def hopping_counts(df: DataFrame, key_cols: list[str], ts_col: str, size: str,
                     F.col("w.end").alias("window_end"), "beats"))
 
 
-def sessions(df: DataFrame, key_cols: list[str], ts_col: str, gap: str,
-             aggs: list[Column]) -> DataFrame:
-    """Activity sessions: a gap above ``gap`` starts a new session.
-
-    Spark merges events exactly ``gap`` apart into one session, as required;
-    its session ends at last event + gap, so the reported end is the last
-    event time instead.
+def sessions(df: DataFrame, key_cols: list[str], ts_col: str, gap_seconds: int,
+             sums: dict[str, Column], bucket_seconds: int = 3600) -> DataFrame:
+    """Activity sessions per key: a gap of more than ``gap_seconds`` starts a new one.
+
+    Two steps, so a busy key is never one task's work:
+
+    1. per key and time bucket, Spark's session windows build local sessions
+       (events exactly ``gap`` apart merge, as required; Spark ends a session
+       at last event + gap, so the last event time is kept instead);
+    2. local sessions of a key are merged across bucket edges where the gap
+       between them is at most ``gap``. A key has at most span / gap + buckets
+       local sessions, however many events it has.
+
+    Output: key columns, ``session_start``, ``session_end`` (first and last
+    event), ``events``, and every entry of ``sums`` (name -> expression) summed
+    over the session's events (null when all are null).
     """
-    sw = F.session_window(F.col(ts_col), gap)
-    return (df.groupBy(*key_cols, sw.alias("s"))
-            .agg(F.min(ts_col).alias("session_start"), F.max(ts_col).alias("session_end"),
-                 *aggs)
-            .drop("s"))
+    b = time_bucket(F.col(ts_col), bucket_seconds)
+    sw = F.session_window(F.col(ts_col), f"{gap_seconds} seconds")
+    local = (df.groupBy(*key_cols, b.alias("_s_bucket"), sw.alias("_s"))
+             .agg(F.min(ts_col).alias("_start"), F.max(ts_col).alias("_end"),
+                  F.count(F.lit(1)).alias("_events"),
+                  *[F.sum(expr).alias(f"_sum_{name}") for name, expr in sums.items()]))
+    w = Window.partitionBy(*key_cols).orderBy("_start", "_end")
+    prev_end = F.max("_end").over(w.rowsBetween(Window.unboundedPreceding, -1))
+    starts = F.when(prev_end.isNull() | (F.col("_start") > add_seconds(prev_end, gap_seconds)), 1)
+    marked = local.withColumn("_new", F.coalesce(starts, F.lit(0)))
+    marked = marked.withColumn("_sid", F.sum("_new").over(
+        w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    return (marked.groupBy(*key_cols, "_sid")
+            .agg(F.min("_start").alias("session_start"), F.max("_end").alias("session_end"),
+                 F.sum("_events").alias("events"),
+                 *[F.sum(f"_sum_{name}").alias(name) for name in sums])
+            .drop("_sid"))
 
 
 def forward_range_aggregates(df: DataFrame, key_cols: list[str], ts_col: str,

@@ -25,7 +25,7 @@ from eventide.sources.topics import load_records, read_topic
 
 TOP_K = 3
 LOOKUP_PRODUCT = 10007
-SESSION_GAP = "5 minutes"
+SESSION_GAP_SECONDS = 300
 LEADERBOARD_COLUMNS = ["product_id", "rank", "player_id", "player_name", "game_name", "score"]
 
 
@@ -263,11 +263,11 @@ def daily_product_top3(spark: SparkSession, base_dir: str, k: int = TOP_K) -> Da
     return top.select("day", "product_id", "rank", "player_id", "score", "seq")
 
 
-def player_sessions(spark: SparkSession, base_dir: str, gap: str = SESSION_GAP) -> DataFrame:
+def player_sessions(spark: SparkSession, base_dir: str,
+                    gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """Each player's activity sessions, split by more than ``gap`` of inactivity."""
-    df = _scores(spark, base_dir).filter(F.col("player_id").isNotNull())
-    return sessions(df, ["player_id"], "record_ts", gap, [
-        F.count(F.lit(1)).alias("events"), F.sum("score").alias("total_score")])
+    df = _scores(spark, base_dir, where=F.col("player_id").isNotNull())
+    return sessions(df, ["player_id"], "record_ts", gap_seconds, {"total_score": F.col("score")})
 
 
 def approx_distinct_players_per_product(spark: SparkSession, base_dir: str) -> DataFrame:

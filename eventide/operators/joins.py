@@ -43,35 +43,39 @@ def range_join(points: DataFrame, ranges: DataFrame, on: list[tuple[str, str]],
                point_ts: str, range_lo: str | None, range_hi: str | None,
                bucket_seconds: int, how: str = "inner", lo_inclusive: bool = True,
                hi_inclusive: bool = True, span: tuple | None = None,
-               broadcast_rows: int | None = None, max_copies: int = 256) -> DataFrame:
+               broadcast_rows: int | None = None, max_copies: int = 256,
+               closed: bool = False) -> DataFrame:
     """Join points to the ranges of the same key that contain them.
 
     ``on`` pairs point key columns with range key columns. A null ``range_lo``
     or ``range_hi`` *value* is an open end; ``span`` (min, max of the point
     times in epoch microseconds, computed when not given) bounds how far open
-    ranges are copied.
-    ``how`` is ``inner`` or ``left`` (every point kept once). Column names
-    must differ between the two sides. The bucket grows when the span would
-    copy a range into more than ``max_copies`` buckets.
+    ranges are copied. ``closed=True`` promises that both ends are always
+    set, which needs no span. ``how`` is ``inner`` or ``left`` (every point
+    kept once). Column names must differ between the two sides. The bucket
+    grows when the span would copy a range into more than ``max_copies``
+    buckets.
     """
-    if span is None:
-        span = time_span(points, point_ts)
-    span_lo, span_hi = span
-    if span_lo is not None and max_copies:
-        # Open or long ranges are copied into at most ``max_copies`` buckets.
-        span_seconds = (span_hi - span_lo) / 1_000_000
-        bucket_seconds = max(bucket_seconds, int(span_seconds // max_copies) + 1)
-    if span_lo is None:
-        # No points: nothing can match; keep the schema.
-        span_lo = span_hi = F.lit(0).cast("timestamp")
-    else:
-        span_lo = F.timestamp_micros(F.lit(span_lo))
-        span_hi = F.timestamp_micros(F.lit(span_hi))
-
     lo = F.col(range_lo) if range_lo else F.lit(None).cast("timestamp")
     hi = F.col(range_hi) if range_hi else F.lit(None).cast("timestamp")
-    clamped_lo = F.greatest(F.coalesce(lo, span_lo), span_lo)
-    clamped_hi = F.least(F.coalesce(hi, span_hi), span_hi)
+    if closed:
+        clamped_lo, clamped_hi = lo, hi
+    else:
+        if span is None:
+            span = time_span(points, point_ts)
+        span_lo, span_hi = span
+        if span_lo is None:
+            # No points: nothing can match; keep the schema.
+            span_lo_col = span_hi_col = F.lit(0).cast("timestamp")
+        else:
+            if max_copies:
+                # Open or long ranges are copied into at most ``max_copies`` buckets.
+                span_seconds = (span_hi - span_lo) / 1_000_000
+                bucket_seconds = max(bucket_seconds, int(span_seconds // max_copies) + 1)
+            span_lo_col = F.timestamp_micros(F.lit(span_lo))
+            span_hi_col = F.timestamp_micros(F.lit(span_hi))
+        clamped_lo = F.greatest(F.coalesce(lo, span_lo_col), span_lo_col)
+        clamped_hi = F.least(F.coalesce(hi, span_hi_col), span_hi_col)
     first_b = time_bucket(clamped_lo, bucket_seconds)
     last_b = time_bucket(clamped_hi, bucket_seconds)
     exploded = (ranges

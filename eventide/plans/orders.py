@@ -76,9 +76,8 @@ def _matched_orders(spark: SparkSession, base_dir: str, before_seconds: int,
         "_lo": add_seconds(F.col("payment_ts"), -after_seconds),
         "_hi": add_seconds(F.col("payment_ts"), before_seconds),
     })
-    span = time_span(read_topic(spark, base_dir, "order_events"), "record_ts")
     joined = range_join(o, p, [("order_key", "payment_order_id")], "order_ts", "_lo", "_hi",
-                        BUCKET_SECONDS, how="left", span=span)
+                        BUCKET_SECONDS, how="left", closed=True)
     return joined.drop("_lo", "_hi")
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.time import add_seconds, hour_start, parse_iso_instant
-from eventide.operators.joins import range_join, time_span
+from eventide.operators.joins import range_join
 from eventide.operators.running import partition_final_time, with_stream_time
 from eventide.operators.sketches import approx_percentiles
 from eventide.operators.tables import latest_per_key
@@ -117,8 +117,7 @@ def vitals_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
               .select("patient_id", F.col("seq").alias("temp_seq"),
                       F.col("event_time").alias("body_temp_time"), "temperature", "unit"))
     pairs = range_join(fevers, windows, [("patient_id", "w_patient")], "body_temp_time",
-                       "_lo", "_hi", bucket_seconds=300, how="inner",
-                       span=time_span(fevers, "body_temp_time"))
+                       "_lo", "_hi", bucket_seconds=300, how="inner", closed=True)
     return pairs.select("patient_id", "window_start", F.col("heart_rate").cast("int"),
                         "temp_seq", "body_temp_time", "temperature", "unit")
 

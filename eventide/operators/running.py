@@ -111,8 +111,14 @@ def running_aggregates(df: DataFrame, group_cols: list[str], order_col: str,
     data = df.withColumn(b, bucket_expr)
 
     part = group_cols + [b]
+    summary_source = data
     if collapse_copies:
         data = records(data.repartition(*part), key=order_col)
+        if any(a.kind in ("sum", "count") for a in aggs):
+            summary_source = data
+        # Otherwise copies cannot change a bucket's max, min or first value: the
+        # summary is aggregated from the raw rows, combined map-side, and needs
+        # no second pass over the full data.
     w_base = Window.partitionBy(*part).orderBy(order_col)
     w_incl = w_base.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     w_excl = w_base.rowsBetween(Window.unboundedPreceding, -1)
@@ -120,7 +126,7 @@ def running_aggregates(df: DataFrame, group_cols: list[str], order_col: str,
                                           w_incl if a.inclusive else w_excl) for a in aggs}
     data = data.withColumns(local_cols)
 
-    summary = data.groupBy(*part).agg(
+    summary = summary_source.groupBy(*part).agg(
         *[_summary(a.kind, a.expr, order_col).alias(f"_sum_{a.out}") for a in aggs])
     w_prev = Window.partitionBy(*group_cols).orderBy(b).rowsBetween(
         Window.unboundedPreceding, -1)

@@ -165,3 +165,24 @@ def game_total_debounce(spark: SparkSession, base_dir: str,
     return (buffers.filter(F.col("close_at") <= F.col("final_time"))
             .select(F.col("key").alias("game_key"), "buffer_start", "updates",
                     F.col("total").alias("total_score")))
+
+
+def write_window_table(spark: SparkSession, base_dir: str, table_dir: str) -> None:
+    """Keep the minute totals as a window table, partitioned by UTC day for range fetches."""
+    totals = game_minute_totals(spark, base_dir).withColumn("day", F.to_date("window_start"))
+    totals.write.mode("errorifexists").partitionBy("day").parquet(table_dir)
+
+
+def fetch_windows(spark: SparkSession, table_dir: str, game_key: str, time_from: datetime,
+                  time_to: datetime) -> DataFrame:
+    """Window-store range query on a written window table (day partitions are pruned)."""
+    table = spark.read.parquet(table_dir)
+    days = F.col("day").between(F.to_date(F.lit(time_from)), F.to_date(F.lit(time_to)))
+    return (table.filter(days & (F.col("game_key") == game_key)
+                         & F.col("window_start").between(F.lit(time_from), F.lit(time_to)))
+            .select(*WINDOW_COLUMNS))
+
+
+def write_late_records(spark: SparkSession, base_dir: str, side_dir: str) -> None:
+    """Write the records the minute windows reject as too late to a side folder."""
+    late_game_scores(spark, base_dir).write.mode("append").parquet(side_dir)

@@ -68,3 +68,12 @@ def score_key_bytes(spark: SparkSession, base_dir: str) -> DataFrame:
     df = load_records(spark, base_dir, "score_events", ["player_id"])
     kb = long_to_key_bytes(F.col("player_id"))
     return df.select("seq", kb.alias("key_bytes"), key_bytes_to_long(kb).alias("player_id_back"))
+
+
+def land_with_metrics(spark: SparkSession, base_dir: str, topic: str, out_dir: str,
+                      metrics_dir: str) -> None:
+    """Copy a topic unchanged to ``out_dir`` and publish its partition metrics beside it."""
+    df = read_topic(spark, base_dir, topic)
+    df.write.mode("append").parquet(out_dir)
+    partition_metrics(df.select("seq", "src_partition", "src_offset", "record_ts")) \
+        .write.mode("append").parquet(metrics_dir)

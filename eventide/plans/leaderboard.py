@@ -35,11 +35,11 @@ LEADERBOARD_COLUMNS = ["product_id", "rank", "player_id", "player_name", "game_n
 def players_decode(spark: SparkSession, base_dir: str) -> DataFrame:
     """Typed player rows; deletes and undecodable values are marked, never fatal."""
     df = load_records(spark, base_dir, "players", ["record_ts", "record_key", "value"], by_key=True)
-    return _decode_players(df).select("seq", "record_key", "is_tombstone", "decode_error",
+    return decode_player_values(df).select("seq", "record_key", "is_tombstone", "decode_error",
                                       "id", "name")
 
 
-def _decode_players(df: DataFrame) -> DataFrame:
+def decode_player_values(df: DataFrame) -> DataFrame:
     # Parse once into a column; the fields below read the parsed value.
     df = df.withColumn("_player", J.parse(F.col("value")))
     v = F.col("_player")
@@ -55,7 +55,7 @@ def _decode_players(df: DataFrame) -> DataFrame:
 
 def player_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Versions and deletes of the player table (skipped values are neither)."""
-    df = _decode_players(load_records(spark, base_dir, "players",
+    df = decode_player_values(load_records(spark, base_dir, "players",
                                       ["record_ts", "record_key", "value"], by_key=True))
     return df.filter(F.col("is_tombstone") | ~F.col("decode_error")).select(
         "seq", "record_ts", "record_key", "is_tombstone", "id", "name")
@@ -279,3 +279,23 @@ def approx_distinct_players_per_product(spark: SparkSession, base_dir: str) -> D
     df = read_topic(spark, base_dir, "score_events").select("player_id", "product_id")
     df = df.filter(F.col("product_id").isNotNull())
     return approx_distinct(df, ["product_id"], "player_id", "distinct_players")
+
+
+def write_leaderboard_topic(spark: SparkSession, base_dir: str, out_dir: str) -> None:
+    """Write each product's leaderboard as a keyed JSON record to an output topic folder."""
+    leaderboard_json_export(spark, base_dir).write.mode("append").json(out_dir)
+
+
+def decode_players_counted(spark: SparkSession, base_dir: str, out_dir: str) -> dict:
+    """Write decoded player rows and return how many were deletes and decode errors.
+
+    The counters ride along the write as observed metrics, so the data is read once.
+    """
+    from pyspark.sql import Observation
+    obs = Observation("players_decode")
+    rows = players_decode(spark, base_dir).observe(
+        obs, F.count(F.when(F.col("decode_error"), 1)).alias("decode_errors"),
+        F.count(F.when(F.col("is_tombstone"), 1)).alias("tombstones"),
+        F.count(F.lit(1)).alias("records"))
+    rows.write.mode("append").parquet(out_dir)
+    return obs.get

@@ -15,6 +15,7 @@ from eventide.functions.time import add_seconds, hour_start
 from eventide.operators.joins import range_join, time_span
 from eventide.operators.running import RunningAgg, running_aggregates
 from eventide.operators.tables import latest_per_key, with_neighbour
+from eventide.sources.sinks import write_dead_letters
 from eventide.sources.topics import load_records, read_topic, records
 
 # A payment pays an order stamped up to this long before it.
@@ -273,3 +274,19 @@ def payment_attempts_per_order(spark: SparkSession, base_dir: str) -> DataFrame:
         F.min("payment_ts").alias("first_attempt_at"),
         F.max("payment_ts").alias("last_attempt_at"),
         F.max_by(status, F.struct("payment_ts", "payment_seq")).alias("last_status"))
+
+
+def write_payment_quarantine(spark: SparkSession, base_dir: str, valid_dir: str,
+                             dead_letter_dir: str) -> dict:
+    """Write valid payments (re-keyed) and rejected ones with their reason; count per reason."""
+    rows = payment_validation_quarantine(spark, base_dir)
+    rows.filter("valid").write.mode("append").parquet(valid_dir)
+    write_dead_letters(rows.filter(~F.col("valid")), dead_letter_dir)
+    return {r["reason"]: r["count"] for r in rows.groupBy("reason").count().collect()}
+
+
+def write_order_payment_status(spark: SparkSession, base_dir: str, out_dir: str) -> dict:
+    """Write the labelled orders to an output topic folder; report invalid payments dropped."""
+    order_payment_status(spark, base_dir).write.mode("append").parquet(out_dir)
+    rejected = payment_validation_quarantine(spark, base_dir).filter(~F.col("valid"))
+    return {"invalid_payments": rejected.count()}

@@ -172,6 +172,40 @@ def count_by_key_stream(spark: SparkSession, input_dir: str, table_dir: str, che
                                output_mode="update", available_now=available_now)
 
 
+def customer_summary_stream(spark: SparkSession, input_dir: str, table_dir: str,
+                            checkpoint: str, available_now: bool = True):
+    """Customer summary kept as a table upserted per customer on every change.
+
+    Read it back with ``read_upsert_table(spark, table_dir, ["customer_id"], [])``.
+    """
+    rows = _records(read_topic_stream(spark, input_dir, "order_events"))
+    completed = F.when(F.col("status") == "COMPLETED", F.coalesce(F.col("amount"), F.lit(0.0)))
+    summary = (rows.groupBy(F.coalesce(F.col("customer_id"), F.lit(order_plans.UNKNOWN_CUSTOMER))
+                            .alias("customer_id"))
+               .agg(F.coalesce(F.sum(completed), F.lit(0.0)).alias("total_amount"),
+                    F.count(F.lit(1)).alias("_n"))
+               .select("customer_id", "total_amount", F.col("_n").cast("int").alias("order_count"),
+                       (F.col("total_amount") / F.col("_n")).alias("avg_order_value")))
+    return start_foreach_batch(summary, upsert_batches(table_dir, ["customer_id"], []), checkpoint,
+                               output_mode="update", available_now=available_now)
+
+
+def player_table_stream(spark: SparkSession, input_dir: str, table_dir: str, checkpoint: str,
+                        available_now: bool = True):
+    """Player snapshot table: decoded versions and deletes upserted by key.
+
+    Undecodable values are skipped. Read the live rows back with
+    ``read_upsert_table(spark, table_dir, ["record_key"], ["seq"], deleted_col="is_tombstone")``;
+    the history of versions is ``validity_intervals`` over the same table's batches.
+    """
+    from eventide.plans.leaderboard import decode_player_values
+    rows = decode_player_values(read_topic_stream(spark, input_dir, "players"))
+    changes = (rows.filter(F.col("is_tombstone") | ~F.col("decode_error"))
+               .select("record_key", "seq", "record_ts", "is_tombstone", "id", "name"))
+    return start_foreach_batch(changes, upsert_batches(table_dir, ["record_key"], ["seq"]),
+                               checkpoint, available_now=available_now)
+
+
 def score_ingest_dedup_stream(spark: SparkSession, input_dir: str, table_dir: str,
                               checkpoint: str, available_now: bool = True):
     """Land score events exactly once, merged into the table on (partition, offset)."""

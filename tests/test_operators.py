@@ -187,3 +187,23 @@ def test_debounce_matches_simulation(spark):
         if cur[0] + hold <= final:
             expected.append((k, naive(cur[0]), cur[1], cur[2]))
     assert got == sorted(expected)
+
+
+def test_running_aggregates_collapse_copies(spark):
+    rnd = random.Random(9)
+    rows = [(seq, rnd.choice("ab"), float(rnd.randint(0, 5)), rnd.randint(0, 3)) for seq in range(1, 60)]
+    with_copies = rows + [r for r in rows if r[0] % 7 == 0]
+    df = spark.createDataFrame(with_copies, "seq long, g string, x double, src_partition int")
+    out = running_aggregates(df, ["g"], "seq", [
+        RunningAgg("s", "sum", F.col("x")), RunningAgg("m", "max", F.col("x"))],
+        bucket_rows=5, collapse_copies=True)
+    got = sorted((r["seq"], r["s"], r["m"]) for r in out.collect())
+    assert len(got) == len(rows)
+    for (seq, s, m), row in zip(got, sorted(rows)):
+        before = [r[2] for r in rows if r[1] == row[1] and r[0] <= seq]
+        assert (seq, s, m) == (row[0], sum(before), max(before))
+    times = with_stream_time(
+        spark.createDataFrame([(r[0], r[3], r[0], ts(r[2] * 10)) for r in with_copies],
+                              "seq long, src_partition int, src_offset long, t timestamp"),
+        "t", bucket_rows=4, collapse_copies=True)
+    assert times.count() == len(rows)

@@ -151,3 +151,29 @@ def test_vitals_alert_stream_emits_once_after_close(spark):
     _run(jobs.vitals_alerts_stream(spark, pulses_dir, temps_dir, out, ckpt))
     rows = [(r["patient_id"], r["heart_rate"], r["temperature"]) for r in spark.read.json(out).collect()]
     assert rows == [("1", 120, 101.2)]
+
+
+def test_customer_summary_and_player_table_streams(spark):
+    src, table, ckpt = _dir() + "/in", _dir() + "/t", _dir()
+    _append(spark, src, "order_events", [
+        {"customer_id": "c", "amount": 100.0, "status": "COMPLETED", "record_ts": at(1)},
+        {"customer_id": "c", "amount": 50.0, "status": "PENDING", "record_ts": at(2)}])
+    _run(jobs.customer_summary_stream(spark, src, table, ckpt))
+    _append(spark, src, "order_events", [
+        {"customer_id": "c", "amount": 75.0, "status": "COMPLETED", "record_ts": at(3)},
+        {"customer_id": None, "amount": 150.0, "status": "COMPLETED", "record_ts": at(4)}])
+    _run(jobs.customer_summary_stream(spark, src, table, ckpt))
+    snap = {r["customer_id"]: (r["total_amount"], r["order_count"])
+            for r in read_upsert_table(spark, table, ["customer_id"], []).collect()}
+    assert snap == {"c": (175.0, 3), "UNKNOWN": (150.0, 1)}
+
+    src, table, ckpt = _dir() + "/in", _dir() + "/t", _dir()
+    _append(spark, src, "players", [{"record_key": "1", "value": '{"id": 1, "name": "A"}'},
+                                    {"record_key": "2", "value": '{"id": 2, "name": "B"}'}])
+    _run(jobs.player_table_stream(spark, src, table, ckpt))
+    _append(spark, src, "players", [{"record_key": "1", "value": None}, {"record_key": "2", "value": "bad"},
+                                    {"record_key": "3", "value": '{"id": "3", "name": "C"}'}])
+    _run(jobs.player_table_stream(spark, src, table, ckpt))
+    live = {r["record_key"]: r["name"] for r in read_upsert_table(
+        spark, table, ["record_key"], ["seq"], deleted_col="is_tombstone").collect()}
+    assert live == {"2": "B", "3": "C"}

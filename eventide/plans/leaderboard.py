@@ -40,6 +40,7 @@ def players_decode(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def decode_player_values(df: DataFrame) -> DataFrame:
+    """Add ``is_tombstone``, ``decode_error``, ``id`` and ``name`` from the JSON ``value``."""
     # Parse once into a column; the fields below read the parsed value.
     df = df.withColumn("_player", J.parse(F.col("value")))
     v = F.col("_player")

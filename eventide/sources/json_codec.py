@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Text of an integer: optional minus sign, then digits.
+# Text of a JSON integer (optional minus sign, then digits) and of a digit string.
 _INTEGER_TEXT = "^-?[0-9]+$"
+_DIGITS_TEXT = "^[0-9]+$"
 
 
 def parse(value: Column) -> Column:
@@ -40,9 +41,15 @@ def get_typed(variant: Column, field: str, type_name: str) -> Column:
 
 
 def get_integer_id(variant: Column, field: str = "id") -> Column:
-    """A 64-bit id sent as a JSON integer or as a string of digits; else null."""
+    """A 64-bit id sent as a JSON integer or as a string of digits; else null.
+
+    Fractions, exponents, signs inside strings and values beyond 64 bits give null.
+    """
+    kind = F.schema_of_variant(F.try_variant_get(variant, f"$.{field}", "variant"))
     text = get_string(variant, field)
-    return F.when(text.rlike(_INTEGER_TEXT), text.try_cast("bigint"))
+    number = (kind == "BIGINT") & text.rlike(_INTEGER_TEXT)
+    digits = (kind == "STRING") & text.rlike(_DIGITS_TEXT)
+    return F.when(number | digits, text.try_cast("bigint"))
 
 
 def encode_struct(col: Column) -> Column:

@@ -20,7 +20,7 @@ from eventide.functions.time import time_bucket
 from eventide.operators.tables import with_neighbour
 
 # Largest lookup side that is replicated to every task without a shuffle.
-DEFAULT_BROADCAST_ROWS = 2_000_000
+DEFAULT_BROADCAST_ROWS = 1_000_000
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:

@@ -87,7 +87,8 @@ def sessions(df: DataFrame, key_cols: list[str], ts_col: str, gap_seconds: int,
 
 
 def forward_range_aggregates(df: DataFrame, key_cols: list[str], ts_col: str,
-                             width_seconds: int, aggs: dict[str, tuple[str, Column]]) -> DataFrame:
+                             width_seconds: int, aggs: dict[str, tuple[str, Column]],
+                             collapse_copies: bool = False) -> DataFrame:
     """For each row, aggregates over rows of its key with time in ``[t, t + width]``.
 
     Rows are grouped by key and time bucket of ``width``; each row is also
@@ -95,11 +96,16 @@ def forward_range_aggregates(df: DataFrame, key_cols: list[str], ts_col: str,
     starting in that bucket can reach. A range frame then runs per
     ``(key, bucket)``, so a busy key is split by time and nothing pairs rows.
     ``aggs`` maps output name to (``sum``|``count``, expression).
+    ``collapse_copies`` removes delivery copies inside the same shuffle (a copy
+    shares key, time and bucket with its original).
     """
     b = time_bucket(F.col(ts_col), width_seconds)
     own = df.withColumn("_fr_bucket", b).withColumn("_fr_own", F.lit(True))
     helper = df.withColumn("_fr_bucket", b - 1).withColumn("_fr_own", F.lit(False))
-    both = own.unionByName(helper).withColumn("_fr_t", F.unix_micros(F.col(ts_col)))
+    both = own.unionByName(helper)
+    if collapse_copies:
+        both = both.repartition(*key_cols, "_fr_bucket").dropDuplicates()
+    both = both.withColumn("_fr_t", F.unix_micros(F.col(ts_col)))
     w = (Window.partitionBy(*key_cols, "_fr_bucket").orderBy("_fr_t")
          .rangeBetween(0, width_seconds * MICROS_PER_SECOND))
     cols = {}

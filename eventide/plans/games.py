@@ -139,12 +139,13 @@ def lifetime_game_totals(spark: SparkSession, base_dir: str,
 def game_score_sliding(spark: SparkSession, base_dir: str,
                        width_seconds: int = WINDOW_SECONDS) -> DataFrame:
     """Per record: count, total and average of its game's scores in ``[t, t + 60 s]``."""
-    df = _scores(spark, base_dir).filter(F.col("record_key").isNotNull())
+    df = _points(load_columns(spark, base_dir, TOPIC, ["record_ts", "record_key", "score"],
+                              where=F.col("record_key").isNotNull()))
     df = df.withColumnRenamed("record_key", "game_key")
     out = forward_range_aggregates(df, ["game_key"], "record_ts", width_seconds, {
         "events": ("count", F.lit(1)),
         "total_score": ("sum", F.col("points")),
-    })
+    }, collapse_copies=True)
     return out.select("seq", "game_key", F.col("record_ts").alias("window_start"),
                       add_seconds(F.col("record_ts"), width_seconds).alias("window_end"),
                       F.col("events").cast("long").alias("events"),

@@ -267,3 +267,89 @@ def leaderboard_top3_stream(spark: SparkSession, scores_dir: str, landing_dir: s
         _top_k_state(k), TOP_ROW, TOP_STATE, "update", GroupStateTimeout.NoTimeout)
     return start_foreach_batch(top, upsert_batches(table_dir, ["product_id", "rank"], ["seq"]),
                                checkpoint, output_mode="update", available_now=available_now)
+
+
+def sentiment_export_stream(spark: SparkSession, tweets_dir: str, output_dir: str,
+                            checkpoint: str, schema_id: int = 1, available_now: bool = True):
+    """Currency sentiment as framed Avro payloads, appended to an output topic folder.
+
+    Posts are decoded with their wire field names; undecodable ones are
+    skipped and counted in the query's observed metrics (``rejected`` in
+    ``lastProgress["observedMetrics"]["posts"]``).
+    """
+    from eventide.plans import tweets
+    from eventide.schemas import SENTIMENT_RECORD_FIELDS
+    from eventide.sources.binary import avro_payload
+
+    posts = tweets.decode_posts(_records(read_topic_stream(spark, tweets_dir, "tweets")))
+    posts = posts.observe("posts", F.count(F.lit(1)).alias("records"),
+                          F.count(F.when(F.col("status") == "rejected", 1)).alias("rejected"))
+    originals = posts.filter((F.col("status") == "ok")
+                             & ~F.coalesce(F.col("retweet"), F.lit(False))
+                             & F.col("lang").isNotNull())
+    translated = originals.withColumn(
+        "translated_text", F.when(F.col("lang") == tweets.ENGLISH, F.col("text")).otherwise(
+            tweets.prefix_translator(F.col("text"), F.col("lang"))))
+    mentions = tweets.mentions(translated, tweets.WATCHED_ENTITIES)
+    scored = mentions.select("id", "created_at", "entity", "text",
+                             F.col("token_index").cast("int"),
+                             *[c.alias(n) for n, c in tweets.placeholder_model(
+                                 F.col("id"), F.col("token_index"), F.col("entity")).items()])
+    complete = scored.dropna(subset=[name for name, _ in SENTIMENT_RECORD_FIELDS])
+    out = complete.select("id", "token_index",
+                          avro_payload(SENTIMENT_RECORD_FIELDS, schema_id).alias("payload"))
+    return start_append(out, output_dir, checkpoint, available_now=available_now)
+
+
+def player_history_stream(spark: SparkSession, input_dir: str, table_dir: str, checkpoint: str,
+                          available_now: bool = True):
+    """Every decoded player version and delete, inserted once into a change table.
+
+    ``read_player_history`` turns the table into validity intervals, so each
+    new change closes the version before it.
+    """
+    from eventide.plans.leaderboard import decode_player_values
+    rows = decode_player_values(read_topic_stream(spark, input_dir, "players"))
+    changes = (rows.filter(F.col("is_tombstone") | ~F.col("decode_error"))
+               .select("seq", "record_ts", "record_key", "is_tombstone", "id", "name"))
+    return start_foreach_batch(changes, insert_new_batches(table_dir, ["seq"]), checkpoint,
+                               available_now=available_now)
+
+
+def read_player_history(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Validity intervals of the player versions held in a change table."""
+    from eventide.operators.joins import validity_intervals
+    from eventide.streaming.runners import read_insert_table
+    intervals = validity_intervals(read_insert_table(spark, table_dir), ["record_key"],
+                                   "record_ts", "seq")
+    return intervals.filter(~F.col("is_tombstone")).select(
+        "record_key", F.col("seq").alias("version_seq"), "name", "valid_from", "valid_to",
+        F.col("valid_to").isNull().alias("is_current"))
+
+
+def valid_payment_table_stream(spark: SparkSession, input_dir: str, table_dir: str,
+                               checkpoint: str, available_now: bool = True):
+    """Upsert valid payments (payload and order id present) keyed by order id."""
+    rows = (read_topic_stream(spark, input_dir, "payment_events")
+            .filter(F.col("payment_id").isNotNull() & F.col("order_id").isNotNull())
+            .select("order_id", "seq", "payment_id", "status"))
+    return start_foreach_batch(rows, upsert_batches(table_dir, ["order_id"], ["seq"]), checkpoint,
+                               available_now=available_now)
+
+
+def read_order_payment_tables(spark: SparkSession, orders_table: str,
+                              payments_table: str) -> DataFrame:
+    """Join the current order table with the current payment-by-order table.
+
+    Both are upsert tables: orders kept by ``latest_table_stream`` keyed by
+    ``record_key``, payments by ``valid_payment_table_stream``; reading them joins
+    the latest snapshots, so a change on either side shows in the next read.
+    """
+    from eventide.streaming.runners import read_upsert_table
+    o = read_upsert_table(spark, orders_table, ["record_key"], ["seq"])
+    p = read_upsert_table(spark, payments_table, ["order_id"], ["seq"])
+    joined = o.join(p.select("order_id", "payment_id", F.col("status").alias("payment_status")),
+                    F.col("record_key") == F.col("order_id"), "left")
+    return joined.select(F.col("record_key").alias("order_key"),
+                         F.col("status").alias("order_status"),
+                         F.col("amount").alias("order_amount"), "payment_id", "payment_status")

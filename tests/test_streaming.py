@@ -177,3 +177,58 @@ def test_customer_summary_and_player_table_streams(spark):
     live = {r["record_key"]: r["name"] for r in read_upsert_table(
         spark, table, ["record_key"], ["seq"], deleted_col="is_tombstone").collect()}
     assert live == {"2": "B", "3": "C"}
+
+
+def test_sentiment_stream_history_and_table_join(spark):
+    from eventide.schemas import SENTIMENT_RECORD_FIELDS
+    from eventide.sources.binary import decode_avro_record
+    src, out, ckpt = _dir() + "/in", _dir() + "/out", _dir()
+    # Made-up posts for the test.
+    posts = [json.dumps({"CreatedAt": 1, "Id": 5, "Lang": "en", "Retweet": False, "Text": "bitcoin up"}),
+             '{"Id": 6', json.dumps({"CreatedAt": 2, "Id": 7, "Lang": "en", "Retweet": True, "Text": "bitcoin"})]
+    _append(spark, src, "tweets", [{"value": v, "record_ts": at(1)} for v in posts])
+    query = jobs.sentiment_export_stream(spark, src, out, ckpt, schema_id=3)
+    query.awaitTermination()
+    rows = spark.read.parquet(out).collect()
+    assert [(r["id"], r["token_index"]) for r in rows] == [(5, 0)]
+    kinds = [k for _, k in SENTIMENT_RECORD_FIELDS]
+    assert decode_avro_record(bytes(rows[0]["payload"])[5:], kinds)[:4] == [1, 5, "bitcoin", "bitcoin up"]
+
+    src, table, ckpt = _dir() + "/in", _dir() + "/t", _dir()
+    _append(spark, src, "players", [{"record_key": "1", "value": '{"id": 1, "name": "A"}', "record_ts": at(1)},
+                                    {"record_key": "1", "value": '{"id": 1, "name": "B"}', "record_ts": at(5)}])
+    _run(jobs.player_history_stream(spark, src, table, ckpt))
+    _append(spark, src, "players", [{"record_key": "1", "value": None, "record_ts": at(9)}])
+    _run(jobs.player_history_stream(spark, src, table, ckpt))
+    history = sorted((r["name"], r["valid_to"] is None) for r in jobs.read_player_history(spark, table).collect())
+    assert history == [("A", False), ("B", False)]
+
+    o_src, p_src = _dir() + "/o", _dir() + "/p"
+    o_tab, p_tab, c1, c2 = _dir() + "/ot", _dir() + "/pt", _dir(), _dir()
+    _append(spark, o_src, "order_events", [{"record_key": "A", "status": "PENDING", "amount": 5.0}])
+    _append(spark, p_src, "payment_events", [{"payment_id": "p1", "order_id": "A", "status": "FAILED"}])
+    _run(jobs.latest_table_stream(spark, o_src, "order_events", o_tab, c1, "record_key", ["status", "amount"]))
+    _run(jobs.valid_payment_table_stream(spark, p_src, p_tab, c2))
+    _append(spark, p_src, "payment_events", [{"payment_id": "p2", "order_id": "A", "status": "SUCCESS"}])
+    _run(jobs.valid_payment_table_stream(spark, p_src, p_tab, c2))
+    joined = [(r["order_key"], r["order_status"], r["payment_id"], r["payment_status"])
+              for r in jobs.read_order_payment_tables(spark, o_tab, p_tab).collect()]
+    assert joined == [("A", "PENDING", "p2", "SUCCESS")]
+
+
+def test_heart_rate_stream_emits_closed_minutes(spark):
+    import datetime as dt
+    src, out, ckpt = _dir() + "/in", _dir() + "/out", _dir()
+    t0 = dt.datetime(2026, 3, 2, 10, 0, tzinfo=dt.timezone.utc)
+
+    def beat(sec, who="p"):
+        t = t0 + dt.timedelta(seconds=sec)
+        return {"patient_id": who, "timestamp": t.strftime("%Y-%m-%dT%H:%M:%SZ"), "record_ts": t}
+
+    _append(spark, src, "pulse_events", [beat(1), beat(2), beat(30)])
+    _run(jobs.heart_rate_per_minute_stream(spark, src, out, ckpt))
+    _append(spark, src, "pulse_events", [beat(80, "q")])
+    _run(jobs.heart_rate_per_minute_stream(spark, src, out, ckpt))
+    _run(jobs.heart_rate_per_minute_stream(spark, src, out, ckpt))
+    rows = [(r["patient_id"], r["heart_rate"]) for r in spark.read.parquet(out).collect()]
+    assert rows == [("p", 3)]

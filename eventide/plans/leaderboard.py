@@ -300,3 +300,24 @@ def decode_players_counted(spark: SparkSession, base_dir: str, out_dir: str) ->
         F.count(F.lit(1)).alias("records"))
     rows.write.mode("append").parquet(out_dir)
     return obs.get
+
+
+def player_rename_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per player key that ever had a version: how its profile changed over time.
+
+    Versions in ``(record_ts, seq)`` order: number of versions, distinct
+    non-null names used, the first name, the current name (null when the key
+    is deleted now) and whether the latest change is a delete.
+    """
+    changes = player_changes(spark, base_dir)
+    order = F.struct("record_ts", "seq")
+    versions = F.when(~F.col("is_tombstone"), F.struct("record_ts", "seq", "name"))
+    agg = changes.groupBy("record_key").agg(
+        F.count(F.when(~F.col("is_tombstone"), 1)).alias("versions"),
+        F.count_distinct(F.when(~F.col("is_tombstone"), F.col("name"))).alias("names"),
+        F.min(versions).alias("_first"),
+        F.max_by(F.struct("is_tombstone", "name"), order).alias("_last"))
+    return agg.filter(F.col("versions") > 0).select(
+        "record_key", "versions", "names", F.col("_first.name").alias("first_name"),
+        F.when(~F.col("_last.is_tombstone"), F.col("_last.name")).alias("current_name"),
+        F.col("_last.is_tombstone").alias("deleted"))

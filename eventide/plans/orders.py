@@ -290,3 +290,32 @@ def write_order_payment_status(spark: SparkSession, base_dir: str, out_dir: str)
     order_payment_status(spark, base_dir).write.mode("append").parquet(out_dir)
     rejected = payment_validation_quarantine(spark, base_dir).filter(~F.col("valid"))
     return {"invalid_payments": rejected.count()}
+
+
+def payment_retry_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per order id: how payment retries ended.
+
+    Valid attempts in ``(record_ts, seq)`` order: attempts, failed attempts
+    before the first success, seconds from the first attempt to the first
+    success, and whether the order was ever paid.
+    """
+    p = valid_payments(spark, base_dir)
+    success = F.col("payment_status") == "SUCCESS"
+    first_success = F.min(F.when(success, F.struct("payment_ts", "payment_seq")))
+    agg = p.groupBy(F.col("payment_order_id").alias("order_id")).agg(
+        F.count(F.lit(1)).alias("attempts"),
+        F.min(F.struct("payment_ts", "payment_seq")).alias("_first"),
+        first_success.alias("_paid"))
+    failed_before = p.join(agg.select("order_id", "_paid"),
+                           F.col("payment_order_id") == F.col("order_id")).filter(
+        (F.col("payment_status") == "FAILED")
+        & (F.col("_paid").isNull()
+           | (F.struct("payment_ts", "payment_seq") < F.col("_paid"))))
+    failures = failed_before.groupBy("order_id").agg(F.count(F.lit(1)).alias("failures_before_success"))
+    seconds = (F.unix_micros("_paid.payment_ts") - F.unix_micros("_first.payment_ts")) / 1_000_000.0
+    return (agg.join(failures, "order_id", "left")
+            .select("order_id", "attempts",
+                    F.coalesce("failures_before_success", F.lit(0)).cast("long")
+                    .alias("failures_before_success"),
+                    seconds.alias("seconds_to_success"),
+                    F.col("_paid").isNotNull().alias("paid")))

@@ -19,7 +19,7 @@ from eventide.operators.running import partition_final_time, with_stream_time
 from eventide.operators.sketches import approx_percentiles
 from eventide.operators.tables import latest_per_key
 from eventide.operators.windows import (
-    hopping_counts, is_closed, is_late, with_tumbling_window,
+    hopping_counts, is_closed, is_late, sessions, with_tumbling_window,
 )
 from eventide.sources.topics import load_columns, load_records, read_topic
 
@@ -178,3 +178,24 @@ def patient_daily_vitals(spark: SparkSession, base_dir: str) -> DataFrame:
         F.sum("_m").cast("long").alias("minutes"), F.max("_hr").alias("max_heart_rate"),
         F.sum("_r").cast("long").alias("readings"), F.max("_t").alias("max_temperature"),
         F.sum("_a").cast("long").alias("alerts"))
+
+
+# A monitoring session ends after this long without a heartbeat.
+SESSION_GAP_SECONDS = 300
+
+
+def patient_monitoring_sessions(spark: SparkSession, base_dir: str,
+                                gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """Monitoring sessions per patient: beats separated by more than ``gap`` start a new one.
+
+    Event time as in ``pulse_event_time``; beats without a patient are left
+    out. One row per session: first and last beat, beats, and the mean rate in
+    beats per minute over the session's span (null for a single beat).
+    """
+    beats = _pulses(spark, base_dir).filter(
+        F.col("patient_id").isNotNull() & F.col("event_time").isNotNull())
+    out = sessions(beats, ["patient_id"], "event_time", gap_seconds, {})
+    span = F.unix_micros("session_end") - F.unix_micros("session_start")
+    return out.select("patient_id", "session_start", "session_end", "events",
+                      F.when(span > 0, F.col("events") * F.lit(60_000_000.0) / span)
+                      .alias("beats_per_minute")).withColumnRenamed("events", "beats")

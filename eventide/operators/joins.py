@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from eventide.functions.time import time_bucket
 from eventide.operators.tables import with_neighbour
+from eventide.sources.topics import records
 
 # Largest lookup side that is replicated to every task without a shuffle.
 DEFAULT_BROADCAST_ROWS = 1_000_000
@@ -44,7 +45,7 @@ def range_join(points: DataFrame, ranges: DataFrame, on: list[tuple[str, str]],
                bucket_seconds: int, how: str = "inner", lo_inclusive: bool = True,
                hi_inclusive: bool = True, span: tuple | None = None,
                broadcast_rows: int | None = None, max_copies: int = 256,
-               closed: bool = False) -> DataFrame:
+               closed: bool = False, collapse_copies: bool = False) -> DataFrame:
     """Join points to the ranges of the same key that contain them.
 
     ``on`` pairs point key columns with range key columns. A null ``range_lo``
@@ -54,7 +55,10 @@ def range_join(points: DataFrame, ranges: DataFrame, on: list[tuple[str, str]],
     set, which needs no span. ``how`` is ``inner`` or ``left`` (every point
     kept once). Column names must differ between the two sides. The bucket
     grows when the span would copy a range into more than ``max_copies``
-    buckets.
+    buckets. ``collapse_copies=True`` removes delivery copies from both sides
+    inside the join's own shuffle (a copy lands in the same bucket as its
+    original), so the sides are not shuffled once for copies and again for the
+    join.
     """
     lo = F.col(range_lo) if range_lo else F.lit(None).cast("timestamp")
     hi = F.col(range_hi) if range_hi else F.lit(None).cast("timestamp")
@@ -81,10 +85,12 @@ def range_join(points: DataFrame, ranges: DataFrame, on: list[tuple[str, str]],
     exploded = (ranges
                 .filter(clamped_lo <= clamped_hi)
                 .withColumn("_rj_r_bucket", F.explode(F.sequence(first_b, last_b))))
+    p = points.withColumn("_rj_p_bucket", time_bucket(F.col(point_ts), bucket_seconds))
+    if collapse_copies:
+        p = records(p.repartition("_rj_p_bucket", *[pk for pk, _ in on]))
+        exploded = records(exploded.repartition("_rj_r_bucket", *[rk for _, rk in on]))
     if broadcast_rows is not None:
         exploded = broadcast_if_small(exploded, broadcast_rows)
-
-    p = points.withColumn("_rj_p_bucket", time_bucket(F.col(point_ts), bucket_seconds))
     ts = F.col(point_ts)
     cond = F.col("_rj_p_bucket") == F.col("_rj_r_bucket")
     for pk, rk in on:

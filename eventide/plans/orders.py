@@ -16,7 +16,7 @@ from eventide.operators.joins import range_join, time_span
 from eventide.operators.running import RunningAgg, running_aggregates
 from eventide.operators.tables import latest_per_key, with_neighbour
 from eventide.sources.sinks import write_dead_letters
-from eventide.sources.topics import load_records, read_topic, records
+from eventide.sources.topics import load_columns, load_records, read_topic, records
 
 # A payment pays an order stamped up to this long before it.
 MATCH_WINDOW_SECONDS = 600
@@ -29,9 +29,14 @@ ORDER_COLUMNS = ["record_ts", "record_key", "customer_id", "amount", "status"]
 PAYMENT_COLUMNS = ["record_ts", "record_key", "payment_id", "order_id", "amount", "status", "method"]
 
 
-def orders(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Order records with a key, as ``order_*`` columns."""
-    df = load_records(spark, base_dir, "order_events", ORDER_COLUMNS)
+def orders(spark: SparkSession, base_dir: str, collapse: bool = True) -> DataFrame:
+    """Order records with a key, as ``order_*`` columns.
+
+    ``collapse=False`` leaves delivery copies in, for a caller whose first
+    shuffle removes them.
+    """
+    load = load_records if collapse else load_columns
+    df = load(spark, base_dir, "order_events", ORDER_COLUMNS)
     return df.filter(F.col("record_key").isNotNull()).select(
         F.col("seq").alias("order_seq"), F.col("record_key").alias("order_key"),
         F.col("record_ts").alias("order_ts"), F.col("customer_id"),
@@ -47,9 +52,10 @@ def payment_reason(payment_id: Column, order_id: Column, amount: Column, status:
         order_id.isNull(), F.lit("missing_order_id"))
 
 
-def valid_payments(spark: SparkSession, base_dir: str) -> DataFrame:
+def valid_payments(spark: SparkSession, base_dir: str, collapse: bool = True) -> DataFrame:
     """Payments with a payload and an order id, re-keyed by the order id."""
-    df = load_records(spark, base_dir, "payment_events", PAYMENT_COLUMNS)
+    load = load_records if collapse else load_columns
+    df = load(spark, base_dir, "payment_events", PAYMENT_COLUMNS)
     df = df.filter(F.col("payment_id").isNotNull() & F.col("order_id").isNotNull())
     return df.select(
         F.col("seq").alias("payment_seq"), F.col("order_id").alias("payment_order_id"),
@@ -72,13 +78,13 @@ def _matched_orders(spark: SparkSession, base_dir: str, before_seconds: int,
     so payments are the ranges and orders the points; a left join keeps each
     unmatched order once with null payment columns.
     """
-    o = orders(spark, base_dir)
-    p = valid_payments(spark, base_dir).withColumns({
+    o = orders(spark, base_dir, collapse=False)
+    p = valid_payments(spark, base_dir, collapse=False).withColumns({
         "_lo": add_seconds(F.col("payment_ts"), -after_seconds),
         "_hi": add_seconds(F.col("payment_ts"), before_seconds),
     })
     joined = range_join(o, p, [("order_key", "payment_order_id")], "order_ts", "_lo", "_hi",
-                        BUCKET_SECONDS, how="left", closed=True)
+                        BUCKET_SECONDS, how="left", closed=True, collapse_copies=True)
     return joined.drop("_lo", "_hi")
 
 
@@ -136,15 +142,16 @@ def order_payment_first_match(spark: SparkSession, base_dir: str) -> DataFrame:
     smallest ``seq``; the payment at time t then answers every order stamped in
     [time of the previous payment, t).
     """
-    o = orders(spark, base_dir)
-    p = valid_payments(spark, base_dir)
+    o = orders(spark, base_dir, collapse=False)
+    # Copies cannot change a minimum, so payments are reduced without collapsing them first.
+    p = valid_payments(spark, base_dir, collapse=False)
     firsts = p.groupBy("payment_order_id", "payment_ts").agg(F.min("payment_seq").alias("payment_seq"))
     firsts = with_neighbour(firsts, ["payment_order_id"], "payment_ts", "payment_seq", [],
                             prefix="_prev_", direction="prev")
     span = time_span(read_topic(spark, base_dir, "order_events"), "record_ts")
     joined = range_join(o, firsts, [("order_key", "payment_order_id")], "order_ts",
                         "_prev_payment_ts", "payment_ts", 86_400, how="left",
-                        hi_inclusive=False, span=span)
+                        hi_inclusive=False, span=span, collapse_copies=True)
     status = F.when(F.col("payment_seq").isNull(), F.lit("ABANDONED")).otherwise(F.lit("MATCHED"))
     return joined.select("order_seq", "order_key", "order_ts", "payment_seq", "payment_ts",
                          status.alias("status"))

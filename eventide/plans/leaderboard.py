@@ -21,7 +21,7 @@ from eventide.operators.topk import top_k_distinct
 from eventide.operators.windows import sessions
 from eventide.sources import json_codec as J
 from eventide.sources.keyed_lines import split_key_value
-from eventide.sources.topics import load_records, read_topic
+from eventide.sources.topics import load_columns, load_records, read_topic
 
 TOP_K = 3
 LOOKUP_PRODUCT = 10007
@@ -54,17 +54,24 @@ def decode_player_values(df: DataFrame) -> DataFrame:
         F.when(is_obj, J.get_string(v, "name")).alias("name"))
 
 
-def player_changes(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Versions and deletes of the player table (skipped values are neither)."""
-    df = decode_player_values(load_records(spark, base_dir, "players",
-                                      ["record_ts", "record_key", "value"], by_key=True))
+def player_changes(spark: SparkSession, base_dir: str, collapse: bool = True) -> DataFrame:
+    """Versions and deletes of the player table (skipped values are neither).
+
+    ``collapse=False`` keeps delivery copies, for callers whose aggregate
+    ignores them (latest by ``seq``, existence of a version).
+    """
+    columns = ["record_ts", "record_key", "value"]
+    raw = (load_records(spark, base_dir, "players", columns, by_key=True) if collapse
+           else load_columns(spark, base_dir, "players", columns))
+    df = decode_player_values(raw)
     return df.filter(F.col("is_tombstone") | ~F.col("decode_error")).select(
         "seq", "record_ts", "record_key", "is_tombstone", "id", "name")
 
 
 def player_latest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current player table: the latest version per key; a delete removes the key."""
-    latest = latest_per_key(player_changes(spark, base_dir), ["record_key"], ["seq"],
+    # The latest change by seq is the same with or without copies: no copy pass needed.
+    latest = latest_per_key(player_changes(spark, base_dir, collapse=False), ["record_key"], ["seq"],
                             ["record_ts", "is_tombstone", "id", "name"])
     return latest.filter(~F.col("is_tombstone")).select(
         "record_key", F.col("id").alias("player_id"), "name", "seq", "record_ts")
@@ -85,7 +92,8 @@ def player_count_by_key(spark: SparkSession, base_dir: str) -> DataFrame:
     An update retracts the old count and adds the new one, so the final count
     is decided by the latest change; keys that fell to 0 stay.
     """
-    changes = player_changes(spark, base_dir)
+    # Both the latest change and "had a version" ignore copies.
+    changes = player_changes(spark, base_dir, collapse=False)
     agg = changes.groupBy("record_key").agg(
         F.max_by(F.col("is_tombstone"), F.col("seq")).alias("_deleted"),
         F.count(F.when(~F.col("is_tombstone"), 1)).alias("_versions"))

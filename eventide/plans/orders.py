@@ -243,7 +243,8 @@ def customer_summary_changelog(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _order_table(spark: SparkSession, base_dir: str) -> DataFrame:
-    df = load_records(spark, base_dir, "order_events", ORDER_COLUMNS)
+    # Latest by seq: copies cannot change it, so no copy pass is needed.
+    df = load_columns(spark, base_dir, "order_events", ORDER_COLUMNS)
     df = df.filter(F.col("record_key").isNotNull()).withColumnRenamed("record_key", "order_key")
     return latest_per_key(df, ["order_key"], ["seq"], ["customer_id", "amount", "status"])
 
@@ -251,8 +252,8 @@ def _order_table(spark: SparkSession, base_dir: str) -> DataFrame:
 def order_payment_tables(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current order table left-joined to the current payment-by-order table."""
     o = _order_table(spark, base_dir)
-    p = latest_per_key(valid_payments(spark, base_dir), ["payment_order_id"], ["payment_seq"],
-                       ["payment_id", "payment_status"])
+    p = latest_per_key(valid_payments(spark, base_dir, collapse=False), ["payment_order_id"],
+                       ["payment_seq"], ["payment_id", "payment_status"])
     joined = o.join(p, F.col("order_key") == F.col("payment_order_id"), "left")
     return joined.select("order_key", F.col("status").alias("order_status"),
                          F.col("amount").alias("order_amount"), "payment_id", "payment_status")
@@ -260,9 +261,9 @@ def order_payment_tables(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def payment_order_fk(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current payment table joined to the current order table through the order id."""
-    df = load_records(spark, base_dir, "payment_events", PAYMENT_COLUMNS)
-    payments = latest_per_key(df.filter(F.col("payment_id").isNotNull()), ["payment_id"], ["seq"],
-                              ["order_id", "status", "method"])
+    df = load_columns(spark, base_dir, "payment_events", PAYMENT_COLUMNS,
+                      where=F.col("payment_id").isNotNull())
+    payments = latest_per_key(df, ["payment_id"], ["seq"], ["order_id", "status", "method"])
     o = _order_table(spark, base_dir)
     joined = payments.join(o, F.col("order_id") == F.col("order_key"), "inner")
     return joined.select("payment_id", "order_id", payments["status"].alias("payment_status"),

@@ -150,10 +150,11 @@ def pulse_rate_hopping(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def patient_latest_temperature(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each patient's most recently arrived temperature reading."""
-    df = load_records(spark, base_dir, "body_temps",
-                      ["patient_id", "timestamp", "temperature", "unit"])
-    df = df.filter(F.col("patient_id").isNotNull()).withColumn(
-        "reading_time", parse_iso_instant(F.col("timestamp")))
+    # The latest arrival by seq ignores copies, so none are removed first.
+    df = load_columns(spark, base_dir, "body_temps",
+                      ["patient_id", "timestamp", "temperature", "unit"],
+                      where=F.col("patient_id").isNotNull())
+    df = df.withColumn("reading_time", parse_iso_instant(F.col("timestamp")))
     return latest_per_key(df, ["patient_id"], ["seq"], ["reading_time", "temperature", "unit"])
 
 

@@ -166,15 +166,19 @@ def score_player_asof_left(spark: SparkSession, base_dir: str) -> DataFrame:
                          F.when(matched, F.col("_change_name")).alias("player_name"))
 
 
-def _scored_versions(spark: SparkSession, base_dir: str) -> DataFrame:
+def _scored_versions(spark: SparkSession, base_dir: str, collapse: bool = True) -> DataFrame:
     """Complete scores whose player is live at their time and whose product is listed.
 
     Only ids travel with the scores (the matched player version's ``seq`` and
     the product key), so every shuffle before the top-k carries fixed-width
     rows; names are attached to the few winning rows afterwards.
+    ``collapse=False`` keeps delivery copies for callers that ignore them.
     """
-    scores = _scores(spark, base_dir, where=F.col("player_id").isNotNull()
-                     & F.col("product_id").isNotNull() & F.col("score").isNotNull())
+    complete = (F.col("player_id").isNotNull() & F.col("product_id").isNotNull()
+                & F.col("score").isNotNull())
+    columns = ["record_ts", "player_id", "product_id", "score"]
+    scores = (_scores(spark, base_dir, where=complete) if collapse
+              else load_columns(spark, base_dir, "score_events", columns, where=complete))
     scores = scores.withColumn("_player_key", F.col("player_id").cast("string"))
     changes = player_changes(spark, base_dir).select(
         F.col("record_key").alias("_change_key"), F.col("record_ts").alias("_change_ts"),
@@ -209,7 +213,9 @@ def enriched_scores(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _top(spark: SparkSession, base_dir: str, k: int, product_id: int | None = None) -> DataFrame:
-    rows = _scored_versions(spark, base_dir)
+    # The top-k keeps the first arrival per distinct score, which copies cannot
+    # change, so the scores go from the scan to the broadcast joins unshuffled.
+    rows = _scored_versions(spark, base_dir, collapse=False)
     if product_id is not None:
         rows = rows.filter(F.col("product_id") == product_id)
     top = top_k_distinct(rows, ["product_id"], "score", "seq", ["player_id", "_change_seq"], k=k)
@@ -266,8 +272,15 @@ def player_best_per_product(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def daily_product_top3(spark: SparkSession, base_dir: str, k: int = TOP_K) -> DataFrame:
-    """Daily leaderboards: per UTC day and product, the three highest distinct scores."""
-    df = _complete_scores(spark, base_dir).withColumn("day", F.to_date("record_ts"))
+    """Daily leaderboards: per UTC day and product, the three highest distinct scores.
+
+    Copies cannot change the first arrival per distinct score, so none are removed.
+    """
+    complete = (F.col("player_id").isNotNull() & F.col("product_id").isNotNull()
+                & F.col("score").isNotNull())
+    df = load_columns(spark, base_dir, "score_events",
+                      ["record_ts", "player_id", "product_id", "score"], where=complete)
+    df = df.withColumn("day", F.to_date("record_ts"))
     top = top_k_distinct(df, ["day", "product_id"], "score", "seq", ["player_id"], k=k)
     return top.select("day", "product_id", "rank", "player_id", "score", "seq")
 

@@ -159,7 +159,8 @@ def order_payment_first_match(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def orphan_payments(spark: SparkSession, base_dir: str) -> DataFrame:
     """Valid payments that no earlier order explains (unknown order, or only later ones)."""
-    first_order = orders(spark, base_dir).groupBy("order_key").agg(
+    # The first order time per key ignores copies.
+    first_order = orders(spark, base_dir, collapse=False).groupBy("order_key").agg(
         F.min("order_ts").alias("_first_order_ts"))
     p = valid_payments(spark, base_dir).join(
         first_order, F.col("payment_order_id") == F.col("order_key"), "left")

@@ -47,6 +47,22 @@ def _committed(spark: SparkSession, target: str, batch_id: int) -> bool:
     return _exists(spark, f"{target}/{BATCH_COLUMN}={batch_id}/attempt=*/_SUCCESS")
 
 
+def _committed_folders(spark: SparkSession, target: str) -> list[str]:
+    """Attempt folders holding a commit marker; a failed attempt is never read."""
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{target}/{BATCH_COLUMN}=*/attempt=*/_SUCCESS")
+    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = fs.globStatus(pattern) or []
+    return [status.getPath().getParent().toString() for status in found]
+
+
+def _read_committed(spark: SparkSession, target: str) -> DataFrame:
+    folders = _committed_folders(spark, target)
+    if not folders:
+        raise FileNotFoundError(f"no committed batches under {target}")
+    return spark.read.option("basePath", target).parquet(*folders)
+
+
 def _attempt_path(target: str, batch_id: int) -> str:
     return f"{target}/{BATCH_COLUMN}={batch_id}/attempt={uuid.uuid4().hex}"
 
@@ -81,7 +97,7 @@ def insert_new_batches(target: str, key_cols: list[str]) -> Callable:
             return
         fresh = batch.dropDuplicates(key_cols)
         if _exists(spark, f"{target}/{BATCH_COLUMN}=*/attempt=*/_SUCCESS"):
-            existing = spark.read.parquet(target).select(*key_cols)
+            existing = _read_committed(spark, target).select(*key_cols)
             fresh = fresh.join(existing, key_cols, "left_anti")
         fresh.write.mode("errorifexists").parquet(_attempt_path(target, batch_id))
     return write
@@ -90,7 +106,7 @@ def insert_new_batches(target: str, key_cols: list[str]) -> Callable:
 def read_upsert_table(spark: SparkSession, target: str, key_cols: list[str],
                       order_cols: list[str], deleted_col: str | None = None) -> DataFrame:
     """Current snapshot of an upsert table: latest row per key across all batches."""
-    rows = spark.read.parquet(target).drop("attempt")
+    rows = _read_committed(spark, target).drop("attempt")
     value_cols = [c for c in rows.columns
                   if c not in key_cols and c not in order_cols and c != BATCH_COLUMN]
     latest = latest_per_key(rows, key_cols, [BATCH_COLUMN] + order_cols, value_cols)
@@ -100,7 +116,7 @@ def read_upsert_table(spark: SparkSession, target: str, key_cols: list[str],
 
 
 def read_insert_table(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.parquet(target).drop(BATCH_COLUMN, "attempt")
+    return _read_committed(spark, target).drop(BATCH_COLUMN, "attempt")
 
 
 def start_foreach_batch(df: DataFrame, fn: Callable, checkpoint: str, output_mode: str = "append",

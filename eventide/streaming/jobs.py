@@ -353,3 +353,99 @@ def read_order_payment_tables(spark: SparkSession, orders_table: str,
     return joined.select(F.col("record_key").alias("order_key"),
                          F.col("status").alias("order_status"),
                          F.col("amount").alias("order_amount"), "payment_id", "payment_status")
+
+
+ASOF_ROW = T.StructType([
+    T.StructField("seq", T.LongType()),
+    T.StructField("record_ts", T.TimestampType()),
+    T.StructField("player_id", T.LongType()),
+    T.StructField("product_id", T.LongType()),
+    T.StructField("score", T.DoubleType()),
+    T.StructField("matched", T.BooleanType()),
+    T.StructField("player_name", T.StringType()),
+])
+ASOF_STATE = T.StructType([T.StructField("versions", T.StringType()),
+                           T.StructField("pending", T.StringType())])
+_VERSION_COLS = ["ts", "seq", "is_tombstone", "name"]
+_SCORE_COLS = ["seq", "ts", "player_id", "product_id", "score"]
+
+
+def _micros(series: pd.Series) -> pd.Series:
+    return pd.to_datetime(series, utc=True).astype("int64") // 1000
+
+
+def _asof_state(update_key, batches, state):
+    """Per player key: hold scores until the watermark passes them, then match each
+    with the version in force at its time; keep only versions still needed.
+
+    Times are kept as epoch microseconds in the state.
+    """
+    if state.exists:
+        versions = pd.read_json(io.StringIO(state.get[0]), orient="split", dtype=False)
+        pending = pd.read_json(io.StringIO(state.get[1]), orient="split", dtype=False)
+    else:
+        versions = pd.DataFrame(columns=_VERSION_COLS)
+        pending = pd.DataFrame(columns=_SCORE_COLS)
+    for pdf in batches:
+        pdf = pdf.assign(ts=_micros(pdf["ts"]))
+        changes = pdf[pdf["kind"] == "change"][_VERSION_COLS]
+        scores = pdf[pdf["kind"] == "score"][_SCORE_COLS]
+        versions = changes if versions.empty else pd.concat([versions, changes], ignore_index=True)
+        pending = scores if pending.empty else pd.concat([pending, scores], ignore_index=True)
+    watermark = int(state.getCurrentWatermarkMs()) * 1000
+    ts = pending["ts"].astype("int64")
+    ready, waiting = pending[ts <= watermark], pending[ts > watermark]
+    versions = versions.assign(ts=versions["ts"].astype("int64"), seq=versions["seq"].astype("int64"))
+    versions = versions.sort_values(["ts", "seq"]).reset_index(drop=True)
+    out = []
+    for row in ready.itertuples(index=False):
+        older = versions[versions["ts"] <= int(row.ts)]
+        hit = older.iloc[-1] if len(older) else None
+        live = hit is not None and not bool(hit["is_tombstone"])
+        out.append((int(row.seq), pd.Timestamp(int(row.ts), unit="us"),
+                    None if pd.isna(row.player_id) else int(row.player_id),
+                    None if pd.isna(row.product_id) else int(row.product_id),
+                    None if pd.isna(row.score) else float(row.score), live,
+                    hit["name"] if live else None))
+    # Versions at or before the watermark matter only as the last one of them.
+    old = versions[versions["ts"] <= watermark]
+    versions = pd.concat([old.tail(1), versions[versions["ts"] > watermark]], ignore_index=True)
+    state.update((versions.to_json(orient="split", index=False),
+                  waiting.to_json(orient="split", index=False)))
+    if len(waiting):
+        state.setTimeoutTimestamp(int(waiting["ts"].astype("int64").min()) // 1000 + 1)
+    yield pd.DataFrame(out, columns=ASOF_ROW.fieldNames())
+
+
+def score_player_asof_stream(spark: SparkSession, scores_dir: str, players_dir: str,
+                             output_dir: str, checkpoint: str, delay: str = "10 minutes",
+                             available_now: bool = True):
+    """Scores enriched with the player's name as the player table stood at the score's time.
+
+    Scores and player changes are one stream keyed by the player key. Each
+    key's state holds the versions still needed and the scores whose time the
+    watermark has not passed; a score is matched and emitted once the
+    watermark (largest time seen minus ``delay``) passes it, so a player
+    change up to ``delay`` late still counts. Every score is emitted once, with
+    ``matched`` false when no live version applies. A key's state is bounded by
+    what arrives for it within ``delay``: the versions newer than the
+    watermark plus one, and the scores not yet passed by it.
+    """
+    from eventide.plans.leaderboard import decode_player_values
+    scores = (read_topic_stream(spark, scores_dir, "score_events")
+              .select(F.col("player_id").cast("string").alias("key"), F.lit("score").alias("kind"),
+                      F.col("record_ts").alias("ts"), "seq", "player_id", "product_id", "score",
+                      F.lit(None).cast("boolean").alias("is_tombstone"),
+                      F.lit(None).cast("string").alias("name")))
+    changes = decode_player_values(read_topic_stream(spark, players_dir, "players"))
+    changes = (changes.filter(F.col("is_tombstone") | ~F.col("decode_error"))
+               .select(F.col("record_key").alias("key"), F.lit("change").alias("kind"),
+                       F.col("record_ts").alias("ts"), "seq",
+                       F.lit(None).cast("long").alias("player_id"),
+                       F.lit(None).cast("long").alias("product_id"),
+                       F.lit(None).cast("double").alias("score"), "is_tombstone", "name"))
+    events = scores.unionByName(changes).withWatermark("ts", delay)
+    keyed = events.filter(F.col("key").isNotNull())
+    matched = keyed.groupBy("key").applyInPandasWithState(
+        _asof_state, ASOF_ROW, ASOF_STATE, "append", GroupStateTimeout.EventTimeTimeout)
+    return start_append(matched, output_dir, checkpoint, available_now=available_now)

@@ -232,3 +232,23 @@ def test_heart_rate_stream_emits_closed_minutes(spark):
     _run(jobs.heart_rate_per_minute_stream(spark, src, out, ckpt))
     rows = [(r["patient_id"], r["heart_rate"]) for r in spark.read.parquet(out).collect()]
     assert rows == [("p", 3)]
+
+
+def test_asof_stream_waits_for_late_changes(spark):
+    scores_dir, players_dir, out, ckpt = _dir() + "/s", _dir() + "/p", _dir() + "/out", _dir()
+    _append(spark, players_dir, "players", [
+        {"seq": 1, "record_key": "1", "value": '{"id": 1, "name": "Old"}', "record_ts": at(0)}])
+    _append(spark, scores_dir, "score_events", [
+        {"seq": 10, "player_id": 1, "product_id": 7, "score": 5.0, "record_ts": at(100)},
+        {"seq": 11, "player_id": 2, "product_id": 7, "score": 6.0, "record_ts": at(100)}])
+    _run(jobs.score_player_asof_stream(spark, scores_dir, players_dir, out, ckpt, delay="60 seconds"))
+    # A rename stamped before the score arrives later, within the delay.
+    _append(spark, players_dir, "players", [
+        {"seq": 2, "record_key": "1", "value": '{"id": 1, "name": "New"}', "record_ts": at(90)}])
+    _run(jobs.score_player_asof_stream(spark, scores_dir, players_dir, out, ckpt, delay="60 seconds"))
+    _append(spark, scores_dir, "score_events", [
+        {"seq": 12, "player_id": 1, "product_id": 7, "score": 1.0, "record_ts": at(1000)}])
+    _run(jobs.score_player_asof_stream(spark, scores_dir, players_dir, out, ckpt, delay="60 seconds"))
+    _run(jobs.score_player_asof_stream(spark, scores_dir, players_dir, out, ckpt, delay="60 seconds"))
+    rows = sorted((r["seq"], r["matched"], r["player_name"]) for r in spark.read.parquet(out).collect())
+    assert rows[:2] == [(10, True, "New"), (11, False, None)]

@@ -1,0 +1 @@
+"""Structured Streaming runners and the streaming versions of the stateful jobs."""

@@ -207,3 +207,24 @@ def test_running_aggregates_collapse_copies(spark):
                               "seq long, src_partition int, src_offset long, t timestamp"),
         "t", bucket_rows=4, collapse_copies=True)
     assert times.count() == len(rows)
+
+
+def test_joins_without_broadcast_and_with_grown_buckets(spark):
+    rnd = random.Random(10)
+    changes = [(100 + i, rnd.choice("xy"), ts(rnd.randint(0, 500) * 10), f"v{i}") for i in range(40)]
+    events = [(i, rnd.choice("xyz"), ts(rnd.randint(0, 500) * 10)) for i in range(80)]
+    cdf = spark.createDataFrame(changes, "cseq long, ck string, ct timestamp, v string")
+    edf = spark.createDataFrame(events, "eseq long, ek string, et timestamp")
+    # No broadcast (the row bound is below the interval count) and at most 3 bucket copies.
+    out = asof_join(edf, cdf, [("ek", "ck")], "et", "ct", "cseq", how="left", bucket_seconds=60,
+                    broadcast_rows=0)
+    got = {r["eseq"]: r["v"] for r in out.collect()}
+    for eseq, ek, et in events:
+        cands = [c for c in changes if c[1] == ek and c[2] <= et]
+        assert got[eseq] == (max(cands, key=lambda c: (c[2], c[0]))[3] if cands else None)
+    ranges = spark.createDataFrame([(1, "x", None, ts(10)), (2, "x", ts(3000), None)],
+                                   "rid long, rk string, lo timestamp, hi timestamp")
+    pts = spark.createDataFrame([(i, "x", ts(i * 100)) for i in range(60)], "pid long, pk string, pt timestamp")
+    joined = range_join(pts, ranges, [("pk", "rk")], "pt", "lo", "hi", bucket_seconds=1, max_copies=3)
+    assert sorted((r["pid"], r["rid"]) for r in joined.collect()) == (
+        [(0, 1)] + [(i, 2) for i in range(30, 60)])

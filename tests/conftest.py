@@ -11,7 +11,7 @@ sys.path.insert(0, str(Path(__file__).resolve().parent))
 @pytest.fixture(scope="session")
 def spark():
     from eventide.session import build_session
-    session = build_session(master="local[4]", shuffle_partitions=8)
+    session = build_session(master="local[*]", shuffle_partitions=8)
     yield session
     session.stop()
 

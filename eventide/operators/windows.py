@@ -116,6 +116,7 @@ def forward_range_aggregates(df: DataFrame, key_cols: list[str], ts_col: str,
 
 DEBOUNCE_SCHEMA = T.StructType([
     T.StructField("key", T.StringType()),
+    T.StructField("segment", T.LongType()),
     T.StructField("buffer_start", T.TimestampType()),
     T.StructField("updates", T.LongType()),
     T.StructField("total", T.LongType()),
@@ -124,52 +125,74 @@ DEBOUNCE_SCHEMA = T.StructType([
 ])
 
 
+def with_reset_segments(df: DataFrame, key_col: str, seq_col: str, ts_col: str,
+                        stream_time_col: str, hold_seconds: int) -> DataFrame:
+    """Cut each key's updates into segments that a debounce can process independently.
+
+    An update is a reset point when stream time at its arrival is at least
+    ``hold`` past every earlier update time of its key: any buffer opened
+    before it has closed, so it opens a fresh one whatever came before. Adds
+    ``segment`` (reset points so far, per key). The running maximum and the
+    running count are bucketed prefix aggregates, so a busy key is not one
+    task's work; a key whose updates never pause for ``hold`` stays one segment.
+    """
+    from eventide.operators.running import RunningAgg, running_aggregates
+    prior = running_aggregates(df, [key_col], seq_col, [
+        RunningAgg("_prior_max_ts", "max", F.col(ts_col), inclusive=False)])
+    reset = (F.col("_prior_max_ts").isNull()
+             | (F.col(stream_time_col) >= add_seconds(F.col("_prior_max_ts"), hold_seconds)))
+    flagged = prior.withColumn("_reset", reset.cast("long")).drop("_prior_max_ts")
+    return running_aggregates(flagged, [key_col], seq_col, [
+        RunningAgg("segment", "sum", F.col("_reset"))]).drop("_reset")
+
+
 def debounce_buffers(df: DataFrame, key_col: str, seq_col: str, ts_col: str,
-                     stream_time_col: str, value_col: str, final_time_col: str,
-                     hold_seconds: int) -> DataFrame:
+                     stream_time_col: str, total_col: str, final_time_col: str,
+                     hold_seconds: int, segment_col: str | None = None) -> DataFrame:
     """Hold a key's updates and emit the latest one ``hold`` after the first held update.
 
     A buffer opens at the time of an update that finds none open; later updates
     join while stream time at their arrival is below ``open + hold``. Each
     buffer's start depends on where the previous one closed, so the rule is a
-    sequential scan per key: rows are hash-partitioned by key, sorted, and
-    streamed through ``mapInPandas`` Arrow batch by Arrow batch with one open
-    buffer as the only state, so memory stays bounded for any key size.
-
-    Each update adds ``value_col`` to the key's running total (from its first
-    record). One row per buffer: ``key, buffer_start, updates, total`` (the
-    running total after its last update), ``close_at`` and ``final_time`` (the
-    final stream time seen by its last update). The buffer has been emitted
-    when ``close_at <= final_time``.
+    sequential scan: rows are hash-partitioned by key (and ``segment_col``, see
+    :func:`with_reset_segments`), sorted, and streamed through ``mapInPandas``
+    Arrow batch by Arrow batch with one open buffer as the only state, so
+    memory stays bounded for any key size.
+
+    ``total_col`` is the key's running total at each update. One row per
+    buffer: ``key, segment, buffer_start, updates, total`` (the running total
+    after its last update), ``close_at`` and ``final_time`` (the final stream
+    time seen by its last update). The buffer has been emitted when
+    ``close_at <= final_time``.
     """
     hold = pd.Timedelta(seconds=hold_seconds)
-    data = (df.select(F.col(key_col).alias("k"), F.col(seq_col).alias("s"),
-                      F.col(ts_col).alias("t"), F.col(stream_time_col).alias("st"),
-                      F.col(value_col).alias("v"), F.col(final_time_col).alias("ft"))
-            .repartition("k").sortWithinPartitions("k", "s"))
+    segment = F.col(segment_col) if segment_col else F.lit(0)
+    data = (df.select(F.col(key_col).alias("k"), segment.cast("long").alias("g"),
+                      F.col(seq_col).alias("s"), F.col(ts_col).alias("t"),
+                      F.col(stream_time_col).alias("st"), F.col(total_col).alias("v"),
+                      F.col(final_time_col).alias("ft"))
+            .repartition("k", "g").sortWithinPartitions("k", "g", "s"))
     names = DEBOUNCE_SCHEMA.fieldNames()
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        cur = None  # [key, start, updates, total, final_time]
-        running = 0
+        cur = None  # [(key, segment), start, updates, total, final_time]
         out: list = []
         for pdf in batches:
-            for k, t, st, v, ft in zip(pdf["k"], pdf["t"], pdf["st"], pdf["v"], pdf["ft"]):
-                running = running + int(v) if cur is not None and cur[0] == k else int(v)
-                total = running
-                if cur is not None and cur[0] == k and st < cur[1] + hold:
+            for k, g, t, st, v, ft in zip(pdf["k"], pdf["g"], pdf["t"], pdf["st"], pdf["v"], pdf["ft"]):
+                ident = (k, int(g))
+                if cur is not None and cur[0] == ident and st < cur[1] + hold:
                     cur[2] += 1
-                    cur[3] = total
+                    cur[3] = int(v)
                     cur[4] = ft
                     continue
                 if cur is not None:
-                    out.append((cur[0], cur[1], cur[2], cur[3], cur[1] + hold, cur[4]))
-                cur = [k, t, 1, total, ft]
+                    out.append((cur[0][0], cur[0][1], cur[1], cur[2], cur[3], cur[1] + hold, cur[4]))
+                cur = [ident, t, 1, int(v), ft]
             if out:
                 yield pd.DataFrame(out, columns=names)
                 out = []
         if cur is not None:
-            yield pd.DataFrame([(cur[0], cur[1], cur[2], cur[3], cur[1] + hold, cur[4])],
+            yield pd.DataFrame([(cur[0][0], cur[0][1], cur[1], cur[2], cur[3], cur[1] + hold, cur[4])],
                                columns=names)
 
     return data.mapInPandas(scan, DEBOUNCE_SCHEMA)

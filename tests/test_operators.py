@@ -14,7 +14,9 @@ from eventide.operators.joins import asof_join, range_join
 from eventide.operators.running import RunningAgg, running_aggregates, with_stream_time
 from eventide.operators.tables import with_neighbour
 from eventide.operators.topk import top_k_distinct
-from eventide.operators.windows import debounce_buffers, forward_range_aggregates
+from eventide.operators.windows import (
+    debounce_buffers, forward_range_aggregates, with_reset_segments,
+)
 
 T0 = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
 
@@ -167,8 +169,12 @@ def test_debounce_matches_simulation(spark):
     final = rows[-1][3]
     df = spark.createDataFrame([r + (final,) for r in rows],
                                "seq long, k string, t timestamp, st timestamp, v long, ft timestamp")
+    df = running_aggregates(df, ["k"], "seq", [RunningAgg("total", "sum", F.col("v"))], bucket_rows=4)
+    segmented = with_reset_segments(df, "k", "seq", "t", "st", 300)
+    assert segmented.select("k", "segment").distinct().count() > 2
     got = sorted((r["key"], r["buffer_start"], r["updates"], r["total"])
-                 for r in debounce_buffers(df, "k", "seq", "t", "st", "v", "ft", 300).collect()
+                 for r in debounce_buffers(segmented, "k", "seq", "t", "st", "total", "ft", 300,
+                                           segment_col="segment").collect()
                  if r["close_at"] <= r["final_time"])
     hold = dt.timedelta(seconds=300)
     expected, open_, running = [], {}, {}

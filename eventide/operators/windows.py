@@ -126,7 +126,7 @@ DEBOUNCE_SCHEMA = T.StructType([
 
 
 def with_reset_segments(df: DataFrame, key_col: str, seq_col: str, ts_col: str,
-                        stream_time_col: str, hold_seconds: int) -> DataFrame:
+                        stream_time_col: str, hold_seconds: int, also: list | None = None) -> DataFrame:
     """Cut each key's updates into segments that a debounce can process independently.
 
     An update is a reset point when stream time at its arrival is at least
@@ -135,10 +135,11 @@ def with_reset_segments(df: DataFrame, key_col: str, seq_col: str, ts_col: str,
     ``segment`` (reset points so far, per key). The running maximum and the
     running count are bucketed prefix aggregates, so a busy key is not one
     task's work; a key whose updates never pause for ``hold`` stays one segment.
+    ``also`` adds further per-key running aggregates to the first pass.
     """
     from eventide.operators.running import RunningAgg, running_aggregates
     prior = running_aggregates(df, [key_col], seq_col, [
-        RunningAgg("_prior_max_ts", "max", F.col(ts_col), inclusive=False)])
+        RunningAgg("_prior_max_ts", "max", F.col(ts_col), inclusive=False)] + list(also or []))
     reset = (F.col("_prior_max_ts").isNull()
              | (F.col(stream_time_col) >= add_seconds(F.col("_prior_max_ts"), hold_seconds)))
     flagged = prior.withColumn("_reset", reset.cast("long")).drop("_prior_max_ts")

@@ -15,9 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.time import add_seconds, hour_start
-from eventide.operators.running import (
-    RunningAgg, partition_final_time, running_aggregates, with_stream_time,
-)
+from eventide.operators.running import RunningAgg, partition_final_time, with_stream_time
 from eventide.operators.windows import (
     debounce_buffers, forward_range_aggregates, is_late, window_label, with_reset_segments,
     with_tumbling_window,
@@ -164,10 +162,10 @@ def game_total_debounce(spark: SparkSession, base_dir: str,
     # one row per log partition is small by construction.
     finals = partition_final_time(read_topic(spark, base_dir, TOPIC), "record_ts")
     df = df.filter(F.col("record_key").isNotNull()).join(F.broadcast(finals), "src_partition")
-    df = running_aggregates(df, ["record_key"], "seq",
-                            [RunningAgg("running_total", "sum", F.col("points"))])
-    # Pauses of at least the hold time cut a key into independent segments.
-    df = with_reset_segments(df, "record_key", "seq", "record_ts", "stream_time", hold_seconds)
+    # Pauses of at least the hold time cut a key into independent segments; the
+    # key's running total is computed in the same pass.
+    df = with_reset_segments(df, "record_key", "seq", "record_ts", "stream_time", hold_seconds,
+                             also=[RunningAgg("running_total", "sum", F.col("points"))])
     buffers = debounce_buffers(df, "record_key", "seq", "record_ts", "stream_time",
                                "running_total", "final_stream_time", hold_seconds,
                                segment_col="segment")

@@ -449,3 +449,28 @@ def score_player_asof_stream(spark: SparkSession, scores_dir: str, players_dir:
     matched = keyed.groupBy("key").applyInPandasWithState(
         _asof_state, ASOF_ROW, ASOF_STATE, "append", GroupStateTimeout.EventTimeTimeout)
     return start_append(matched, output_dir, checkpoint, available_now=available_now)
+
+
+def leaderboard_from_enriched_stream(spark: SparkSession, enriched_dir: str, landing_dir: str,
+                                     table_dir: str, checkpoint: str, k: int = 3,
+                                     available_now: bool = True):
+    """Top three per product from the output of ``score_player_asof_stream``.
+
+    The two queries are linked by that output folder: the first matches every
+    score with the player version in force at its time, this one keeps the
+    live, complete, listed scores and holds at most ``k`` entries per product
+    in keyed state, upserting the table by (product, rank).
+    """
+    from eventide.operators.joins import broadcast_if_small
+    from eventide.plans import leaderboard
+
+    catalog = broadcast_if_small(leaderboard.product_catalog(spark, landing_dir).select(
+        "product_key", F.col("name").alias("game_name")))
+    scores = (spark.readStream.schema(ASOF_ROW).parquet(enriched_dir)
+              .filter(F.col("matched") & F.col("product_id").isNotNull() & F.col("score").isNotNull()))
+    enriched = (scores.join(catalog, F.col("product_id").cast("string") == F.col("product_key"))
+                .select("product_id", "player_id", "player_name", "game_name", "score", "seq"))
+    top = enriched.groupBy("product_id").applyInPandasWithState(
+        _top_k_state(k), TOP_ROW, TOP_STATE, "update", GroupStateTimeout.NoTimeout)
+    return start_foreach_batch(top, upsert_batches(table_dir, ["product_id", "rank"], ["seq"]),
+                               checkpoint, output_mode="update", available_now=available_now)

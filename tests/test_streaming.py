@@ -235,20 +235,53 @@ def test_heart_rate_stream_emits_closed_minutes(spark):
 
 
 def test_asof_stream_waits_for_late_changes(spark):
+    t0 = 1_000_000  # a watermark starts at the epoch, so test times start later
     scores_dir, players_dir, out, ckpt = _dir() + "/s", _dir() + "/p", _dir() + "/out", _dir()
     _append(spark, players_dir, "players", [
-        {"seq": 1, "record_key": "1", "value": '{"id": 1, "name": "Old"}', "record_ts": at(0)}])
+        {"seq": 1, "record_key": "1", "value": '{"id": 1, "name": "Old"}', "record_ts": at(t0)}])
     _append(spark, scores_dir, "score_events", [
-        {"seq": 10, "player_id": 1, "product_id": 7, "score": 5.0, "record_ts": at(100)},
-        {"seq": 11, "player_id": 2, "product_id": 7, "score": 6.0, "record_ts": at(100)}])
+        {"seq": 10, "player_id": 1, "product_id": 7, "score": 5.0, "record_ts": at(t0 + 100)},
+        {"seq": 11, "player_id": 2, "product_id": 7, "score": 6.0, "record_ts": at(t0 + 100)}])
     _run(jobs.score_player_asof_stream(spark, scores_dir, players_dir, out, ckpt, delay="60 seconds"))
     # A rename stamped before the score arrives later, within the delay.
     _append(spark, players_dir, "players", [
-        {"seq": 2, "record_key": "1", "value": '{"id": 1, "name": "New"}', "record_ts": at(90)}])
+        {"seq": 2, "record_key": "1", "value": '{"id": 1, "name": "New"}', "record_ts": at(t0 + 90)}])
     _run(jobs.score_player_asof_stream(spark, scores_dir, players_dir, out, ckpt, delay="60 seconds"))
     _append(spark, scores_dir, "score_events", [
-        {"seq": 12, "player_id": 1, "product_id": 7, "score": 1.0, "record_ts": at(1000)}])
+        {"seq": 12, "player_id": 1, "product_id": 7, "score": 1.0, "record_ts": at(t0 + 1000)}])
     _run(jobs.score_player_asof_stream(spark, scores_dir, players_dir, out, ckpt, delay="60 seconds"))
     _run(jobs.score_player_asof_stream(spark, scores_dir, players_dir, out, ckpt, delay="60 seconds"))
     rows = sorted((r["seq"], r["matched"], r["player_name"]) for r in spark.read.parquet(out).collect())
     assert rows[:2] == [(10, True, "New"), (11, False, None)]
+
+
+def test_two_linked_streams_give_the_batch_leaderboard(spark):
+    # Times start well after the epoch: a watermark starts at the epoch.
+    t0 = 1_000_000
+    players = [{"seq": i, "record_key": str(i), "value": json.dumps({"id": i, "name": f"P{i}"}),
+                "record_ts": at(t0)} for i in range(1, 4)]
+    rename = {"seq": 9, "record_key": "1", "value": json.dumps({"id": 1, "name": "Renamed"}),
+              "record_ts": at(t0 + 150)}
+    products = [{"line_no": 1, "line": '1|{"id": 1, "name": "One"}'}]
+    scores = [{"seq": 20 + i, "player_id": p, "product_id": 1, "score": s, "record_ts": at(t0 + t)}
+              for i, (p, s, t) in enumerate([(1, 10.0, 100), (2, 30.0, 110), (3, 20.0, 120),
+                                             (1, 40.0, 200), (2, 5.0, 900)])]
+    base = landing(spark, {"players": players + [rename], "products": products, "score_events": scores})
+    expected = sorted(tuple(r) for r in leaderboard.leaderboard_top3(spark, base).collect())
+
+    s_dir, p_dir, mid, table = _dir() + "/s", _dir() + "/p", _dir() + "/mid", _dir() + "/t"
+    c1, c2 = _dir(), _dir()
+    _append(spark, p_dir, "players", players)
+    _append(spark, s_dir, "score_events", scores[:3])
+    for step in (1, 2):
+        _run(jobs.score_player_asof_stream(spark, s_dir, p_dir, mid, c1, delay="60 seconds"))
+        _run(jobs.leaderboard_from_enriched_stream(spark, mid, base, table, c2))
+        if step == 1:
+            _append(spark, p_dir, "players", [rename])
+            _append(spark, s_dir, "score_events", scores[3:])
+    _run(jobs.score_player_asof_stream(spark, s_dir, p_dir, mid, c1, delay="60 seconds"))
+    _run(jobs.leaderboard_from_enriched_stream(spark, mid, base, table, c2))
+    snap = read_upsert_table(spark, table, ["product_id", "rank"], ["seq"]).select(
+        "product_id", "rank", "player_id", "player_name", "game_name", "score").collect()
+    # The last score is still held by the watermark; it would not enter the top three anyway.
+    assert sorted(tuple(r) for r in snap) == expected

@@ -107,7 +107,11 @@ def _temperatures(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def vitals_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Closed minutes with >= 100 beats paired with fevers within 60 s of the last beat."""
-    windows = (heart_rate_per_minute(spark, base_dir)
+    return _alerts(spark, base_dir, heart_rate_per_minute(spark, base_dir))
+
+
+def _alerts(spark: SparkSession, base_dir: str, minutes: DataFrame) -> DataFrame:
+    windows = (minutes
                .filter(F.col("heart_rate") >= MIN_BEATS)
                .select(F.col("patient_id").alias("w_patient"), "window_start", "heart_rate",
                        add_seconds(F.col("last_beat_time"), -JOIN_REACH_SECONDS).alias("_lo"),
@@ -160,7 +164,9 @@ def patient_latest_temperature(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def patient_daily_vitals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per patient and UTC day: minutes, peak rate, readings, peak temperature, alerts."""
-    minutes = heart_rate_per_minute(spark, base_dir).select(
+    # One minute table feeds both the minute counts and the alerts.
+    per_minute = heart_rate_per_minute(spark, base_dir)
+    minutes = per_minute.select(
         "patient_id", F.to_date("window_start").alias("day"),
         F.lit(1).alias("_m"), F.col("heart_rate").alias("_hr"),
         F.lit(0).alias("_r"), F.lit(None).cast("double").alias("_t"), F.lit(0).alias("_a"))
@@ -170,7 +176,7 @@ def patient_daily_vitals(spark: SparkSession, base_dir: str) -> DataFrame:
                 .select("patient_id", F.to_date("_time").alias("day"), F.lit(0).alias("_m"),
                         F.lit(None).cast("long").alias("_hr"), F.lit(1).alias("_r"),
                         F.col("temperature").alias("_t"), F.lit(0).alias("_a")))
-    alerts = vitals_alerts(spark, base_dir).select(
+    alerts = _alerts(spark, base_dir, per_minute).select(
         "patient_id", F.to_date("window_start").alias("day"), F.lit(0).alias("_m"),
         F.lit(None).cast("long").alias("_hr"), F.lit(0).alias("_r"),
         F.lit(None).cast("double").alias("_t"), F.lit(1).alias("_a"))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from eventide.llm.shared import shuffle_partitions
 
-CHUNK_BYTES = 12 << 20
+CHUNK_BYTES = 6 << 20
 
 Keys = Callable[[pa.Table], tuple[np.ndarray, np.ndarray]]
 

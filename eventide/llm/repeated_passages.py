@@ -19,12 +19,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.llm.chunks import answered, chunked, corpus_counts, with_answers
-from eventide.llm.words import SLICE_BYTES, prefix_hash, slices, span_hash, text_bytes
+from eventide.llm.words import SLICE_BYTES, mix, prefix_hash, slices, span_hash, text_bytes
 
 PASSAGE = 100
 _ANCHOR = 32
 #: Bytes of stretches that are sorted at a time; one anchor's stretches stay together.
-SORT_BYTES = 2 << 20
+SORT_BYTES = 1 << 20
 
 _PLACE = np.uint64(24)
 
@@ -57,7 +57,8 @@ def stretches(raw: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray
             start = np.flatnonzero(change & inside)
             ends = np.append(np.flatnonzero(change | ~inside), len(anchor))
             count = ends[np.searchsorted(ends, start, "right")] - start
-            yield (row[start], start + begin - offsets[row[start]], count, hashes[anchor[start]],
+            # Least hashes crowd at the low end; mixed again they spread evenly over all parts.
+            yield (row[start], start + begin - offsets[row[start]], count, mix(~hashes[anchor[start]]),
                    span_hash(sums, start, start + count + PASSAGE - 1))
 
 
@@ -272,7 +273,7 @@ def _remove(table: pa.Table, later: pa.Table) -> pa.Table:
     cover = np.zeros(len(raw) + 1, np.int32)
     np.add.at(cover, begin, 1)
     np.add.at(cover, begin + count + PASSAGE - 1, -1)
-    gone = np.cumsum(cover[:-1]) > 0
+    gone = np.cumsum(cover[:-1], dtype=np.int32) > 0
     kept, spans = [], []
     for first, last in zip(offsets.tolist(), offsets[1:].tolist()):
         own = gone[first:last]

@@ -19,7 +19,7 @@ _NOT_LINE_TERMINATOR = "[^\\n\\r\\x{85}\\x{2028}\\x{2029}]"
 
 def strip_control(col: Column) -> Column:
     """Remove every character <= U+0020 from both ends."""
-    return F.regexp_replace(col, f"^{_CONTROL_OR_SPACE}+|{_CONTROL_OR_SPACE}+$", "")
+    return F.regexp_replace(col, f"^{_CONTROL_OR_SPACE}+|{_CONTROL_OR_SPACE}+\\z", "")
 
 
 def split_words(col: Column) -> Column:

@@ -18,18 +18,10 @@ def parse_iso_instant(col: Column) -> Column:
     month 13, ``NaN`` -- gives null.
     """
     valid = col.rlike(ISO_INSTANT_PATTERN)
-    parsed = F.try_to_timestamp(col, F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSSSSSSSS]'Z'"))
+    parsed = F.try_to_timestamp(col, F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSSSSSSSS]X"))
     return F.when(valid, F.date_trunc("millisecond", parsed))
 
 
-def epoch_millis(col: Column) -> Column:
-    return F.unix_millis(col)
-
-
-def from_epoch_millis(col: Column) -> Column:
-    return F.timestamp_millis(col)
-
-
 def floor_time(ts: Column, seconds: int) -> Column:
     """Start of the epoch-aligned interval of ``seconds`` that holds ``ts``."""
     width = seconds * MICROS_PER_SECOND
@@ -49,4 +41,10 @@ def add_seconds(ts: Column, seconds: float) -> Column:
 
 
 def hour_start(ts: Column) -> Column:
-    return F.date_trunc("hour", ts)
+    """Start of the UTC hour, whatever the session's time zone."""
+    return floor_time(ts, 3600)
+
+
+def utc_day(ts: Column) -> Column:
+    """The UTC date of an instant, whatever the session's time zone."""
+    return F.date_from_unix_date(time_bucket(ts, 86_400).cast("int"))

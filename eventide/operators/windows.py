@@ -93,8 +93,9 @@ def forward_range_aggregates(df: DataFrame, key_cols: list[str], ts_col: str,
 
     Rows are grouped by key and time bucket of ``width``; each row is also
     copied, as a helper, into the previous bucket, which is all a frame
-    starting in that bucket can reach. A range frame then runs per
-    ``(key, bucket)``, so a busy key is split by time and nothing pairs rows.
+    starting in that bucket can reach. Running totals per ``(key, bucket)`` at the
+    end and before the start of each range are subtracted, so the cost is linear
+    in the rows and a busy key is split by time.
     ``aggs`` maps output name to (``sum``|``count``, expression).
     ``collapse_copies`` removes delivery copies inside the same shuffle (a copy
     shares key, time and bucket with its original).
@@ -106,11 +107,14 @@ def forward_range_aggregates(df: DataFrame, key_cols: list[str], ts_col: str,
     if collapse_copies:
         both = both.repartition(*key_cols, "_fr_bucket").dropDuplicates()
     both = both.withColumn("_fr_t", F.unix_micros(F.col(ts_col)))
-    w = (Window.partitionBy(*key_cols, "_fr_bucket").orderBy("_fr_t")
-         .rangeBetween(0, width_seconds * MICROS_PER_SECOND))
+    ordered = Window.partitionBy(*key_cols, "_fr_bucket").orderBy("_fr_t")
+    until_end = ordered.rangeBetween(Window.unboundedPreceding, width_seconds * MICROS_PER_SECOND)
+    before = ordered.rangeBetween(Window.unboundedPreceding, -1)
     cols = {}
     for name, (kind, expr) in aggs.items():
-        cols[name] = (F.sum(expr) if kind == "sum" else F.count(expr)).over(w)
+        count = F.count(expr).over(until_end) - F.count(expr).over(before)
+        total = F.sum(expr).over(until_end) - F.coalesce(F.sum(expr).over(before), F.lit(0))
+        cols[name] = F.when(count > 0, total) if kind == "sum" else count
     return both.withColumns(cols).filter("_fr_own").drop("_fr_bucket", "_fr_own", "_fr_t")
 
 

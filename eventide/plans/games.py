@@ -14,7 +14,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventide.functions.time import add_seconds, hour_start
+from eventide.functions.time import add_seconds, hour_start, utc_day
 from eventide.operators.running import RunningAgg, partition_final_time, with_stream_time
 from eventide.operators.windows import (
     debounce_buffers, forward_range_aggregates, is_late, window_label, with_reset_segments,
@@ -176,7 +176,7 @@ def game_total_debounce(spark: SparkSession, base_dir: str,
 
 def write_window_table(spark: SparkSession, base_dir: str, table_dir: str) -> None:
     """Keep the minute totals as a window table, partitioned by UTC day for range fetches."""
-    totals = game_minute_totals(spark, base_dir).withColumn("day", F.to_date("window_start"))
+    totals = game_minute_totals(spark, base_dir).withColumn("day", utc_day(F.col("window_start")))
     totals.write.mode("errorifexists").partitionBy("day").parquet(table_dir)
 
 

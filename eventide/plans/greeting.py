@@ -27,11 +27,10 @@ def start_greeting_stream(spark: SparkSession, input_dir: str, output_dir: str,
     """Streaming version: read the user topic with its declared schema and append
     greetings to an output folder. The checkpoint makes a restart resume where
     it stopped without repeating output; delivery copies are removed per
-    ``seq`` with state bounded by a one-hour watermark on the record time.
+    ``seq``, however late they come.
     """
     stream = read_topic_stream(spark, input_dir, "user_names")
-    deduped = (stream.withWatermark("record_ts", "1 hour")
-               .dropDuplicatesWithinWatermark(["seq"]))
+    deduped = stream.dropDuplicates(["seq"])
     query = (greet(deduped).writeStream.format("parquet")
              .option("path", output_dir)
              .option("checkpointLocation", checkpoint_dir)

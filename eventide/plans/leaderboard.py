@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.functions.time import utc_day
 from eventide.operators.joins import asof_join, lookup_join, time_span, validity_intervals
 from eventide.operators.sketches import approx_distinct
 from eventide.operators.tables import latest_per_key
@@ -280,7 +281,7 @@ def daily_product_top3(spark: SparkSession, base_dir: str, k: int = TOP_K) -> Da
                 & F.col("score").isNotNull())
     df = load_columns(spark, base_dir, "score_events",
                       ["record_ts", "player_id", "product_id", "score"], where=complete)
-    df = df.withColumn("day", F.to_date("record_ts"))
+    df = df.withColumn("day", utc_day(F.col("record_ts")))
     top = top_k_distinct(df, ["day", "product_id"], "score", "seq", ["player_id"], k=k)
     return top.select("day", "product_id", "rank", "player_id", "score", "seq")
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.functions.time import add_seconds, hour_start, parse_iso_instant
+from eventide.functions.time import add_seconds, hour_start, parse_iso_instant, utc_day
 from eventide.operators.joins import range_join
 from eventide.operators.running import partition_final_time, with_stream_time
 from eventide.operators.sketches import approx_percentiles
@@ -167,17 +167,17 @@ def patient_daily_vitals(spark: SparkSession, base_dir: str) -> DataFrame:
     # One minute table feeds both the minute counts and the alerts.
     per_minute = heart_rate_per_minute(spark, base_dir)
     minutes = per_minute.select(
-        "patient_id", F.to_date("window_start").alias("day"),
+        "patient_id", utc_day(F.col("window_start")).alias("day"),
         F.lit(1).alias("_m"), F.col("heart_rate").alias("_hr"),
         F.lit(0).alias("_r"), F.lit(None).cast("double").alias("_t"), F.lit(0).alias("_a"))
     readings = (load_records(spark, base_dir, "body_temps", ["patient_id", "timestamp", "temperature"])
                 .withColumn("_time", parse_iso_instant(F.col("timestamp")))
                 .filter(F.col("patient_id").isNotNull() & F.col("_time").isNotNull())
-                .select("patient_id", F.to_date("_time").alias("day"), F.lit(0).alias("_m"),
+                .select("patient_id", utc_day(F.col("_time")).alias("day"), F.lit(0).alias("_m"),
                         F.lit(None).cast("long").alias("_hr"), F.lit(1).alias("_r"),
                         F.col("temperature").alias("_t"), F.lit(0).alias("_a")))
     alerts = _alerts(spark, base_dir, per_minute).select(
-        "patient_id", F.to_date("window_start").alias("day"), F.lit(0).alias("_m"),
+        "patient_id", utc_day(F.col("window_start")).alias("day"), F.lit(0).alias("_m"),
         F.lit(None).cast("long").alias("_hr"), F.lit(0).alias("_r"),
         F.lit(None).cast("double").alias("_t"), F.lit(1).alias("_a"))
     all_parts = minutes.unionByName(readings).unionByName(alerts)

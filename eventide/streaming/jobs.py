@@ -7,13 +7,13 @@ resumes from the checkpoint without repeating output.
 
 Watermarks are per query (the largest event time seen minus the delay), not
 per log partition; with data fed in arrival order they close windows as the
-batch jobs do. Delivery copies are removed by ``seq`` within the watermark.
+batch jobs do. A record is late when its window has closed. Delivery copies are removed
+inside the state of their window, or by ``seq`` where a job has no windows.
 """
 
 from __future__ import annotations
 
-import io
-from collections.abc import Iterator
+import json
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -22,19 +22,26 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from eventide.functions.time import add_seconds, parse_iso_instant
+from eventide.operators.topk import top_k_distinct
 from eventide.operators.windows import window_label
 from eventide.plans import games, orders as order_plans, vitals
 from eventide.sources.topics import read_topic_stream
 from eventide.streaming.runners import (
-    insert_new_batches, start_append, start_foreach_batch, upsert_batches,
+    insert_new_batches, start_append, start_foreach_batch, stored_rows, upsert_batches,
 )
 
-# How long a copy of a record may trail the original and still be recognised.
-COPY_HORIZON = "1 hour"
 
+def _records(df: DataFrame) -> DataFrame:
+    """Each record once, however late it or its copy comes; the state keeps every ``seq``."""
+    return df.dropDuplicates(["seq"])
 
-def _records(df: DataFrame, ts_col: str = "record_ts", delay: str = COPY_HORIZON) -> DataFrame:
-    return df.withWatermark(ts_col, delay).dropDuplicatesWithinWatermark(["seq"])
+
+def _keyed(df: DataFrame, key: str, time: str) -> DataFrame:
+    """Rows with a key, after all rows have counted for the watermark.
+
+    The condition names the time, which keeps Spark from moving it before the watermark.
+    """
+    return df.filter(F.when(F.col(time).isNotNull(), F.col(key).isNotNull()))
 
 
 def game_minute_final_stream(spark: SparkSession, input_dir: str, output_dir: str,
@@ -42,12 +49,14 @@ def game_minute_final_stream(spark: SparkSession, input_dir: str, output_dir: st
                              max_files_per_trigger: int | None = None):
     """One-minute game totals, each window appended once after window end + 20 s."""
     scores = read_topic_stream(spark, input_dir, "game_scores", max_files_per_trigger)
-    scores = (scores.withWatermark("record_ts", f"{games.GRACE_SECONDS} seconds")
-              .dropDuplicatesWithinWatermark(["seq"])
-              .filter(F.col("record_key").isNotNull()))
+    scores = _keyed(scores.withWatermark("record_ts", f"{games.GRACE_SECONDS} seconds"),
+                    "record_key", "record_ts")
     w = F.window("record_ts", f"{games.WINDOW_SECONDS} seconds")
     totals = scores.groupBy(F.col("record_key").alias("game_key"), w.alias("w")).agg(
-        F.sum(F.coalesce(F.col("score"), F.lit(0)).cast("long")).alias("total_score"))
+        F.collect_set(F.struct("seq", F.coalesce("score", F.lit(0)).cast("long").alias("score")))
+        .alias("records"))
+    totals = totals.withColumn("total_score", F.aggregate(
+        "records", F.lit(0).cast("long"), lambda total, record: total + record["score"]))
     out = totals.select(window_label(F.col("game_key"), F.col("w.start")).alias("window_key"),
                         "game_key", F.col("w.start").alias("window_start"),
                         F.col("w.end").alias("window_end"), "total_score")
@@ -63,12 +72,12 @@ def heart_rate_per_minute_stream(spark: SparkSession, input_dir: str, output_dir
     """
     beats = read_topic_stream(spark, input_dir, "pulse_events")
     beats = (beats.withColumn("event_time", parse_iso_instant(F.col("timestamp")))
-             .filter(F.col("event_time").isNotNull() & F.col("patient_id").isNotNull())
-             .withWatermark("event_time", f"{vitals.GRACE_SECONDS} seconds")
-             .dropDuplicatesWithinWatermark(["seq"]))
+             .withWatermark("event_time", f"{vitals.GRACE_SECONDS} seconds"))
+    beats = _keyed(beats, "patient_id", "event_time")
     w = F.window("event_time", f"{vitals.WINDOW_SECONDS} seconds")
     counts = beats.groupBy("patient_id", w.alias("w")).agg(
-        F.count(F.lit(1)).alias("heart_rate"), F.max("event_time").alias("last_beat_time"))
+        F.size(F.collect_set("seq")).cast("long").alias("heart_rate"),
+        F.max("event_time").alias("last_beat_time"))
     out = counts.select("patient_id", F.col("w.start").alias("window_start"),
                         F.col("w.end").alias("window_end"), "heart_rate", "last_beat_time")
     return start_append(out, output_dir, checkpoint, available_now=available_now)
@@ -86,12 +95,11 @@ def vitals_alerts_stream(spark: SparkSession, pulses_dir: str, temps_dir: str, o
     """
     beats = (read_topic_stream(spark, pulses_dir, "pulse_events")
              .withColumn("event_time", parse_iso_instant(F.col("timestamp")))
-             .filter(F.col("event_time").isNotNull() & F.col("patient_id").isNotNull())
-             .withWatermark("event_time", f"{vitals.GRACE_SECONDS} seconds")
-             .dropDuplicatesWithinWatermark(["seq"]))
+             .withWatermark("event_time", f"{vitals.GRACE_SECONDS} seconds"))
+    beats = _keyed(beats, "patient_id", "event_time")
     w = F.window("event_time", f"{vitals.WINDOW_SECONDS} seconds")
     minutes = (beats.groupBy("patient_id", w.alias("w"))
-               .agg(F.count(F.lit(1)).alias("heart_rate"), F.max("event_time").alias("last_beat"))
+               .agg(F.size(F.collect_set("seq")).alias("heart_rate"), F.max("event_time").alias("last_beat"))
                .filter(F.col("heart_rate") >= vitals.MIN_BEATS)
                .select(F.col("patient_id").alias("w_patient"), "w", "heart_rate", "last_beat"))
     reach = vitals.JOIN_REACH_SECONDS
@@ -214,59 +222,19 @@ def score_ingest_dedup_stream(spark: SparkSession, input_dir: str, table_dir: st
                                checkpoint, available_now=available_now)
 
 
-TOP_ROW = T.StructType([
-    T.StructField("product_id", T.LongType()),
-    T.StructField("rank", T.IntegerType()),
-    T.StructField("player_id", T.LongType()),
-    T.StructField("player_name", T.StringType()),
-    T.StructField("game_name", T.StringType()),
-    T.StructField("score", T.DoubleType()),
-    T.StructField("seq", T.LongType()),
-])
-TOP_STATE = T.StructType([T.StructField("entries", T.StringType())])
-
-
-def _top_k_state(k: int):
-    """Keyed state holding a product's k best distinct scores (first arrival kept)."""
-    def update(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        entries = pd.read_json(io.StringIO(state.get[0]), orient="split") if state.exists else None
-        frames = [b for b in batches] + ([entries] if entries is not None else [])
-        rows = pd.concat(frames, ignore_index=True)
-        rows = rows.sort_values("seq").drop_duplicates("score", keep="first")
-        top = rows.sort_values("score", ascending=False).head(k).reset_index(drop=True)
-        state.update((top.to_json(orient="split", index=False),))
-        top = top.assign(product_id=key[0], rank=range(1, len(top) + 1))
-        yield top[[f.name for f in TOP_ROW.fields]]
-    return update
-
-
-def leaderboard_top3_stream(spark: SparkSession, scores_dir: str, landing_dir: str,
-                            table_dir: str, checkpoint: str, k: int = 3,
-                            available_now: bool = True):
-    """Top three distinct scores per product, kept as a table upserted by (product, rank).
-
-    Scores stream in; the player table and the product catalogue are read
-    from the landing folder when the query starts (a stream-static join with
-    the current player snapshot, the catalogue broadcast after a size check).
-    The per-product state holds at most ``k`` entries.
-    """
-    from eventide.operators.joins import broadcast_if_small
-    from eventide.plans import leaderboard
+def _merge_top(table_dir: str, k: int):
+    """``foreachBatch`` function that merges new scores into the stored top ``k`` per product."""
+    columns = ["product_id", "rank", "score", "seq", "player_id", "player_name", "game_name"]
+    store = upsert_batches(table_dir, ["product_id", "rank"], [])
 
-    players = leaderboard.player_latest(spark, landing_dir).select(
-        F.col("record_key").alias("_player_key"), F.col("name").alias("player_name"))
-    catalog = broadcast_if_small(leaderboard.product_catalog(spark, landing_dir).select(
-        "product_key", F.col("name").alias("game_name")))
-    scores = (_records(read_topic_stream(spark, scores_dir, "score_events"))
-              .filter(F.col("player_id").isNotNull() & F.col("product_id").isNotNull()
-                      & F.col("score").isNotNull()))
-    enriched = (scores.join(players, F.col("player_id").cast("string") == F.col("_player_key"))
-                .join(catalog, F.col("product_id").cast("string") == F.col("product_key"))
-                .select("product_id", "player_id", "player_name", "game_name", "score", "seq"))
-    top = enriched.groupBy("product_id").applyInPandasWithState(
-        _top_k_state(k), TOP_ROW, TOP_STATE, "update", GroupStateTimeout.NoTimeout)
-    return start_foreach_batch(top, upsert_batches(table_dir, ["product_id", "rank"], ["seq"]),
-                               checkpoint, output_mode="update", available_now=available_now)
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        held = stored_rows(batch.sparkSession, table_dir, ["product_id", "rank"], before=batch_id)
+        rows = batch if held is None else batch.unionByName(
+            held.select(*batch.columns).join(batch.select("product_id").distinct(), "product_id", "left_semi"))
+        store(top_k_distinct(rows, ["product_id"], "score", "seq",
+                             ["player_id", "player_name", "game_name"], k).select(*columns), batch_id)
+
+    return merge
 
 
 def sentiment_export_stream(spark: SparkSession, tweets_dir: str, output_dir: str,
@@ -374,6 +342,12 @@ def _micros(series: pd.Series) -> pd.Series:
     return pd.to_datetime(series, utc=True).astype("int64") // 1000
 
 
+def _as_json(rows: pd.DataFrame) -> str:
+    """Rows as JSON that gives back the same numbers and texts."""
+    return json.dumps([[None if pd.isna(x) else x.item() if hasattr(x, "item") else x for x in row]
+                       for row in rows.itertuples(index=False)])
+
+
 def _asof_state(update_key, batches, state):
     """Per player key: hold scores until the watermark passes them, then match each
     with the version in force at its time; keep only versions still needed.
@@ -381,8 +355,8 @@ def _asof_state(update_key, batches, state):
     Times are kept as epoch microseconds in the state.
     """
     if state.exists:
-        versions = pd.read_json(io.StringIO(state.get[0]), orient="split", dtype=False)
-        pending = pd.read_json(io.StringIO(state.get[1]), orient="split", dtype=False)
+        versions = pd.DataFrame(json.loads(state.get[0]), columns=_VERSION_COLS)
+        pending = pd.DataFrame(json.loads(state.get[1]), columns=_SCORE_COLS)
     else:
         versions = pd.DataFrame(columns=_VERSION_COLS)
         pending = pd.DataFrame(columns=_SCORE_COLS)
@@ -392,6 +366,7 @@ def _asof_state(update_key, batches, state):
         scores = pdf[pdf["kind"] == "score"][_SCORE_COLS]
         versions = changes if versions.empty else pd.concat([versions, changes], ignore_index=True)
         pending = scores if pending.empty else pd.concat([pending, scores], ignore_index=True)
+    pending = pending.drop_duplicates("seq")
     watermark = int(state.getCurrentWatermarkMs()) * 1000
     ts = pending["ts"].astype("int64")
     ready, waiting = pending[ts <= watermark], pending[ts > watermark]
@@ -410,8 +385,7 @@ def _asof_state(update_key, batches, state):
     # Versions at or before the watermark matter only as the last one of them.
     old = versions[versions["ts"] <= watermark]
     versions = pd.concat([old.tail(1), versions[versions["ts"] > watermark]], ignore_index=True)
-    state.update((versions.to_json(orient="split", index=False),
-                  waiting.to_json(orient="split", index=False)))
+    state.update((_as_json(versions), _as_json(waiting)))
     if len(waiting):
         state.setTimeoutTimestamp(int(waiting["ts"].astype("int64").min()) // 1000 + 1)
     yield pd.DataFrame(out, columns=ASOF_ROW.fieldNames())
@@ -458,8 +432,8 @@ def leaderboard_from_enriched_stream(spark: SparkSession, enriched_dir: str, lan
 
     The two queries are linked by that output folder: the first matches every
     score with the player version in force at its time, this one keeps the
-    live, complete, listed scores and holds at most ``k`` entries per product
-    in keyed state, upserting the table by (product, rank).
+    live, complete, listed scores and merges each batch with the stored top ``k`` of its
+    products. Read it with ``read_upsert_table(spark, table_dir, ["product_id", "rank"], [])``.
     """
     from eventide.operators.joins import broadcast_if_small
     from eventide.plans import leaderboard
@@ -470,7 +444,5 @@ def leaderboard_from_enriched_stream(spark: SparkSession, enriched_dir: str, lan
               .filter(F.col("matched") & F.col("product_id").isNotNull() & F.col("score").isNotNull()))
     enriched = (scores.join(catalog, F.col("product_id").cast("string") == F.col("product_key"))
                 .select("product_id", "player_id", "player_name", "game_name", "score", "seq"))
-    top = enriched.groupBy("product_id").applyInPandasWithState(
-        _top_k_state(k), TOP_ROW, TOP_STATE, "update", GroupStateTimeout.NoTimeout)
-    return start_foreach_batch(top, upsert_batches(table_dir, ["product_id", "rank"], ["seq"]),
-                               checkpoint, output_mode="update", available_now=available_now)
+    return start_foreach_batch(enriched, _merge_top(table_dir, k), checkpoint,
+                               available_now=available_now)

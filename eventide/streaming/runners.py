@@ -105,16 +105,29 @@ def insert_new_batches(target: str, key_cols: list[str]) -> Callable:
 
 def read_upsert_table(spark: SparkSession, target: str, key_cols: list[str],
                       order_cols: list[str], deleted_col: str | None = None) -> DataFrame:
-    """Current snapshot of an upsert table: latest row per key across all batches."""
+    """Current snapshot of an upsert table: the row with the greatest ``order_cols`` per key.
+
+    An old record that is delivered again in a later batch therefore changes nothing. With
+    no ``order_cols`` the newest batch wins, which suits tables of aggregates.
+    """
     rows = _read_committed(spark, target).drop("attempt")
-    value_cols = [c for c in rows.columns
-                  if c not in key_cols and c not in order_cols and c != BATCH_COLUMN]
-    latest = latest_per_key(rows, key_cols, [BATCH_COLUMN] + order_cols, value_cols)
+    value_cols = [c for c in rows.columns if c not in (*key_cols, *order_cols, BATCH_COLUMN)]
+    latest = latest_per_key(rows, key_cols, [*order_cols, BATCH_COLUMN], value_cols)
     if deleted_col:
         latest = latest.filter(~F.col(deleted_col))
     return latest.drop(BATCH_COLUMN)
 
 
+def stored_rows(spark: SparkSession, target: str, key_cols: list[str],
+                before: int) -> DataFrame | None:
+    """The newest row per key from batches older than ``before``; None if there are none."""
+    if not _exists(spark, f"{target}/{BATCH_COLUMN}=*/attempt=*/_SUCCESS"):
+        return None
+    rows = _read_committed(spark, target).drop("attempt").filter(F.col(BATCH_COLUMN) < before)
+    values = [c for c in rows.columns if c not in (*key_cols, BATCH_COLUMN)]
+    return latest_per_key(rows, key_cols, [BATCH_COLUMN], values).drop(BATCH_COLUMN)
+
+
 def read_insert_table(spark: SparkSession, target: str) -> DataFrame:
     return _read_committed(spark, target).drop(BATCH_COLUMN, "attempt")
 

@@ -108,22 +108,38 @@ def test_order_payment_stream_matches_and_settles(spark):
     assert ("Z", "PAYMENT_FAILED") in rows
 
 
-def test_leaderboard_stream_equals_batch(spark):
-    players = [{"record_key": str(i), "value": json.dumps({"id": i, "name": f"P{i}"})} for i in range(1, 5)]
-    products = [{"line_no": 1, "line": '1|{"id": 1, "name": "One"}'}, {"line_no": 2, "line": '6|{"id": 6, "name": "Six"}'}]
-    scores = [{"player_id": p, "product_id": prod, "score": s, "record_ts": at(100 + i)}
-              for i, (p, prod, s) in enumerate([(1, 1, 10.0), (2, 1, 30.0), (3, 1, 30.0), (4, 6, 5.0),
-                                                (1, 1, 20.0), (2, 6, 50.0), (3, 1, 40.0), (4, 1, 5.0)])]
-    base = landing(spark, {"players": players, "products": products, "score_events": scores})
-    expected = sorted(tuple(r) for r in leaderboard.leaderboard_top3(spark, base).collect())
+def test_late_record_in_open_window_counts_and_copies_do_not(spark):
+    t0 = 1_000_020
+    src, out, ckpt = _dir() + "/in", _dir() + "/out", _dir()
+    rows = [{"seq": 1, "record_key": "Mario", "score": 100, "record_ts": at(t0 + 30)},
+            {"seq": 2, "record_key": "Mario", "score": 7, "record_ts": at(t0 + 70)},
+            {"seq": 3, "record_key": "Mario", "score": 50, "record_ts": at(t0 + 40)},
+            {"seq": 1, "record_key": "Mario", "score": 100, "record_ts": at(t0 + 30)}]
+    for row in rows:
+        _append(spark, src, "game_scores", [row])
+    _append(spark, src, "game_scores", [{"seq": 9, "record_key": None, "score": 1, "record_ts": at(t0 + 900)}])
+    for _ in range(2):
+        _run(jobs.game_minute_final_stream(spark, src, out, ckpt, max_files_per_trigger=1))
+    totals = {r["window_start"]: r["total_score"] for r in spark.read.parquet(out).collect()}
+    assert sorted(totals.values()) == [7, 150]
+
+
+def test_old_record_delivered_again_changes_nothing(spark):
     src, table, ckpt = _dir() + "/in", _dir() + "/t", _dir()
-    _append(spark, src, "score_events", [dict(s, seq=i + 1) for i, s in enumerate(scores[:4])])
-    _run(jobs.leaderboard_top3_stream(spark, src, base, table, ckpt))
-    _append(spark, src, "score_events", [dict(s, seq=i + 5) for i, s in enumerate(scores[4:])])
-    _run(jobs.leaderboard_top3_stream(spark, src, base, table, ckpt))
-    snap = read_upsert_table(spark, table, ["product_id", "rank"], ["seq"]).select(
-        "product_id", "rank", "player_id", "player_name", "game_name", "score").collect()
-    assert sorted(tuple(r) for r in snap) == expected
+    first = {"seq": 1, "record_key": "A", "status": "PENDING", "record_ts": at(100)}
+    for row in (first, {"seq": 2, "record_key": "A", "status": "COMPLETED", "record_ts": at(200)}, first):
+        _append(spark, src, "order_events", [row])
+        _run(jobs.latest_table_stream(spark, src, "order_events", table, ckpt, "record_key", ["status"]))
+    rows = read_upsert_table(spark, table, ["record_key"], ["seq"]).collect()
+    assert [r["status"] for r in rows] == ["COMPLETED"]
+
+
+def test_record_many_hours_late_is_counted(spark):
+    src, table, ckpt = _dir() + "/in", _dir() + "/t", _dir()
+    for seq, t in enumerate((100_000, 100_010, 80_000, 100_020)):
+        _append(spark, src, "model_records", [{"seq": seq, "record_key": "PL", "record_ts": at(t)}])
+        _run(jobs.count_by_key_stream(spark, src, table, ckpt))
+    assert [r["count"] for r in read_upsert_table(spark, table, ["record_key"], []).collect()] == [4]
 
 
 def test_vitals_alert_stream_emits_once_after_close(spark):
@@ -281,7 +297,7 @@ def test_two_linked_streams_give_the_batch_leaderboard(spark):
             _append(spark, s_dir, "score_events", scores[3:])
     _run(jobs.score_player_asof_stream(spark, s_dir, p_dir, mid, c1, delay="60 seconds"))
     _run(jobs.leaderboard_from_enriched_stream(spark, mid, base, table, c2))
-    snap = read_upsert_table(spark, table, ["product_id", "rank"], ["seq"]).select(
+    snap = read_upsert_table(spark, table, ["product_id", "rank"], []).select(
         "product_id", "rank", "player_id", "player_name", "game_name", "score").collect()
     # The last score is still held by the watermark; it would not enter the top three anyway.
     assert sorted(tuple(r) for r in snap) == expected

@@ -100,15 +100,13 @@ def with_next(docs: DataFrame, name: str = "fingerprint") -> DataFrame:
     ranged = docs.withColumn("range", F.coalesce(
         F.floor((F.col("doc_id") - F.lit(low)) / F.lit(width)), F.lit(-1)))
     order = [F.col("doc_id").desc_nulls_last(), F.col("text").asc_nulls_first()]
-    tops = ranged.groupBy("range").agg(F.max("doc_id").alias("doc_id"))
-    around = Window.orderBy(F.col("range").asc())
-    tops = tops.select("doc_id", F.coalesce(
-        F.lead("range").over(around),
-        F.min("range").over(around.rowsBetween(Window.unboundedPreceding,
-                                               Window.unboundedFollowing))).alias("range"))
-    texts = docs.select(F.col("doc_id").alias("id"), F.coalesce("text", F.lit("")).alias("head_text"))
-    heads = (tops.join(texts, F.col("id").eqNullSafe(F.col("doc_id")))
-             .groupBy("range").agg(F.min("head_text").alias("head_text")))
+    around = Window.orderBy("range")
+    above = F.coalesce(F.lead("range").over(around), F.min("range").over(
+        around.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
+    ranges = ranged.select("range").distinct().select("range", above.alias("above"))
+    first = F.min(F.struct((-F.col("doc_id")).alias("place"), F.coalesce("text", F.lit("")).alias("text")))
+    heads = (ranged.groupBy("range").agg(first.alias("first")).join(ranges, "range")
+             .select(F.col("above").alias("range"), F.col("first.text").alias("head_text")))
     heads = with_fingerprint(heads, "head_text", "head_print")
     own = with_fingerprint(ranged.repartition(shuffle_partitions(docs.sparkSession), "range"),
                            "text", name)

@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import os
-import tempfile
-
 from pyspark.sql import SparkSession
 
 # Settings every job expects: UTC wall clock (all topic times are UTC instants),
@@ -32,25 +29,3 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark
-
-
-def checkpoint_root(spark: SparkSession) -> str:
-    """Shared folder for checkpoints and lineage cuts.
-
-    A cluster names it in ``spark.checkpoint.dir``; only when that is unset (a
-    local session, a test) do we fall back to a fresh private folder.
-    """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        folder = configured.rstrip("/")
-    else:
-        folder = tempfile.mkdtemp(prefix="eventide-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", folder)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(folder)
-    return folder
-
-
-def checkpoint_path(spark: SparkSession, name: str) -> str:
-    """Path under the shared checkpoint folder for one named query or table."""
-    return os.path.join(checkpoint_root(spark), name)

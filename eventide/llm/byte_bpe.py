@@ -11,6 +11,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -78,8 +79,11 @@ class ByteBPE:
     """Encoder and decoder of one vocabulary of ranks."""
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
-        self.ranks = ranks
-        self.tokens = {rank: token for token, rank in ranks.items()}
+        tokens = dict(sorted((rank, token) for token, rank in ranks.items()))
+        self.token_bytes = np.frombuffer(b"".join(tokens.values()), np.uint8)
+        self.token_size = np.zeros(max(tokens) + 1, np.int64)
+        self.token_size[list(tokens)] = [len(token) for token in tokens.values()]
+        self.token_start = np.cumsum(self.token_size) - self.token_size
         self.pattern = regex.compile(pattern)
         self.single = np.array([ranks[bytes([b])] for b in range(256)], np.int64)
         self.pairs = PairTable({
@@ -90,7 +94,8 @@ class ByteBPE:
 
     def encode(self, raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in ``raw`` and the id offsets of the rows."""
-        return self.units.encode(raw, offsets)
+        ids, at = self.units.encode(raw, offsets)
+        return ids.astype("<u4"), at
 
     def _encode(self, units: list[bytes]) -> list[np.ndarray]:
         pieces = [self.pattern.findall(unit.decode()) for unit in units]
@@ -177,8 +182,35 @@ class ByteBPE:
             ids = np.delete(ids, at + 1)
         return ids
 
-    def decode(self, ids: bytes) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+    def decode(self, ids: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Bytes of all ids and the byte offsets of the rows."""
+        size = self.token_size[ids]
+        if not size.all():
+            raise ValueError("an id is not in the vocabulary")
+        ends = np.zeros(len(ids) + 1, np.int64)
+        np.cumsum(size, out=ends[1:])
+        source = np.repeat(self.token_start[ids] - ends[:-1], size) + np.arange(ends[-1])
+        return self.token_bytes[source], ends[offsets]
+
+
+def by_slices(column: pa.Array, code: Callable, unit: int = 1) -> pa.Array:
+    """``code`` applied to slices of the column's bytes, as one binary column.
+
+    It takes values of ``unit`` bytes with their row offsets and gives the same.
+    """
+    raw, offsets = text_bytes(column)
+    parts, ends, total = [], [np.zeros(1, np.int64)], 0
+    for first, last in slices(offsets):
+        own = raw[offsets[first]:offsets[last]]
+        values, at = code(own if unit == 1 else own.view(f"<u{unit}"),
+                          (offsets[first:last + 1] - offsets[first]) // unit)
+        parts.append(values)
+        ends.append(total + at[1:] * values.itemsize)
+        total = int(ends[-1][-1])
+    data = np.concatenate(parts) if parts else np.zeros(0, np.uint8)
+    out = pa.LargeBinaryArray.from_buffers(
+        pa.large_binary(), len(column), [None, pa.py_buffer(np.concatenate(ends)), pa.py_buffer(data)])
+    return out.cast(pa.binary())
 
 
 def read_ranks(path: str) -> bytes:
@@ -213,15 +245,7 @@ def encode(spark: SparkSession, text: Column, ranks_path: str,
 
     @F.arrow_udf(BinaryType())
     def ids_of(column: pa.Array) -> pa.Array:
-        codec = _codec(ranks.value, pattern)
-        raw, offsets = text_bytes(column)
-        out = []
-        for first, last in slices(offsets):
-            ids, at = codec.encode(raw[offsets[first]:offsets[last]],
-                                   offsets[first:last + 1] - offsets[first])
-            ids, at = ids.astype("<u4").tobytes(), (at * 4).tolist()
-            out += [ids[a:b] for a, b in zip(at, at[1:])]
-        return pa.array(out, pa.binary())
+        return by_slices(column, _codec(ranks.value, pattern).encode)
 
     return ids_of(text)
 
@@ -233,8 +257,7 @@ def decode(spark: SparkSession, ids: Column, ranks_path: str,
 
     @F.arrow_udf(BinaryType())
     def bytes_of(column: pa.Array) -> pa.Array:
-        codec = _codec(ranks.value, pattern)
-        return pa.array([codec.decode(x.as_py() or b"") for x in column], pa.binary())
+        return by_slices(column, _codec(ranks.value, pattern).decode, unit=4)
 
     return bytes_of(ids)
 

@@ -55,7 +55,11 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 def text_bytes(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    """All bytes of a text column and the len+1 offsets of its rows; null is empty."""
+    """All bytes of a text column and the len+1 offsets of its rows; null is empty.
+
+    Memory that earlier batches of the worker no longer need goes back to the system first.
+    """
+    pa.default_memory_pool().release_unused()
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
     if column.null_count:

@@ -126,6 +126,7 @@ DEBOUNCE_SCHEMA = T.StructType([
     T.StructField("total", T.LongType()),
     T.StructField("close_at", T.TimestampType()),
     T.StructField("final_time", T.TimestampType()),
+    T.StructField("first_seq", T.LongType()),
 ])
 
 
@@ -166,9 +167,9 @@ def debounce_buffers(df: DataFrame, key_col: str, seq_col: str, ts_col: str,
 
     ``total_col`` is the key's running total at each update. One row per
     buffer: ``key, segment, buffer_start, updates, total`` (the running total
-    after its last update), ``close_at`` and ``final_time`` (the final stream
-    time seen by its last update). The buffer has been emitted when
-    ``close_at <= final_time``.
+    after its last update), ``close_at``, ``final_time`` (the least final stream
+    time of its updates) and ``first_seq``. A buffer has been emitted when its key
+    has a later one, or when ``close_at`` is at or before the final times of its key.
     """
     hold = pd.Timedelta(seconds=hold_seconds)
     segment = F.col(segment_col) if segment_col else F.lit(0)
@@ -180,24 +181,28 @@ def debounce_buffers(df: DataFrame, key_col: str, seq_col: str, ts_col: str,
     names = DEBOUNCE_SCHEMA.fieldNames()
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        cur = None  # [(key, segment), start, updates, total, final_time]
+        cur = None  # [(key, segment), start, updates, total, final_time, first_seq]
         out: list = []
+
+        def row(b: list) -> tuple:
+            return (*b[0], b[1], b[2], b[3], b[1] + hold, b[4], b[5])
+
         for pdf in batches:
-            for k, g, t, st, v, ft in zip(pdf["k"], pdf["g"], pdf["t"], pdf["st"], pdf["v"], pdf["ft"]):
+            for k, g, s, t, st, v, ft in zip(pdf["k"], pdf["g"], pdf["s"], pdf["t"], pdf["st"],
+                                             pdf["v"], pdf["ft"]):
                 ident = (k, int(g))
                 if cur is not None and cur[0] == ident and st < cur[1] + hold:
                     cur[2] += 1
                     cur[3] = int(v)
-                    cur[4] = ft
+                    cur[4] = min(cur[4], ft)
                     continue
                 if cur is not None:
-                    out.append((cur[0][0], cur[0][1], cur[1], cur[2], cur[3], cur[1] + hold, cur[4]))
-                cur = [ident, t, 1, int(v), ft]
+                    out.append(row(cur))
+                cur = [ident, t, 1, int(v), ft, int(s)]
             if out:
                 yield pd.DataFrame(out, columns=names)
                 out = []
         if cur is not None:
-            yield pd.DataFrame([(cur[0][0], cur[0][1], cur[1], cur[2], cur[3], cur[1] + hold, cur[4])],
-                               columns=names)
+            yield pd.DataFrame([row(cur)], columns=names)
 
     return data.mapInPandas(scan, DEBOUNCE_SCHEMA)

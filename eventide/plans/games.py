@@ -169,7 +169,11 @@ def game_total_debounce(spark: SparkSession, base_dir: str,
     buffers = debounce_buffers(df, "record_key", "seq", "record_ts", "stream_time",
                                "running_total", "final_stream_time", hold_seconds,
                                segment_col="segment")
-    return (buffers.filter(F.col("close_at") <= F.col("final_time"))
+    # The next update closes a buffer, whichever log partition it comes from; a game's last
+    # buffer closes when every partition with records of the game has passed its end.
+    ends = buffers.groupBy("key").agg(F.max("first_seq").alias("_last"), F.min("final_time").alias("_final"))
+    closed = (F.col("first_seq") < F.col("_last")) | (F.col("close_at") <= F.col("_final"))
+    return (buffers.join(ends, "key").filter(closed)
             .select(F.col("key").alias("game_key"), "buffer_start", "updates",
                     F.col("total").alias("total_score")))
 

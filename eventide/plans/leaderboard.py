@@ -11,7 +11,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.time import utc_day
@@ -93,8 +93,11 @@ def player_count_by_key(spark: SparkSession, base_dir: str) -> DataFrame:
     An update retracts the old count and adds the new one, so the final count
     is decided by the latest change; keys that fell to 0 stay.
     """
-    # Both the latest change and "had a version" ignore copies.
-    changes = player_changes(spark, base_dir, collapse=False)
+    return count_players(player_changes(spark, base_dir, collapse=False))
+
+
+def count_players(changes: DataFrame) -> DataFrame:
+    """The count of each player key from its changes, batch or stream; copies don't matter."""
     agg = changes.groupBy("record_key").agg(
         F.max_by(F.col("is_tombstone"), F.col("seq")).alias("_deleted"),
         F.count(F.when(~F.col("is_tombstone"), 1)).alias("_versions"))
@@ -286,6 +289,19 @@ def daily_product_top3(spark: SparkSession, base_dir: str, k: int = TOP_K) -> Da
     return top.select("day", "product_id", "rank", "player_id", "score", "seq")
 
 
+def product_popularity_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each UTC day's products ranked by distinct players, then by score events.
+
+    Equal products share a rank. Only the daily sums are ranked, one row per product.
+    """
+    df = load_records(spark, base_dir, "score_events", ["record_ts", "player_id", "product_id"],
+                      where=F.col("product_id").isNotNull())
+    sums = df.groupBy(utc_day(F.col("record_ts")).alias("day"), "product_id").agg(
+        F.count_distinct("player_id").alias("players"), F.count(F.lit(1)).alias("events"))
+    order = Window.partitionBy("day").orderBy(F.desc("players"), F.desc("events"))
+    return sums.withColumn("rank", F.rank().over(order))
+
+
 def player_sessions(spark: SparkSession, base_dir: str,
                     gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """Each player's activity sessions, split by more than ``gap`` of inactivity."""

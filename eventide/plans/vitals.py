@@ -10,7 +10,7 @@ An alert pairs a closed minute with at least 100 beats and a temperature above
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.time import add_seconds, hour_start, parse_iso_instant, utc_day
@@ -59,8 +59,23 @@ def _pulses(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def pulse_event_time(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each heartbeat's event time and where it came from (payload or stream time)."""
-    df = _pulses(spark, base_dir).filter(F.col("event_time").isNotNull())
-    return df.select("seq", "patient_id", "event_time", "time_source")
+    return _timed(_pulses(spark, base_dir))
+
+
+def _timed(beats: DataFrame) -> DataFrame:
+    return beats.filter(F.col("event_time").isNotNull()).select(
+        "seq", "patient_id", "event_time", "time_source")
+
+
+def write_event_times(spark: SparkSession, base_dir: str, out_dir: str) -> dict:
+    """Write the heartbeats with their event time; return how many have one (``timed``) and
+    how many were dropped for having none (``untimed``), counted while writing."""
+    seen = Observation("event_times")
+    beats = _pulses(spark, base_dir).observe(
+        seen, F.count("event_time").alias("timed"),
+        F.count(F.when(F.col("event_time").isNull(), 1)).alias("untimed"))
+    _timed(beats).write.mode("append").parquet(out_dir)
+    return seen.get
 
 
 def _windowed_beats(spark: SparkSession, base_dir: str) -> DataFrame:

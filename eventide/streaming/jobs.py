@@ -214,6 +214,19 @@ def player_table_stream(spark: SparkSession, input_dir: str, table_dir: str, che
                                checkpoint, available_now=available_now)
 
 
+def player_count_stream(spark: SparkSession, input_dir: str, table_dir: str, checkpoint: str,
+                        available_now: bool = True):
+    """Count per player key, 1 while the player is live and 0 after a delete, kept as a table.
+
+    Read it back with ``read_upsert_table(spark, table_dir, ["record_key"], [])``.
+    """
+    from eventide.plans.leaderboard import count_players, decode_player_values
+    rows = decode_player_values(read_topic_stream(spark, input_dir, "players"))
+    counts = count_players(rows.filter(F.col("is_tombstone") | ~F.col("decode_error")))
+    return start_foreach_batch(counts, upsert_batches(table_dir, ["record_key"], []), checkpoint,
+                               output_mode="update", available_now=available_now)
+
+
 def score_ingest_dedup_stream(spark: SparkSession, input_dir: str, table_dir: str,
                               checkpoint: str, available_now: bool = True):
     """Land score events exactly once, merged into the table on (partition, offset)."""

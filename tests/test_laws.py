@@ -61,22 +61,22 @@ def _debounce_brute_force(base: str, hold_seconds: int = 300) -> list[tuple]:
         stream_time[r.src_partition] = st
         rows.append((r.seq, r.src_partition, r.record_key, int(r.score), r.us, st))
     hold = hold_seconds * 1_000_000
-    totals, open_, out = {}, {}, []
+    totals, open_, out, held = {}, {}, [], {}
     for seq, part, key, score, us, st in rows:
         if key is None or (isinstance(key, float) and pd.isna(key)):
             continue
         totals[key] = totals.get(key, 0) + score
+        held.setdefault(key, set()).add(part)
         cur = open_.get(key)
         if cur and st < cur[0] + hold:
             cur[1] += 1
             cur[2] = totals[key]
-            cur[3] = part
             continue
         if cur:
             out.append((key, cur[0], cur[1], cur[2]))
-        open_[key] = [us, 1, totals[key], part]
+        open_[key] = [us, 1, totals[key]]
     for key, cur in open_.items():
-        if cur[0] + hold <= stream_time[cur[3]]:
+        if cur[0] + hold <= min(stream_time[part] for part in held[key]):
             out.append((key, cur[0], cur[1], cur[2]))
     return sorted(out)
 

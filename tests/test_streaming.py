@@ -193,6 +193,10 @@ def test_customer_summary_and_player_table_streams(spark):
     live = {r["record_key"]: r["name"] for r in read_upsert_table(
         spark, table, ["record_key"], ["seq"], deleted_col="is_tombstone").collect()}
     assert live == {"2": "B", "3": "C"}
+    counts = _dir() + "/t"
+    _run(jobs.player_count_stream(spark, src, counts, _dir()))
+    assert {r["record_key"]: r["player_count"] for r in read_upsert_table(
+        spark, counts, ["record_key"], []).collect()} == {"1": 0, "2": 1, "3": 1}
 
 
 def test_sentiment_stream_history_and_table_join(spark):

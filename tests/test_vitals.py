@@ -65,3 +65,12 @@ def test_late_beats_are_dropped_per_partition_stream_time(spark):
     assert minutes == {("p", 0): 1}
     report = vitals.pulse_lateness_report(spark, base).collect()
     assert sum(r["late_dropped"] for r in report) == 1
+
+
+def test_heartbeats_without_a_time_are_counted(spark):
+    base = landing(spark, {"pulse_events": [
+        {"patient_id": "1", "timestamp": "soon"}, {"patient_id": "1", "timestamp": _iso(DAY)},
+        {"patient_id": "1", "timestamp": None}]})
+    out = f"{base}/timed"
+    assert vitals.write_event_times(spark, base, out) == {"timed": 2, "untimed": 1}
+    assert sorted(r["seq"] for r in spark.read.parquet(out).collect()) == [2, 3]

@@ -107,3 +107,13 @@ def test_hopping_windows_count_each_beat_five_times(spark):
     assert len(rows) == 5 and all(r["beats"] == 1 for r in rows)
     starts = sorted(r["window_start"] for r in rows)
     assert starts[0] == dt.datetime(1969, 12, 31, 23, 58)
+
+
+def test_debounce_closes_buffers_across_log_partitions(spark):
+    # The second update comes from another partition; it closes the first buffer, and its own
+    # stays open because the first partition never gets past its end.
+    base = landing(spark, {"game_scores": [
+        {"record_key": "G", "record_ts": at(0), "score": 1, "src_partition": 0},
+        {"record_key": "G", "record_ts": at(1000), "score": 2, "src_partition": 1}]})
+    rows = [(r["updates"], r["total_score"]) for r in games.game_total_debounce(spark, base).collect()]
+    assert rows == [(1, 1)]

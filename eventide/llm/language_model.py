@@ -1,33 +1,29 @@
-"""Scores texts with a bigram model whose counts live in a log-frequency Bloom filter.
+"""Scores texts with a bigram model whose counts live in log-frequency Bloom filters.
 
-Counts of word pairs are rounded to powers of two. A pair enters the filter once for each
+Counts of word pairs are rounded to powers of two. A pair enters a filter once for each
 power up to its own, so probing powers in turn until one is missing recovers the count; it
-can only come out too high. The filter has a fixed size and goes to every worker. Counts of
-single words are exact, whatever the size of the vocabulary: each chunk of texts gets those of
-its own words. The two are interpolated.
+can only come out too high. Pairs are dealt by hash over filters whose number grows with the
+corpus, each as large as its pairs need, so every pair is held. Chunks of texts ask the filters
+for their own pairs. Counts of single words are exact and come the same way. The two are
+interpolated.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm.chunks import answered, chunked, corpus_counts, ranges, with_answers
+from eventide.llm.chunks import chunked, ranges, with_answers
 from eventide.llm.words import NOT_SPACE, hashed_words, mix, slices, text_bytes
 
-#: Size of the filter; where more pairs are counted than fit, each part of it keeps those
-#: above the lowest count that does, and rarer pairs are scored by their single words.
-FILTER_BITS = 1 << 28
+#: Bits of a filter for each power of a pair; with so many, one absent power in 16,000 seems held.
+ENTRY_BITS = 32
 PROBES = 5
 #: Weight of the pair counts against single words.
 PAIR_WEIGHT = 0.2
 
-_PARTS_BITS = 6
 _END = np.uint64(0x1F3D5B79A2C4E6F8)
 _PAIR = np.uint64(0x9E3779B97F4A7C15)
 
@@ -46,108 +42,94 @@ def pairs(token: np.ndarray, rows: np.ndarray) -> np.ndarray:
     return mix(before * _PAIR + token)
 
 
-def _places(pair: np.ndarray, power: np.ndarray | int, probe: int, bits: int) -> np.ndarray:
-    """The bit of each pair in its part of the filter, for its power and one probe."""
+def _places(pair: np.ndarray, power: int, probe: int, bits: int) -> np.ndarray:
+    """The bit of each pair in a filter, for one power and one probe."""
     first = mix(pair + np.asarray(power).astype(np.uint64) * np.uint64(0x632BE59BD9B4E019))
     step = first >> np.uint64(32) | np.uint64(1)
     place = (first + np.uint64(probe) * step) & np.uint64(0xFFFFFFFF)
     return (place % np.uint64(bits)).astype(np.int64)
 
 
-def filter_part(pair: np.ndarray, count: np.ndarray, bits: int) -> tuple[np.ndarray, int]:
-    """One part of the filter, and the least power of two that a pair needed to enter."""
+def pair_filter(pair: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """A filter that holds all these pairs with their counts, which are 1 at least."""
     power = np.log2(count).astype(np.int64)
-    held = np.bincount(power, minlength=1) if len(power) else np.zeros(1, np.int64)
-    least = 0
-    room = bits * np.log(2) / PROBES
-    while (held[least:] * np.arange(1, len(held) - least + 1)).sum() > room:
-        least += 1
-    table = np.zeros(bits, bool)
-    for level in range(least, len(held)):
+    table = np.zeros(int((power + 1).sum()) * ENTRY_BITS + 1, bool)
+    for level in range(power.max(initial=-1) + 1):
         own = pair[power >= level]
         for probe in range(PROBES):
-            table[_places(own, level, probe, bits)] = True
-    return np.packbits(table), least
-
-
-@dataclass
-class PairCounts:
-    """The filter with what single numbers of the corpus the model needs."""
-
-    n_tokens: int
-    n_distinct: int
-    bits: int
-    least: np.ndarray
-    table: np.ndarray
-
-    def find(self, pair: np.ndarray) -> np.ndarray:
-        """Counts of pairs as rounded down to powers of two; 0 for those not held."""
-        part = (pair >> np.uint64(64 - _PARTS_BITS)).astype(np.int64)
-        pair = pair & np.uint64(2**32 - 1)
-        power = self.least[part]
-        out = np.zeros(len(pair))
-        rest = np.arange(len(pair))
-        while len(rest):
-            for probe in range(PROBES):
-                at = part[rest] * self.bits + _places(pair[rest], power[rest], probe, self.bits)
-                rest = rest[(self.table[at >> 3] >> (7 - (at & 7)).astype(np.uint8)) & 1 == 1]
-            out[rest] = 2.0 ** power[rest]
-            power[rest] += 1
-        return out
-
-
-def learn(docs: DataFrame, filter_bits: int = FILTER_BITS) -> PairCounts:
-    """Count word pairs of all texts (column text) and build the filter from them.
-
-    A task sends the pairs of a batch once each with their counts. Parts of the filter are
-    built where their pairs meet; the driver gets ``filter_bits`` and a few numbers.
+            table[_places(own, level, probe, len(table))] = True
+    return table
+
+
+def held_powers(table: np.ndarray, pair: np.ndarray) -> np.ndarray:
+    """How many powers of two, from 1 on, a filter holds of each pair; 0 for unknown pairs."""
+    out = np.zeros(len(pair), np.uint8)
+    rest, power = np.arange(len(pair)), 0
+    while len(rest):
+        for probe in range(PROBES):
+            rest = rest[table[_places(pair[rest], power, probe, len(table))]]
+        power += 1
+        out[rest] = power
+    return out
+
+
+def _text_tokens(table: pa.Table) -> list[tuple[np.ndarray, np.ndarray]]:
+    raw, offsets = text_bytes(table["text"])
+    return [tokens(raw[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a]) for a, b in slices(offsets)]
+
+
+def training_counts(chunks: DataFrame, bits: int) -> DataFrame:
+    """What each chunk of texts needs to know of the rows where ``training``.
+
+    A chunk sends its distinct words and pairs with their training counts to the 2**bits parts
+    that their hashes belong to. Every part answers every chunk: (chunk, part, n_tokens,
+    n_distinct, words, pairs), with the tokens and distinct words of the part, the counts of the
+    chunk's words and the powers held of its pairs, both in the order of their hashes.
     """
-    bits = filter_bits >> _PARTS_BITS
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            raw, offsets = text_bytes(batch.column("text"))
-            words, both = [], []
-            for first, last in slices(offsets):
-                token, rows = tokens(raw[offsets[first]:offsets[last]],
-                                     offsets[first:last + 1] - offsets[first])
-                words.append(np.unique(token))
-                both.append(pairs(token, rows))
-            words = np.unique(np.concatenate(words))
-            both, counts = np.unique(np.concatenate(both), return_counts=True)
-            at, word_at = ranges(both, _PARTS_BITS), ranges(words, _PARTS_BITS)
-            low = (both & np.uint64(2**32 - 1)).astype(np.uint32)
-            cut = lambda values, at: [values[a:b].tobytes() for a, b in zip(at, at[1:])]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(range(1 << _PARTS_BITS), pa.int32()), pa.array(cut(low, at), pa.binary()),
-                 pa.array(cut(counts.astype(np.uint32), at), pa.binary()),
-                 pa.array(cut(words, word_at), pa.binary())], ["part", "pairs", "counts", "words"])
-
-    def build(table: pa.Table) -> pa.Table:
-        read = lambda name, kind: np.concatenate([np.frombuffer(x.as_py(), kind) for x in table[name]])
-        pair, inverse = np.unique(read("pairs", np.uint32), return_inverse=True)
-        total = np.bincount(inverse, weights=read("counts", np.uint32), minlength=len(pair))
-        part, least = filter_part(pair.astype(np.uint64), total, bits)
-        return pa.table({"part": [table["part"][0].as_py()], "least": [least],
-                         "n_tokens": [int(total.sum())],
-                         "n_distinct": [len(np.unique(read("words", np.uint64)))],
-                         "bits": pa.array([part.tobytes()], pa.binary())})
-
-    rows = (docs.select("text").mapInArrow(count, "part int, pairs binary, counts binary, words binary")
+
+    def ask(table: pa.Table) -> pa.Table:
+        found = _text_tokens(table)
+        seen = np.repeat(table["training"].to_numpy(), np.concatenate([np.diff(rows) for _, rows in found]))
+        columns = {"part": pa.array(range(1 << bits), pa.int32()),
+                   "chunk": pa.array([table["chunk"][0].as_py()] * (1 << bits), pa.int32())}
+        for name, kind, values in (("word", np.uint64, [token for token, _ in found]),
+                                   ("pair", np.uint32, [pairs(*x) for x in found])):
+            keys, inverse = np.unique(np.concatenate(values), return_inverse=True)
+            count = np.bincount(inverse, weights=seen, minlength=len(keys)).astype(np.uint32)
+            at = ranges(keys, bits)
+            # The part stands for the upper bits of a pair, so its lower ones are enough.
+            keys = (keys & np.uint64(np.iinfo(kind).max)).astype(kind)
+            for field, own in ((f"{name}s", keys), (f"{name}_counts", count)):
+                columns[field] = pa.array([own[a:b].tobytes() for a, b in zip(at, at[1:])], pa.binary())
+        return pa.table(columns)
+
+    def answer(table: pa.Table) -> pa.Table:
+        def met(name: str, kind: type) -> tuple[np.ndarray, ...]:
+            asked = [np.frombuffer(x.as_py(), kind) for x in table[f"{name}s"]]
+            count = np.concatenate([np.frombuffer(x.as_py(), np.uint32) for x in table[f"{name}_counts"]])
+            keys, inverse = np.unique(np.concatenate(asked), return_inverse=True)
+            return (keys, np.bincount(inverse, weights=count, minlength=len(keys)), inverse,
+                    np.cumsum([0, *map(len, asked)]))
+
+        cut = lambda values, at: pa.array([values[a:b].tobytes() for a, b in zip(at, at[1:])], pa.binary())
+        _, total, inverse, at = met("word", np.uint64)
+        words = cut(np.minimum(total, 2**32 - 1).astype(np.uint32)[inverse], at)
+        pair, count, inverse, at = met("pair", np.uint32)
+        pair = pair.astype(np.uint64)
+        powers = held_powers(pair_filter(pair[count > 0], count[count > 0]), pair)
+        return pa.table({"chunk": table["chunk"], "part": table["part"],
+                         "n_tokens": pa.array([int(total.sum())] * len(table), pa.int64()),
+                         "n_distinct": pa.array([int(np.count_nonzero(total))] * len(table), pa.int64()),
+                         "words": words, "pairs": cut(powers[inverse], at)})
+
+    return (chunks.groupBy("chunk")
+            .applyInArrow(ask, "part int, chunk int, words binary, word_counts binary, "
+                               "pairs binary, pair_counts binary")
             .groupBy("part").applyInArrow(
-                build, "part long, least long, n_tokens long, n_distinct long, bits binary").collect())
-    least = np.zeros(1 << _PARTS_BITS, np.int64)
-    table = np.zeros(filter_bits >> 3, np.uint8)
-    for row in rows:
-        least[row["part"]] = row["least"]
-        own = np.frombuffer(row["bits"], np.uint8)
-        table[row["part"] * len(own):(row["part"] + 1) * len(own)] = own
-    return PairCounts(sum(row["n_tokens"] for row in rows), sum(row["n_distinct"] for row in rows),
-                      bits, least, table)
-
-
-def score_texts(docs: DataFrame, training: Column, filter_bits: int = FILTER_BITS,
-                weight: float = PAIR_WEIGHT) -> DataFrame:
+                answer, "chunk int, part int, n_tokens long, n_distinct long, words binary, pairs binary"))
+
+
+def score_texts(docs: DataFrame, training: Column, weight: float = PAIR_WEIGHT) -> DataFrame:
     """Score all ``docs`` (doc_id, text) after learning from the rows where ``training``.
 
     Words are lower-case in ASCII and end at ASCII white space; each text has an end after
@@ -155,29 +137,18 @@ def score_texts(docs: DataFrame, training: Column, filter_bits: int = FILTER_BIT
     seen in training), train_tokens, base_score and score, the log10 probabilities of the text
     under single words with one added to each count, and under the model.
     """
-    docs = docs.select("doc_id", "text", training.alias("training"))
-    model = learn(docs.where("training"), filter_bits)
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    chunks, bits = chunked(docs)
-
-    def training_counts(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        learned = table["training"].to_numpy()
-        raw, offsets = text_bytes(table["text"])
-        every, seen = [], []
-        for first, last in slices(offsets):
-            token, rows = tokens(raw[offsets[first]:offsets[last]], offsets[first:last + 1] - offsets[first])
-            every.append(token)
-            seen.append(np.repeat(learned[first:last], np.diff(rows)))
-        keys, inverse = np.unique(np.concatenate(every), return_inverse=True)
-        return keys, np.bincount(inverse, weights=np.concatenate(seen), minlength=len(keys))
+    chunks, bits = chunked(docs.select("doc_id", "text", training.alias("training")))
 
     def score(table: pa.Table, answers: pa.Table) -> pa.Table:
-        known = shared.value
-        count = answered(answers).astype(float)
-        raw, offsets = text_bytes(table["text"])
-        parts = [tokens(raw[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a]) for a, b in slices(offsets)]
+        answers = answers.sort_by("part")
+        n_tokens, n_distinct = (int(answers[name].to_numpy().sum()) for name in ("n_tokens", "n_distinct"))
+        count = np.frombuffer(b"".join(answers["words"].to_pylist()), np.uint32).astype(float)
+        powers = np.frombuffer(b"".join(answers["pairs"].to_pylist()), np.uint8)
+        parts = _text_tokens(table)
         keys = np.unique(np.concatenate([token for token, _ in parts]))
+        _, pair = np.unique(np.concatenate([pairs(*x) for x in parts]), return_inverse=True)
         columns: list[list[np.ndarray]] = [[], [], [], []]
+        done = 0
         for token, rows in parts:
             size = np.diff(rows)
             row = np.repeat(np.arange(len(size)), size)
@@ -185,20 +156,22 @@ def score_texts(docs: DataFrame, training: Column, filter_bits: int = FILTER_BIT
             before = np.empty_like(own)
             before[1:] = own[:-1]
             before[rows[:-1]] = count[np.searchsorted(keys, _END)]
-            alone = (own + 1) / (known.n_tokens + known.n_distinct + 1)
-            both = np.minimum(known.find(pairs(token, rows)), np.minimum(own, before))
+            alone = (own + 1) / (n_tokens + n_distinct + 1)
+            held = powers[pair[done:done + len(token)]]
+            done += len(token)
+            both = np.minimum(np.where(held > 0, 2.0 ** (held - 1.0), 0), np.minimum(own, before))
             value = np.log10(weight * both / np.maximum(before, 1) + (1 - weight) * alone)
             for out, values in zip(columns, (None, own > 0, np.log10(alone), value)):
                 out.append(size if values is None else np.bincount(row, weights=values, minlength=len(size)))
         size, seen, base, value = (np.concatenate(x) for x in columns)
         return pa.table({"doc_id": table["doc_id"], "n_tokens": pa.array(size, pa.int64()),
                          "n_known": pa.array(seen.astype(np.int64)),
-                         "train_tokens": pa.array(np.full(len(size), known.n_tokens, np.int64)),
+                         "train_tokens": pa.array(np.full(len(size), n_tokens, np.int64)),
                          "base_score": base, "score": value})
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return with_answers(
-        chunks, corpus_counts(chunks, bits, training_counts), score,
+        chunks, training_counts(chunks, bits), score,
         f"doc_id {kind}, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
 

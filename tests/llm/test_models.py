@@ -4,10 +4,11 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from eventide.llm.chat_views import render_views
-from eventide.llm.language_model import score_texts
+from eventide.llm.language_model import held_powers, pair_filter, score_texts
 from eventide.llm.order_fingerprint import likeness, with_fingerprint, with_next
 from eventide.llm.quality import score_documents
 
@@ -27,6 +28,17 @@ def test_base_score_is_exact_and_pairs_help(spark):
         assert row["doc_id"] < 3 or row["score"] > row["base_score"]
 
 
+def test_filter_holds_every_pair_however_many():
+    made = np.random.default_rng(9)
+    pair = np.unique(made.integers(0, 2**32, 1_500_000, dtype=np.uint64))
+    count = made.integers(1, 9, len(pair))
+    known, other = pair[::2], pair[1::2]
+    table = pair_filter(known, count[::2])
+    power = held_powers(table, known).astype(int) - 1
+    assert (power >= np.log2(count[::2]).astype(int)).all()
+    assert (2.0 ** power > count[::2]).mean() < 0.001 and (held_powers(table, other) > 0).mean() < 0.001
+
+
 def test_classifier_separates_held_out_rows(spark):
     made = random.Random(7)
     word = lambda: "".join(made.choice("abcdefgh") for _ in range(made.randrange(2, 9)))

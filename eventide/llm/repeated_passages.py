@@ -5,7 +5,8 @@ it, so equal passages have equal anchors. Stretches of text whose passages share
 that occurs again are brought together by anchor; all others can't repeat. There the suffixes
 are sorted in two stages: those smaller than their successor directly, the rest by scans over
 the buckets of first bytes. Suffixes next to each other with 100 bytes in common are one
-passage, and all but its earliest place are removed.
+passage, and all but its earliest place are removed. Where an anchor has too many stretches to be
+sorted at a time, their passages are brought together by the hash of all their bytes instead.
 """
 
 from __future__ import annotations
@@ -18,13 +19,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm.chunks import answered, chunked, corpus_counts, with_answers
+from eventide.llm.chunks import answered, chunked, corpus_counts, ranges, with_answers
 from eventide.llm.words import SLICE_BYTES, mix, prefix_hash, slices, span_hash, text_bytes
 
 PASSAGE = 100
 _ANCHOR = 32
 #: Bytes of stretches that are sorted at a time; one anchor's stretches stay together.
 SORT_BYTES = 1 << 20
+#: Most stretches of an anchor that are sorted; each has less than twice the bytes of a passage.
+SORT_STRETCHES = SORT_BYTES // (2 * PASSAGE)
 
 _PLACE = np.uint64(24)
 
@@ -176,16 +179,36 @@ def _anchors(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return np.unique(np.concatenate([np.zeros(0, np.uint64), *found]), return_counts=True)
 
 
+def passage_hashes(raw: np.ndarray, begin: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """Hashes of the passages of stretches that begin at these bytes, one after the other."""
+    size = count + PASSAGE - 1
+    out = [np.zeros(0, np.uint64)]
+    for a, b in slices(np.concatenate([[0], np.cumsum(size)])):
+        first = np.cumsum(size[a:b]) - size[a:b]
+        sums = prefix_hash(raw[np.repeat(begin[a:b] - first, size[a:b]) + np.arange(size[a:b].sum())])
+        at = _each(first, count[a:b])
+        out.append(span_hash(sums, at, at + PASSAGE))
+    return np.concatenate(out)
+
+
+def _each(start: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """The ``count`` numbers from each start on."""
+    return np.repeat(start - np.cumsum(count) + count, count) + np.arange(count.sum())
+
+
 def _collect(bits: int):
     """Send the stretches whose anchor occurs again to the part of their anchor.
 
-    Equal stretches of a chunk are sent once; the later ones are only named.
+    Equal stretches of a chunk are sent once; the later ones are only named. Of anchors with
+    more than ``SORT_STRETCHES``, the earliest place of each passage in the chunk goes to the part
+    of its hash (``passages``); what comes later in the chunk is settled here (``later``).
     """
 
     def collect(table: pa.Table, answers: pa.Table) -> pa.Table:
         if not len(table):
             return pa.table({"part": pa.array([], pa.int32()), "chunk": pa.array([], pa.int32()),
-                             "places": pa.array([], pa.binary()), "text": pa.array([], pa.binary())})
+                             "places": pa.array([], pa.binary()), "text": pa.array([], pa.binary()),
+                             "passages": pa.array([], pa.binary()), "later": pa.array([], pa.binary())})
         table = _ordered(table)
         ids = np.nan_to_num(table["doc_id"].to_pandas().to_numpy(float, na_value=-1.0)) if \
             table["doc_id"].null_count else table["doc_id"].to_numpy()
@@ -195,35 +218,88 @@ def _collect(bits: int):
             return collect(table.slice(0, 0), answers)
         row, start, count, anchor, digest = found
         keys = np.unique(anchor)
-        again = answered(answers)[np.searchsorted(keys, anchor)] > 1
-        row, start, count, anchor, digest = (x[again] for x in found)
-        order = np.lexsort((start, row, digest, anchor))
-        row, start, count, anchor, digest = (x[order] for x in (row, start, count, anchor, digest))
+        total = answered(answers)[np.searchsorted(keys, anchor)]
+        again = total > 1
+        row, start, count, anchor, digest, total = (x[again] for x in (*found, total))
+        order = np.lexsort((start, row, ids[row], digest, anchor))
+        row, start, count, anchor, digest, total = (x[order] for x in (row, start, count, anchor, digest, total))
         new = np.ones(len(row), bool)
         new[1:] = (anchor[1:] != anchor[:-1]) | (digest[1:] != digest[:-1])
-        cuts = np.searchsorted(anchor >> np.uint64(64 - bits), np.arange((1 << bits) + 1, dtype=np.uint64))
-        parts, places, texts = [], [], []
-        for part in np.flatnonzero(np.diff(cuts)):
+        many = total > SORT_STRETCHES
+        passages, later = _earliest(raw, offsets, ids, *(x[many] for x in (row, start, count, new)))
+        row, start, count, anchor, digest, new = (x[~many] for x in (row, start, count, anchor, digest, new))
+        cuts, passage_cuts = ranges(anchor, bits), ranges(passages[0].view(np.uint64), bits)
+        parts, places, texts, hashed = [], [], [], []
+        for part in np.flatnonzero(np.diff(cuts) + np.diff(passage_cuts)):
             own = slice(cuts[part], cuts[part + 1])
             parts.append(part)
             places.append(_packed(ids[row[own]], row[own], start[own], count[own],
                                   anchor[own].view(np.int64), digest[own].view(np.int64), new[own]))
             first = (offsets[row[own]] + start[own])[new[own]]
             size = count[own][new[own]] + PASSAGE - 1
-            at = np.repeat(first - np.cumsum(size) + size, size) + np.arange(size.sum())
-            texts.append(raw[at].tobytes())
+            texts.append(raw[_each(first, size)].tobytes())
+            hashed.append(_packed(*passages[:, passage_cuts[part]:passage_cuts[part + 1]]))
+        chunk = table["chunk"][0].as_py()
+        settled = [b""] * len(parts)
+        if parts:
+            settled[chunk % len(parts)] = _packed(*later)
         return pa.table({"part": pa.array(parts, pa.int32()),
-                         "chunk": pa.array([table["chunk"][0].as_py()] * len(parts), pa.int32()),
-                         "places": pa.array(places, pa.binary()), "text": pa.array(texts, pa.binary())})
+                         "chunk": pa.array([chunk] * len(parts), pa.int32()),
+                         "places": pa.array(places, pa.binary()), "text": pa.array(texts, pa.binary()),
+                         "passages": pa.array(hashed, pa.binary()), "later": pa.array(settled, pa.binary())})
 
     return collect
 
 
+def _earliest(raw: np.ndarray, offsets: np.ndarray, ids: np.ndarray, row: np.ndarray, start: np.ndarray,
+              count: np.ndarray, new: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct passages of a chunk's stretches, as (hash, doc_id, row, start) of the earliest
+    place in the order of their hashes, and all later ones as runs (row, start, count).
+
+    Of equal stretches the first is ``new``.
+    """
+    again = np.stack([row, start, count])[:, ~new]
+    order = np.flatnonzero(new)
+    order = order[np.lexsort((start[order], row[order], ids[row[order]]))]
+    row, start, count = row[order], start[order], count[order]
+    hashes = passage_hashes(raw, offsets[row] + start, count)
+    row, start = np.repeat(row, count), _each(start, count)
+    keys, first = np.unique(hashes, return_index=True)
+    later = np.ones(len(hashes), bool)
+    later[first] = False
+    row_later, start_later = row[later], start[later]
+    begins = np.ones(len(row_later), bool)
+    begins[1:] = (row_later[1:] != row_later[:-1]) | (start_later[1:] != start_later[:-1] + 1)
+    begins = np.flatnonzero(begins)
+    runs = np.stack([row_later[begins], start_later[begins], np.diff(begins, append=len(row_later))])
+    return (np.stack([keys.view(np.int64), ids[row[first]].astype(np.int64), row[first], start[first]]),
+            np.concatenate([again, runs], axis=1))
+
+
+def _with_chunk(table: pa.Table, name: str, fields: int) -> np.ndarray:
+    """The chunk and the fields of all that a packed column holds."""
+    size = [len(x.as_py()) // (8 * fields) for x in table[name]]
+    return np.concatenate([np.repeat(table["chunk"].to_numpy(), size)[None], _unpacked(table[name], fields)])
+
+
 def _compare(table: pa.Table) -> pa.Table:
     """Find the later passages of one part and send them back to their chunks."""
-    places = [np.frombuffer(x.as_py(), "<i8").reshape(7, -1) for x in table["places"]]
-    chunk = np.repeat(table["chunk"].to_numpy(), [x.shape[1] for x in places])
-    ids, row, start, count, anchor, digest, new = np.concatenate(places, axis=1)
+    chunk, passage, ids, row, start = _with_chunk(table, "passages", 4)
+    order = np.lexsort((chunk, ids, passage))
+    order = order[1:][passage[order][1:] == passage[order][:-1]]
+    found = np.concatenate([_with_chunk(table, "later", 3), _later_in_stretches(table), np.stack(
+        [chunk, row, start, np.ones_like(row)])[:, order]], axis=1)
+    found = found[:, np.argsort(found[0], kind="stable")]
+    chunks, cuts = np.unique(found[0], return_index=True)
+    return pa.table({"chunk": pa.array(chunks, pa.int32()), "later": pa.array(
+        [_packed(*found[1:, a:b]) for a, b in zip(cuts, np.append(cuts[1:], found.shape[1]))], pa.binary())})
+
+
+def _later_in_stretches(table: pa.Table) -> np.ndarray:
+    """Later passages of the stretches that were sent whole, as runs (chunk, row, start, count)."""
+    chunk, ids, row, start, count, anchor, digest, new = _with_chunk(table, "places", 7)
+    if not len(chunk):
+        return np.zeros((4, 0), np.int64)
     text = np.frombuffer(b"".join(table["text"].to_pylist()), np.uint8)
     size = np.where(new == 1, count + PASSAGE - 1, 0)
     begin = np.cumsum(size) - size
@@ -257,11 +333,7 @@ def _compare(table: pa.Table) -> pa.Table:
         stretch = kept[own][owner]
         later.append(np.stack([chunk[stretch], row[stretch], start[stretch] + run - begins[owner], end - run]))
         at = stop
-    found = np.concatenate(later, axis=1)
-    found = found[:, np.argsort(found[0], kind="stable")]
-    chunks, cuts = np.unique(found[0], return_index=True)
-    return pa.table({"chunk": pa.array(chunks, pa.int32()), "later": pa.array(
-        [_packed(*found[1:, a:b]) for a, b in zip(cuts, np.append(cuts[1:], found.shape[1]))], pa.binary())})
+    return np.concatenate(later, axis=1)
 
 
 def _remove(table: pa.Table, later: pa.Table) -> pa.Table:
@@ -302,7 +374,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     docs = docs.drop(*[c for c in docs.columns if c.lower() in ("kept", "removed", "chunk")])
     chunks, bits = chunked(docs)
     found = (with_answers(chunks, corpus_counts(chunks, bits, _anchors), _collect(bits),
-                          "part int, chunk int, places binary, text binary")
+                          "part int, chunk int, places binary, text binary, passages binary, later binary")
              .groupBy("part").applyInArrow(_compare, "chunk int, later binary"))
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
     return with_answers(chunks, found, _remove,

@@ -4,10 +4,11 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 
 from eventide.llm.license_scan import TEMPLATES, scan_licenses
 from eventide.llm.pattern_search import find_passages
-from eventide.llm.repeated_passages import remove_repeats, sorted_suffixes
+from eventide.llm.repeated_passages import SORT_BYTES, _anchors, _collect, remove_repeats, sorted_suffixes
 
 
 def test_suffixes_are_sorted():
@@ -42,6 +43,25 @@ def test_repeats_equal_a_scan_of_all_passages(spark):
         assert spans == [m.span() for m in re.finditer("1+", "".join(str(int(x)) for x in gone))]
 
 
+def test_passage_in_many_surroundings_is_not_sorted_in_one_place(spark):
+    made = random.Random(10)
+    prose = lambda n: "".join(made.choices("abcdefgh ", k=n))
+    shared = prose(130)
+    texts = [prose(70) + shared + prose(70) for _ in range(12_000)]
+    table = pa.table({"doc_id": range(len(texts)), "text": texts, "chunk": [0] * len(texts)})
+    counts = _anchors(table)[1].astype(np.uint32).tobytes()
+    sent = _collect(3)(table, pa.table({"part": [0], "counts": pa.array([counts], pa.binary())}))
+    assert max(len(x.as_py()) for x in sent["text"]) <= SORT_BYTES
+
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(8)
+    found = {r["doc_id"]: [tuple(x) for x in r["removed"]] for r in remove_repeats(df).select("doc_id", "removed").collect()}
+    seen = set()
+    for doc_id, text in enumerate(texts):
+        again = [at for at in range(len(text) - 99) if hash(text[at:at + 100]) in seen]
+        seen.update(hash(text[at:at + 100]) for at in range(len(text) - 99))
+        assert found[doc_id] == ([(again[0], again[-1] + 100)] if again else [])
+
+
 def test_hits_equal_a_search_for_every_window(spark):
     made = random.Random(5)
     text = lambda n: made.choice([" ", ", ", "-"]).join(made.choice("a B cc é F1".split()) for _ in range(n))

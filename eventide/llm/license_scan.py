@@ -3,12 +3,15 @@
 Templates are cut into groups of three words, and winnowing keeps the least hash of every two
 neighbours, so four words in common are enough to be noticed. An index from these hashes to
 templates picks candidates. Each is aligned with the template in a narrow band, which gives
-the share of the template that is there and its place.
+the share of the template that is there and its place. In short notices the words that tell
+licences apart, such as versions, must be the same.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import product
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from eventide.llm.words import (ALPHANUMERIC, LOWER, prefix_hash, shingles, slices, span_hash,
                                 split_words, text_bytes)
 
-#: Wording of common notices.
+#: Wording of common notices; names that end in -line are for single lines, in -text for whole licences.
 TEMPLATES = {
     "MIT": "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
            "software and associated documentation files (the \"Software\"), to deal in the Software "
@@ -33,15 +36,38 @@ TEMPLATES = {
     "Apache-2.0": "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use "
                   "this file except in compliance with the License.",
     "Apache-2.0-line": "Licensed under the Apache License, Version 2.0.",
-    "GPL-3.0": "This program is free software: you can redistribute it and/or modify it under the terms "
-               "of the GNU General Public License as published by the Free Software Foundation, either "
-               "version 3 of the License, or (at your option) any later version.",
-    "GPL-3.0-line": "This work is licensed under the GNU General Public License, version 3.",
     "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
-    "CC-BY-4.0-line": "Licensed under CC BY 4.0.",
-    "CC-BY-SA-4.0-line": "Licensed under CC BY-SA 4.0.",
-    "CC-BY-NC-4.0-line": "Licensed under CC BY-NC 4.0.",
+    "MPL-1.1": "The contents of this file are subject to the Mozilla Public License Version 1.1 (the "
+               "\"License\"); you may not use this file except in compliance with the License.",
+    "CC0-1.0-line": "Licensed under CC0 1.0.",
 }
+for _name, _title in {"MIT": "MIT", "ISC": "ISC", "BSD-2-Clause": "BSD 2-Clause", "BSD-3-Clause": "BSD 3-Clause"}.items():
+    TEMPLATES |= {f"{_name}-line": f"Released under the {_title} License.",
+                  f"{_name}-licensed-line": f"Licensed under the {_title} License."}
+for _name, _title, _version in (
+        ("GPL-1.0", "", "1"), ("GPL-2.0", "", "2"), ("GPL-3.0", "", "3"), ("LGPL-2.0", "Library ", "2"),
+        ("LGPL-2.1", "Lesser ", "2.1"), ("LGPL-3.0", "Lesser ", "3"), ("AGPL-3.0", "Affero ", "3")):
+    _terms = ("This program is free software: you can redistribute it and/or modify it under the terms "
+              f"of the GNU {_title}General Public License")
+    TEMPLATES |= {
+        _name: f"{_terms} as published by the Free Software Foundation, either version {_version} of the "
+               "License, or (at your option) any later version.",
+        f"{_name}-only": f"{_terms} version {_version} as published by the Free Software Foundation.",
+        f"{_name}-line": f"This work is licensed under the GNU {_title}General Public License, version {_version}."}
+for (_name, _title), _version in product(
+        {"BY": "", "BY-SA": "-ShareAlike", "BY-NC": "-NonCommercial", "BY-ND": "-NoDerivatives",
+         "BY-NC-SA": "-NonCommercial-ShareAlike", "BY-NC-ND": "-NonCommercial-NoDerivatives"}.items(),
+        ("1.0", "2.0", "2.5", "3.0", "4.0")):
+    TEMPLATES |= {f"CC-{_name}-{_version}-line": f"Licensed under CC {_name} {_version}.",
+                  f"CC-{_name}-{_version}": "This work is licensed under a Creative Commons "
+                                            f"Attribution{_title} {_version} International License."}
+TEMPLATES |= {f"{path.stem}-text": path.read_text() for path in sorted(Path(__file__).with_name("licenses").glob("*.txt"))}
+
+#: Words that tell licences of one family apart.
+TELLING = ("0 1 2 3 4 5 lesser affero sa nc nd sharealike noncommercial noderivatives noderivs")
+#: Longer templates differ in more than single words. They are aligned only where a fifth of their
+#: fingerprints are; with 15 % of the words replaced, a third still are.
+LONG_WORDS = 100
 
 GROUP_WORDS, WINNOW, BAND = 3, 2, 6
 LEAST_COVERAGE = 0.85
@@ -49,7 +75,8 @@ LEAST_COVERAGE = 0.85
 
 def align(template: list[int], words: list[int], shift: int, band: int = BAND) -> tuple[int, int, int]:
     """Most words in common, in order, with ``template`` lying about ``shift`` words into
-    ``words``; and the first and last of them. Only places within ``band`` words count."""
+    ``words``; and the first and last of them. Only places within ``band`` words count. The
+    latest first word is taken, so that a notice doesn't begin in the one before it."""
     width = 2 * band + 1
     nothing = (0, 0, 0)
     above = [nothing] * width
@@ -57,17 +84,17 @@ def align(template: list[int], words: list[int], shift: int, band: int = BAND) -
         row, left = [], nothing
         for k in range(width):
             j = i + shift + k - band
-            best = max(left, above[k + 1] if k + 1 < width else nothing, key=lambda x: x[0])
+            best = max(left, above[k + 1] if k + 1 < width else nothing, key=lambda x: x[:2])
             if 0 <= j < len(words) and words[j] == word:
                 count, first, _ = above[k]
-                if count + 1 > best[0]:
+                if (count + 1, first if count else j) > best[:2]:
                     best = (count + 1, first if count else j, j)
             elif above[k][0] > best[0]:
                 best = above[k]
             row.append(best)
             left = best
         above = row
-    return max(above, key=lambda x: x[0])
+    return max(above, key=lambda x: (x[0], x[1] - x[2]))
 
 
 class Templates:
@@ -76,6 +103,9 @@ class Templates:
     def __init__(self, texts: dict[str, str]):
         self.names = list(texts)
         self.words: list[list[int]] = []
+        self.least_hits: list[int] = []
+        raw, offsets = text_bytes(pa.array([TELLING]))
+        self.telling = set(_words(raw, offsets)[0].tolist())
         keys, owner, place = [], [], []
         for number, text in enumerate(texts.values()):
             raw, offsets = text_bytes(pa.array([text]))
@@ -83,7 +113,9 @@ class Templates:
             groups, _ = shingles(words, rows, GROUP_WORDS)
             self.words.append(words.tolist())
             least = np.minimum(groups[:-1], groups[1:]) if len(groups) >= WINNOW else groups
-            for at in np.flatnonzero(np.isin(groups, least)):
+            chosen = np.flatnonzero(np.isin(groups, least))
+            self.least_hits.append(len(chosen) // 5 if len(words) > LONG_WORDS else 1)
+            for at in chosen:
                 keys.append(groups[at])
                 owner.append(number)
                 place.append(at)
@@ -91,6 +123,10 @@ class Templates:
         self.keys = np.array(keys, np.uint64)[order]
         self.owner, self.place = np.array(owner)[order], np.array(place)[order]
 
+    def told(self, words: list[int]) -> list[int]:
+        """Those of some words that tell licences apart."""
+        return [word for word in words if word in self.telling]
+
     def candidates(self, groups: np.ndarray) -> np.ndarray:
         """(place, template, shift) for each fingerprint found, as columns."""
         low = np.searchsorted(self.keys, groups, "left")
@@ -112,16 +148,23 @@ def _notices(templates: Templates, words: np.ndarray, shifts: np.ndarray, least:
     """Notices in one text as (first word, last word, template, words in common)."""
     found = []
     own = words.tolist()
-    for template in np.unique(shifts[0]):
+    for template in np.unique(shifts[0]).tolist():
         wanted = templates.words[template]
-        last = None
-        for shift in np.unique(shifts[1][shifts[0] == template]).tolist():
-            if last is not None and shift - last <= BAND:
+        every = np.sort(shifts[1][shifts[0] == template])
+        each = np.unique(every)
+        hits = np.searchsorted(every, each + BAND, "right") - np.searchsorted(every, each - BAND)
+        free = 0
+        for shift in each[hits >= templates.least_hits[template]].tolist():
+            # Words of a notice already found don't count again.
+            begin, end = max(free, shift - BAND), shift + len(wanted) + BAND
+            if min(end, len(own)) - begin < least * len(wanted):
                 continue
-            last = shift
-            count, first, final = align(wanted, own, shift)
-            if count >= least * len(wanted):
-                found.append((count, first, final, int(template)))
+            count, first, final = align(wanted, own[begin:end], shift - begin)
+            first, final = first + begin, final + begin
+            if count >= least * len(wanted) and (len(wanted) > LONG_WORDS or templates.told(
+                    own[first:final + 1]) == templates.told(wanted)):
+                found.append((count, first, final, template))
+                free = final + 1
     kept: list[tuple[int, int, int, int]] = []
     for count, first, final, template in sorted(found, key=lambda x: (-x[0], x[0] / -len(templates.words[x[3]]), x)):
         if all(final < a or first > b for a, b, _, _ in kept):

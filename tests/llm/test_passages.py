@@ -92,3 +92,20 @@ def test_licence_notices_with_changed_words(spark):
     assert texts[0][found[0][0]["start"]:found[0][0]["end"]] == "Released under the MIT License"
     assert found[1][0]["license"] == "BSD" and 0.85 < found[1][0]["coverage"] < 1
     assert found[2] == found[3] == found[4] == []
+
+
+def test_licences_of_a_family_and_whole_texts(spark):
+    notice = TEMPLATES["GPL-3.0"]
+    cases = [
+        (notice.replace("version 3", "version 2"), ["GPL-2.0"]),
+        (notice.replace("GNU", "GNU Lesser"), ["LGPL-3.0"]),
+        ("Licensed under CC BY-ND 4.0.", ["CC-BY-ND-4.0-line"]),
+        ("Licensed under CC BY 9.0.", []),
+        ("Released under the MIT License. Licensed under CC BY 3.0. Licensed under CC BY 4.0.",
+         ["MIT-line", "CC-BY-3.0-line", "CC-BY-4.0-line"]),
+        ("Released under the MIT License. " * 2, ["MIT-line"] * 2),
+        *((f"Before. {TEMPLATES[name]} After.", [name]) for name in TEMPLATES)]
+    df = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(cases)], "doc_id long, text string")
+    found = {r["doc_id"]: r["licenses"] for r in scan_licenses(df).collect()}
+    assert [[x["license"] for x in found[i]] for i in range(len(cases))] == [names for _, names in cases]
+    assert all(x["coverage"] == 1 for i in range(6, len(cases)) for x in found[i])

@@ -30,7 +30,8 @@ def render_views(turns: DataFrame, turns_per_sample: int = TURNS_PER_SAMPLE) ->
     that the assistant said, its closing mark included, the end exclusive.
 
     Turns are ordered by number, equal ones by role and text; repeated rows stay repeated. A
-    null text is an empty message, a null turn comes first. Rows without conv_id or role
+    null text is an empty message, a null turn comes first. Each part begins with the system
+    messages of the parts before it, which count as its messages too. Rows without conv_id or role
     belong to no dialogue or speaker and are left out. The system is not a speaker; a
     dialogue of system messages alone has no views.
     """
@@ -39,6 +40,12 @@ def render_views(turns: DataFrame, turns_per_sample: int = TURNS_PER_SAMPLE) ->
                     F.coalesce(F.floor(F.col("turn") / turns_per_sample), F.lit(0)).alias("part")))
     parts = said.groupBy("conv_id", "part").agg(
         F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("messages"))
+    system = said.where(F.col("role") == "system").groupBy("conv_id").agg(
+        F.sort_array(F.collect_list(F.struct("part", "turn", "role", "text"))).alias("system"))
+    earlier = F.transform(F.filter("system", lambda m: m["part"] < F.col("part")), lambda m: F.struct(
+        m["turn"].alias("turn"), m["role"].alias("role"), m["text"].alias("text")))
+    parts = parts.join(system, "conv_id", "left").select("conv_id", "part", F.when(
+        F.col("system").isNull(), F.col("messages")).otherwise(F.concat(earlier, "messages")).alias("messages"))
     speakers = (said.where(F.col("role") != "system")
                 .select("conv_id", F.col("role").alias("speaker")).distinct())
     pieces = F.transform("messages", lambda m: F.struct(

@@ -77,3 +77,15 @@ def test_views_for_each_speaker(spark):
     assert text == ("<|im_start|>system\nBe kind.<|im_end|>\n<|im_start|>assistant\nHi<|im_end|>\n"
                     "<|im_start|>user name=bob_lee\n<|im_end|>\n<|im_start|>assistant\nBye<|im_end|>\n")
     assert [text[a:b] for a, b in rows["ann"]["mask"]] == ["Hi<|im_end|>\n", "Bye<|im_end|>\n"]
+
+
+def test_later_parts_of_a_dialogue_keep_the_system_message(spark):
+    # A made-up dialogue, cut after every two turns.
+    turns = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hi"), (1, 2, "bob", "Hello"), (1, 3, "ann", "Bye"), (2, 2, "ann", "Hm")]
+    rows = {(r["conv_id"], r["speaker"], r["part"]): r for r in render_views(
+        spark.createDataFrame(turns, "conv_id long, turn long, role string, text string"), 2).collect()}
+    later = rows[1, "ann", 1]
+    assert later["text"] == ("<|im_start|>system\nBe kind.<|im_end|>\n<|im_start|>user name=bob\nHello<|im_end|>\n"
+                             "<|im_start|>assistant\nBye<|im_end|>\n")
+    assert [later["text"][a:b] for a, b in later["mask"]] == ["Bye<|im_end|>\n"] and later["n_messages"] == 3
+    assert rows[1, "ann", 0]["n_messages"] == 2 and rows[2, "ann", 1]["n_messages"] == 1

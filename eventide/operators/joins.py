@@ -7,16 +7,18 @@ buckets it overlaps and each point falls into exactly one bucket, so every
 (point, range) pair meets exactly once and a key's rows are split by time.
 A skewed (key, bucket) left over is split at run time by adaptive execution.
 
-An as-of join ("the table as it stood at the event's time") is a range join
-of events against validity intervals ``[valid_from, valid_to)`` of the table.
+An as-of join ("the table as it stood at the event's time") merges events and
+table changes into one stream per key and carries the latest change forward, so
+no change is copied, however long it stays in force.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventide.functions.time import time_bucket
+from eventide.operators.running import RunningAgg, running_aggregates
 from eventide.operators.tables import with_neighbour
 from eventide.sources.topics import records
 
@@ -119,22 +121,42 @@ def validity_intervals(changes: DataFrame, key_cols: list[str], ts_col: str, seq
 
 def asof_join(events: DataFrame, changes: DataFrame, on: list[tuple[str, str]],
               event_ts: str, change_ts: str, change_seq: str, how: str = "inner",
-              bucket_seconds: int = 86_400, span: tuple | None = None,
-              broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+              bucket_seconds: int = 3600, backward: bool = False,
+              collapse_copies: bool = False) -> DataFrame:
     """Each event meets the change of its key in force at the event's time.
 
     The change in force is the one with the greatest ``(ts, seq)`` among those
     with ``ts <= event time``; on equal time the change counts first. Later
-    changes never alter an earlier match. Change columns other than the key,
-    time and sequence are carried; the caller decides what a delete means.
-    ``change_ts`` becomes ``valid_from`` and ``valid_to`` is added.
+    changes never alter an earlier match. ``backward=True`` looks the other way:
+    the change with the smallest ``(ts, seq)`` among those with ``ts > event
+    time``. All columns of both sides are returned, so their names must differ;
+    the caller decides what a delete means. ``how`` is ``inner`` or ``left``.
+
+    Both sides are shuffled once, by key and time bucket, so a busy key is split
+    by time; ``collapse_copies=True`` drops delivery copies in the same shuffle.
     """
-    keys = [rk for _, rk in on]
-    intervals = validity_intervals(changes, keys, change_ts, change_seq,
-                                   bucket_seconds=bucket_seconds)
-    return range_join(events, intervals, on, event_ts, "valid_from", "valid_to",
-                      bucket_seconds, how=how, hi_inclusive=False, span=span,
-                      broadcast_rows=broadcast_rows)
+    sign = -1 if backward else 1
+    known = changes.dropna(subset=[ck for _, ck in on])
+
+    def side(df: DataFrame, keys: list[str], ts: str, seq: Column, first: bool) -> DataFrame:
+        # Null keys of events compare equal inside a struct, and no change has one.
+        return df.select(
+            F.struct(*[F.col(k).alias(f"k{i}") for i, k in enumerate(keys)]).alias("_key"),
+            (sign * F.unix_micros(F.col(ts))).alias("_at"), F.lit(0 if first else 1).alias("_turn"),
+            (sign * seq).cast("long").alias("_seq"), F.struct(*[F.col(c) for c in df.columns]).alias("_row"))
+
+    merged = (side(events, [ek for ek, _ in on], event_ts, F.lit(0), backward)
+              .withColumnRenamed("_row", "_event")
+              .unionByName(side(known, [ck for _, ck in on], change_ts, F.col(change_seq), not backward)
+                           .withColumnRenamed("_row", "_change"), allowMissingColumns=True))
+    bucket = F.floor(F.col("_at") / F.lit(bucket_seconds * 1_000_000)).cast("long")
+    carried = running_aggregates(merged, ["_key"], ["_at", "_turn", "_seq"],
+                                 [RunningAgg("_found", "last", F.col("_change"))],
+                                 bucket=bucket, collapse_copies=collapse_copies)
+    kept = F.col("_event").isNotNull()
+    if how == "inner":
+        kept = kept & F.col("_found").isNotNull()
+    return carried.filter(kept).select("_event.*", "_found.*")
 
 
 def lookup_join(df: DataFrame, table: DataFrame, on, how: str = "inner",

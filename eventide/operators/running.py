@@ -11,7 +11,9 @@ buckets of consecutive order values:
    value.
 
 Only aggregates that combine associatively are offered: ``max``, ``min``,
-``sum``, ``count`` and ``first`` (the value at the smallest order).
+``sum``, ``count``, ``first`` (the value at the smallest order) and ``last``
+(the latest value that is not null, which carries a source's state forward
+along a merged stream; wrap it in a struct if a null must replace an older value).
 """
 
 from __future__ import annotations
@@ -29,12 +31,12 @@ DEFAULT_BUCKET_ROWS = 1 << 18
 @dataclass(frozen=True)
 class RunningAgg:
     out: str
-    kind: str  # max | min | sum | count | first
+    kind: str  # max | min | sum | count | first | last
     expr: Column
     inclusive: bool = True  # False: only rows before the current one
 
 
-def _local(kind: str, expr: Column, order_col: str, w) -> Column:
+def _local(kind: str, expr: Column, order: Column, w) -> Column:
     if kind == "max":
         return F.max(expr).over(w)
     if kind == "min":
@@ -44,11 +46,13 @@ def _local(kind: str, expr: Column, order_col: str, w) -> Column:
     if kind == "count":
         return F.count(expr).over(w)
     if kind == "first":
-        return F.min(F.struct(F.col(order_col).alias("o"), expr.alias("v"))).over(w)
+        return F.min(F.struct(order.alias("o"), expr.alias("v"))).over(w)
+    if kind == "last":
+        return F.last(expr, ignorenulls=True).over(w)
     raise ValueError(kind)
 
 
-def _summary(kind: str, expr: Column, order_col: str) -> Column:
+def _summary(kind: str, expr: Column, order: Column) -> Column:
     if kind == "max":
         return F.max(expr)
     if kind == "min":
@@ -58,7 +62,9 @@ def _summary(kind: str, expr: Column, order_col: str) -> Column:
     if kind == "count":
         return F.count(expr)
     if kind == "first":
-        return F.min(F.struct(F.col(order_col).alias("o"), expr.alias("v")))
+        return F.min(F.struct(order.alias("o"), expr.alias("v")))
+    if kind == "last":
+        return F.max_by(expr, F.when(expr.isNotNull(), order))
     raise ValueError(kind)
 
 
@@ -71,6 +77,8 @@ def _prefix(kind: str, col: Column, w) -> Column:
         return F.sum(col).over(w)
     if kind == "first":
         return F.min(col).over(w)
+    if kind == "last":
+        return F.last(col, ignorenulls=True).over(w)
     raise ValueError(kind)
 
 
@@ -86,17 +94,20 @@ def _combine(kind: str, local: Column, prefix: Column) -> Column:
         return F.coalesce(local, F.lit(0)) + F.coalesce(prefix, F.lit(0))
     if kind == "first":
         return F.coalesce(prefix, local).getField("v")
+    if kind == "last":
+        return F.coalesce(local, prefix)
     raise ValueError(kind)
 
 
-def running_aggregates(df: DataFrame, group_cols: list[str], order_col: str,
+def running_aggregates(df: DataFrame, group_cols: list[str], order_col: str | list[str],
                        aggs: list[RunningAgg], bucket: Column | None = None,
                        bucket_rows: int = DEFAULT_BUCKET_ROWS,
                        collapse_copies: bool = False) -> DataFrame:
     """Add running aggregates per group in ``order_col`` order.
 
-    ``bucket`` cuts each group into ordered pieces (default: ``order_col`` in
-    ranges of ``bucket_rows``); it must be non-decreasing in ``order_col``.
+    ``order_col`` may be several columns, the first one leading. ``bucket`` cuts
+    each group into ordered pieces (default: a single ``order_col`` in ranges of
+    ``bucket_rows``); it must be non-decreasing in ``order_col``.
     Group columns must be non-null. An aggregate with ``inclusive=False``
     excludes the current row (the value "before" it).
 
@@ -106,28 +117,30 @@ def running_aggregates(df: DataFrame, group_cols: list[str], order_col: str,
     the copy removal, the window and the per-bucket summary share one shuffle.
     """
     b = "_run_bucket"
+    order_cols = [order_col] if isinstance(order_col, str) else order_col
+    order = F.col(order_cols[0]) if len(order_cols) == 1 else F.struct(*order_cols)
     bucket_expr = bucket if bucket is not None else F.floor(
-        F.col(order_col) / F.lit(bucket_rows)).cast("long")
+        F.col(order_cols[0]) / F.lit(bucket_rows)).cast("long")
     data = df.withColumn(b, bucket_expr)
 
     part = group_cols + [b]
     summary_source = data
     if collapse_copies:
-        data = records(data.repartition(*part), key=order_col)
+        data = records(data.repartition(*part), key=order_cols)
         if any(a.kind in ("sum", "count") for a in aggs):
             summary_source = data
         # Otherwise copies cannot change a bucket's max, min or first value: the
         # summary is aggregated from the raw rows, combined map-side, and needs
         # no second pass over the full data.
-    w_base = Window.partitionBy(*part).orderBy(order_col)
+    w_base = Window.partitionBy(*part).orderBy(*order_cols)
     w_incl = w_base.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     w_excl = w_base.rowsBetween(Window.unboundedPreceding, -1)
-    local_cols = {f"_loc_{a.out}": _local(a.kind, a.expr, order_col,
+    local_cols = {f"_loc_{a.out}": _local(a.kind, a.expr, order,
                                           w_incl if a.inclusive else w_excl) for a in aggs}
     data = data.withColumns(local_cols)
 
     summary = summary_source.groupBy(*part).agg(
-        *[_summary(a.kind, a.expr, order_col).alias(f"_sum_{a.out}") for a in aggs])
+        *[_summary(a.kind, a.expr, order).alias(f"_sum_{a.out}") for a in aggs])
     w_prev = Window.partitionBy(*group_cols).orderBy(b).rowsBetween(
         Window.unboundedPreceding, -1)
     summary = summary.select(

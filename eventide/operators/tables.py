@@ -7,10 +7,11 @@ validity intervals.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.time import time_bucket
+from eventide.operators.running import RunningAgg, running_aggregates
 
 
 def latest_per_key(df: DataFrame, key_cols: list[str], order_cols: list[str],
@@ -68,6 +69,35 @@ def with_neighbour(df: DataFrame, key_cols: list[str], ts_col: str, seq_col: str
                       *[F.col(f"_nb.{c}").alias(f"{prefix}{c}") for c in cols])
 
 
+def signed_changes(changes: DataFrame, key_col: str, order_col: str, group_col: str,
+                   value_cols: list[str], collapse_copies: bool = False) -> DataFrame:
+    """What each change of a table adds to and takes from the groups of its rows.
+
+    A row of the table belongs to the group that its latest change names; a null
+    group is none, as after a delete. A change that moves a row gives two rows: the
+    old group with ``members`` -1 and the old values negated, the new one with +1 and
+    the new values. A change within a group gives one row with ``members`` 0 and the
+    differences. Null values count as 0. Sums of these rows over any span of
+    ``order_col`` are the exact change of the groups in it, so groups can be added
+    up in parts and in any order.
+    """
+    state = F.struct(F.col(group_col).alias("group"), *[F.coalesce(F.col(c), F.lit(0)).alias(c) for c in value_cols])
+    rows = running_aggregates(
+        changes.filter(F.col(key_col).isNotNull()), [key_col], order_col,
+        [RunningAgg("_old", "last", state, inclusive=False)], collapse_copies=collapse_copies)
+    rows = rows.select(order_col, "_old", state.alias("_new"))
+    old, new = F.col("_old.group"), F.col("_new.group")
+
+    def signed(group: Column, members: int, value) -> Column:
+        return F.struct(group.alias(group_col), F.lit(members).cast("long").alias("members"),
+                        *[value(c).alias(c) for c in value_cols])
+
+    stays = F.array(signed(new, 0, lambda c: F.col(f"_new.{c}") - F.col(f"_old.{c}")))
+    moves = F.array(signed(old, -1, lambda c: -F.col(f"_old.{c}")), signed(new, 1, lambda c: F.col(f"_new.{c}")))
+    steps = rows.select(order_col, F.inline(F.when(old == new, stays).otherwise(moves)))
+    return steps.filter(F.col(group_col).isNotNull())
+
+
 def point_lookup(df: DataFrame, key_col: str, key_value) -> DataFrame:
     """Rows of a result table whose key equals ``key_value`` (none when absent)."""
     return df.filter(F.col(key_col) == F.lit(key_value))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.time import utc_day
-from eventide.operators.joins import asof_join, lookup_join, time_span, validity_intervals
+from eventide.operators.joins import asof_join, lookup_join, validity_intervals
 from eventide.operators.sketches import approx_distinct
 from eventide.operators.tables import latest_per_key
 from eventide.operators.topk import top_k_distinct
@@ -27,6 +27,7 @@ from eventide.sources.topics import load_columns, load_records, read_topic
 TOP_K = 3
 LOOKUP_PRODUCT = 10007
 SESSION_GAP_SECONDS = 300
+SCORE_COLUMNS = ["record_ts", "player_id", "product_id", "score"]
 LEADERBOARD_COLUMNS = ["product_id", "rank", "player_id", "player_name", "game_name", "score"]
 
 
@@ -140,18 +141,18 @@ def score_product_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _scores(spark: SparkSession, base_dir: str, where=None) -> DataFrame:
     return load_records(spark, base_dir, "score_events",
-                        ["record_ts", "player_id", "product_id", "score"], where=where)
+                        SCORE_COLUMNS, where=where)
 
 
 def _scores_asof(spark: SparkSession, base_dir: str, how: str) -> DataFrame:
-    scores = _scores(spark, base_dir).withColumn("_player_key", F.col("player_id").cast("string"))
-    changes = player_changes(spark, base_dir).select(
+    scores = load_columns(spark, base_dir, "score_events", SCORE_COLUMNS).withColumn(
+        "_player_key", F.col("player_id").cast("string"))
+    changes = player_changes(spark, base_dir, collapse=False).select(
         F.col("record_key").alias("_change_key"), F.col("record_ts").alias("_change_ts"),
         F.col("seq").alias("_change_seq"), F.col("is_tombstone").alias("_deleted"),
         F.col("name").alias("_change_name"))
-    span = time_span(read_topic(spark, base_dir, "score_events"), "record_ts")
     return asof_join(scores, changes, [("_player_key", "_change_key")], "record_ts",
-                     "_change_ts", "_change_seq", how=how, span=span)
+                     "_change_ts", "_change_seq", how=how, collapse_copies=True)
 
 
 def score_player_asof(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -180,16 +181,13 @@ def _scored_versions(spark: SparkSession, base_dir: str, collapse: bool = True)
     """
     complete = (F.col("player_id").isNotNull() & F.col("product_id").isNotNull()
                 & F.col("score").isNotNull())
-    columns = ["record_ts", "player_id", "product_id", "score"]
-    scores = (_scores(spark, base_dir, where=complete) if collapse
-              else load_columns(spark, base_dir, "score_events", columns, where=complete))
+    scores = load_columns(spark, base_dir, "score_events", SCORE_COLUMNS, where=complete)
     scores = scores.withColumn("_player_key", F.col("player_id").cast("string"))
-    changes = player_changes(spark, base_dir).select(
+    changes = player_changes(spark, base_dir, collapse=False).select(
         F.col("record_key").alias("_change_key"), F.col("record_ts").alias("_change_ts"),
         F.col("seq").alias("_change_seq"), F.col("is_tombstone").alias("_deleted"))
-    span = time_span(read_topic(spark, base_dir, "score_events"), "record_ts")
-    live = asof_join(scores, changes, [("_player_key", "_change_key")], "record_ts",
-                     "_change_ts", "_change_seq", span=span).filter(~F.col("_deleted"))
+    live = asof_join(scores, changes, [("_player_key", "_change_key")], "record_ts", "_change_ts",
+                     "_change_seq", collapse_copies=collapse).filter(~F.col("_deleted"))
     listed = product_catalog(spark, base_dir).select("product_key")
     return lookup_join(live, listed, F.col("product_id").cast("string") == F.col("product_key"))
 
@@ -218,7 +216,7 @@ def enriched_scores(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _top(spark: SparkSession, base_dir: str, k: int, product_id: int | None = None) -> DataFrame:
     # The top-k keeps the first arrival per distinct score, which copies cannot
-    # change, so the scores go from the scan to the broadcast joins unshuffled.
+    # change, so none are removed.
     rows = _scored_versions(spark, base_dir, collapse=False)
     if product_id is not None:
         rows = rows.filter(F.col("product_id") == product_id)

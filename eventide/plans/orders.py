@@ -11,16 +11,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.functions.time import add_seconds, hour_start
-from eventide.operators.joins import range_join, time_span
+from eventide.functions.time import add_seconds, hour_start, time_bucket
+from eventide.operators.joins import asof_join, range_join
 from eventide.operators.running import RunningAgg, running_aggregates
-from eventide.operators.tables import latest_per_key, with_neighbour
+from eventide.operators.tables import latest_per_key, signed_changes
 from eventide.sources.sinks import write_dead_letters
 from eventide.sources.topics import load_columns, load_records, read_topic, records
 
 # A payment pays an order stamped up to this long before it.
 MATCH_WINDOW_SECONDS = 600
 UNKNOWN_CUSTOMER = "UNKNOWN"
+UNKNOWN_STATUS = "UNKNOWN"
 LOOKUP_CUSTOMER = "c-00-0000001"
 # Time bucket of the order/payment range joins (twice the match window).
 BUCKET_SECONDS = 1200
@@ -136,27 +137,40 @@ def payment_before_order(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def order_payment_first_match(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Each order with the first valid payment stamped strictly after it, else ABANDONED.
-
-    Per order key, payments at the same time collapse to the one with the
-    smallest ``seq``; the payment at time t then answers every order stamped in
-    [time of the previous payment, t).
-    """
-    o = orders(spark, base_dir, collapse=False)
-    # Copies cannot change a minimum, so payments are reduced without collapsing them first.
-    p = valid_payments(spark, base_dir, collapse=False)
-    firsts = p.groupBy("payment_order_id", "payment_ts").agg(F.min("payment_seq").alias("payment_seq"))
-    firsts = with_neighbour(firsts, ["payment_order_id"], "payment_ts", "payment_seq", [],
-                            prefix="_prev_", direction="prev")
-    span = time_span(read_topic(spark, base_dir, "order_events"), "record_ts")
-    joined = range_join(o, firsts, [("order_key", "payment_order_id")], "order_ts",
-                        "_prev_payment_ts", "payment_ts", 86_400, how="left",
-                        hi_inclusive=False, span=span, collapse_copies=True)
+    """Each order with the first valid payment stamped strictly after it, else ABANDONED."""
+    joined = asof_join(orders(spark, base_dir, collapse=False),
+                       valid_payments(spark, base_dir, collapse=False).select(
+                           "payment_order_id", "payment_ts", "payment_seq"),
+                       [("order_key", "payment_order_id")], "order_ts", "payment_ts", "payment_seq",
+                       how="left", backward=True, collapse_copies=True)
     status = F.when(F.col("payment_seq").isNull(), F.lit("ABANDONED")).otherwise(F.lit("MATCHED"))
     return joined.select("order_seq", "order_key", "order_ts", "payment_seq", "payment_ts",
                          status.alias("status"))
 
 
+def order_lifecycle_log(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Orders and payments as one time-ordered log per order key.
+
+    Each step shows the status of the latest order record and of the latest valid
+    payment so far; at equal times orders come first, then the smaller ``seq``.
+    """
+    o = orders(spark, base_dir, collapse=False).select(
+        "order_key", F.lit("order").alias("source"), F.col("order_seq").alias("seq"),
+        F.col("order_ts").alias("event_ts"), F.struct("order_status").alias("_order"))
+    p = valid_payments(spark, base_dir, collapse=False).select(
+        F.col("payment_order_id").alias("order_key"), F.lit("payment").alias("source"),
+        F.col("payment_seq").alias("seq"), F.col("payment_ts").alias("event_ts"),
+        F.struct("payment_status").alias("_payment"))
+    # A status may be null and still replace the one before, so it travels in a struct.
+    log = running_aggregates(
+        o.unionByName(p, allowMissingColumns=True), ["order_key"], ["event_ts", "source", "seq"],
+        [RunningAgg("step", "count", F.lit(1)), RunningAgg("_order_now", "last", F.col("_order")),
+         RunningAgg("_payment_now", "last", F.col("_payment"))],
+        bucket=time_bucket(F.col("event_ts"), BUCKET_SECONDS), collapse_copies=True)
+    return log.select("order_key", "step", "source", "seq", "event_ts",
+                      F.col("_order_now.order_status"), F.col("_payment_now.payment_status"))
+
+
 def orphan_payments(spark: SparkSession, base_dir: str) -> DataFrame:
     """Valid payments that no earlier order explains (unknown order, or only later ones)."""
     # The first order time per key ignores copies.
@@ -191,6 +205,25 @@ def order_latest_status(spark: SparkSession, base_dir: str) -> DataFrame:
                          "events")
 
 
+def order_moves(order_events: DataFrame) -> DataFrame:
+    """What each order record adds to and takes from the orders and amounts per status.
+
+    Amounts are decimals of six places, so what an order leaves behind is exactly 0.
+    """
+    changes = order_events.select(
+        "seq", "record_key", F.coalesce("status", F.lit(UNKNOWN_STATUS)).alias("status"),
+        F.col("amount").try_cast("decimal(28,6)").alias("amount"))
+    return signed_changes(changes, "record_key", "seq", "status", ["amount"], collapse_copies=True)
+
+
+def order_status_board(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current orders and their amount per status, after every record that touches the status."""
+    moves = order_moves(read_topic(spark, base_dir, "order_events"))
+    board = running_aggregates(moves, ["status"], "seq", [
+        RunningAgg("orders", "sum", F.col("members")), RunningAgg("total", "sum", F.col("amount"))])
+    return board.select("seq", "status", "orders", F.col("total").cast("double").alias("amount"))
+
+
 def _customer_orders(spark: SparkSession, base_dir: str, customer: str | None = None,
                      collapse: bool = True) -> DataFrame:
     df = read_topic(spark, base_dir, "order_events").select(

@@ -43,7 +43,7 @@ def _groupable(dtype: T.DataType) -> bool:
     return True
 
 
-def records(df: DataFrame, key: str = "seq", by_key: bool = False) -> DataFrame:
+def records(df: DataFrame, key: str | list[str] = "seq", by_key: bool = False) -> DataFrame:
     """One row per record: drop the copies an at-least-once delivery repeated.
 
     Copies are equal in every column, so when all columns can be grouped the
@@ -57,7 +57,7 @@ def records(df: DataFrame, key: str = "seq", by_key: bool = False) -> DataFrame:
     """
     if not by_key and all(_groupable(f.dataType) for f in df.schema.fields):
         return df.dropDuplicates()
-    return df.dropDuplicates([key])
+    return df.dropDuplicates([key] if isinstance(key, str) else key)
 
 
 def load_columns(spark: SparkSession, base_dir: str, name: str, columns: list[str],

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from eventide.operators.fold import Fold, fold_per_key
 from eventide.operators.joins import asof_join, range_join
 from eventide.operators.running import RunningAgg, running_aggregates, with_stream_time
-from eventide.operators.tables import with_neighbour
+from eventide.operators.tables import signed_changes, with_neighbour
 from eventide.operators.topk import top_k_distinct
 from eventide.operators.windows import (
     debounce_buffers, forward_range_aggregates, with_reset_segments,
@@ -115,6 +115,31 @@ def test_asof_join_matches_latest_change(spark):
         assert got[eseq] == best
 
 
+def test_asof_join_looks_back_and_ignores_copies_and_null_keys(spark):
+    rnd = random.Random(6)
+    changes = [(100 + i, rnd.choice(["x", "y", None]), ts(rnd.randint(0, 50) * 10), f"v{i}") for i in range(25)]
+    events = [(i, rnd.choice(["x", "y", "z", None]), ts(rnd.randint(0, 50) * 10)) for i in range(60)]
+    cdf = spark.createDataFrame(changes + changes[:5], "cseq long, ck string, ct timestamp, v string")
+    edf = spark.createDataFrame(events + events[:9], "eseq long, ek string, et timestamp")
+    out = asof_join(edf, cdf, [("ek", "ck")], "et", "ct", "cseq", how="left", bucket_seconds=60,
+                    backward=True, collapse_copies=True).collect()
+    assert len(out) == len(events)
+    got = {r["eseq"]: r["v"] for r in out}
+    for eseq, ek, et in events:
+        later = [c for c in changes if c[1] is not None and c[1] == ek and c[2] > et]
+        assert got[eseq] == (min(later, key=lambda c: (c[2], c[0]))[3] if later else None)
+
+
+def test_signed_changes_move_rows_between_groups(spark):
+    changes = [(1, "a", "open", 5), (2, "b", "open", None), (3, "a", "paid", 7), (4, "b", "open", 2),
+               (5, "a", None, 9), (6, "a", "open", 1), (7, None, "open", 100)]
+    df = spark.createDataFrame(changes + changes[2:4], "seq long, k string, g string, v long")
+    out = signed_changes(df, "k", "seq", "g", ["v"], collapse_copies=True)
+    assert sorted(tuple(r) for r in out.collect()) == [
+        (1, "open", 1, 5), (2, "open", 1, 0), (3, "open", -1, -5), (3, "paid", 1, 7), (4, "open", 0, 2),
+        (5, "paid", -1, -7), (6, "open", 1, 1)]
+
+
 def test_top_k_distinct_keeps_first_arrival(spark):
     rnd = random.Random(6)
     rows = [(i, rnd.choice("pq"), float(rnd.randint(0, 6) * 10), f"w{i}") for i in range(80)]
@@ -215,15 +240,13 @@ def test_running_aggregates_collapse_copies(spark):
     assert times.count() == len(rows)
 
 
-def test_joins_without_broadcast_and_with_grown_buckets(spark):
+def test_joins_across_buckets_of_other_widths(spark):
     rnd = random.Random(10)
     changes = [(100 + i, rnd.choice("xy"), ts(rnd.randint(0, 500) * 10), f"v{i}") for i in range(40)]
     events = [(i, rnd.choice("xyz"), ts(rnd.randint(0, 500) * 10)) for i in range(80)]
     cdf = spark.createDataFrame(changes, "cseq long, ck string, ct timestamp, v string")
     edf = spark.createDataFrame(events, "eseq long, ek string, et timestamp")
-    # No broadcast (the row bound is below the interval count) and at most 3 bucket copies.
-    out = asof_join(edf, cdf, [("ek", "ck")], "et", "ct", "cseq", how="left", bucket_seconds=60,
-                    broadcast_rows=0)
+    out = asof_join(edf, cdf, [("ek", "ck")], "et", "ct", "cseq", how="left", bucket_seconds=900)
     got = {r["eseq"]: r["v"] for r in out.collect()}
     for eseq, ek, et in events:
         cands = [c for c in changes if c[1] == ek and c[2] <= et]

@@ -15,11 +15,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.time import add_seconds, hour_start, utc_day
+from eventide.operators.joins import lookup_join
 from eventide.operators.running import RunningAgg, partition_final_time, with_stream_time
+from eventide.operators.transforms import merge
 from eventide.operators.windows import (
     debounce_buffers, forward_range_aggregates, is_late, window_label, with_reset_segments,
     with_tumbling_window,
 )
+from eventide.plans.leaderboard import product_catalog
+from eventide.sources.sinks import write_topic
 from eventide.sources.topics import load_columns, load_records, read_topic
 
 TOPIC = "game_scores"
@@ -178,6 +182,35 @@ def game_total_debounce(spark: SparkSession, base_dir: str,
                     F.col("total").alias("total_score")))
 
 
+def game_points(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Both score topics as one stream of (game, record_ts, points, from_product).
+
+    Score events take the name of their product; events of unlisted or nameless products,
+    and game scores without a key, are left out.
+    """
+    names = product_catalog(spark, base_dir).select("product_key", F.col("name").alias("game"))
+    events = load_records(spark, base_dir, "score_events", ["record_ts", "product_id", "score"],
+                          where=F.col("product_id").isNotNull())
+    events = lookup_join(events, names, F.col("product_id").cast("string") == F.col("product_key"))
+    scores = load_records(spark, base_dir, TOPIC, ["record_ts", "record_key", "score"])
+    one_form = lambda df, game, product: df.select(
+        F.col(game).alias("game"), "record_ts", F.coalesce(F.col("score").cast("double"), F.lit(0.0)).alias("points"),
+        F.lit(product).alias("from_product")).filter(F.col("game").isNotNull())
+    return merge(one_form(events, "game", True), one_form(scores, "record_key", False))
+
+
+def game_points_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Points and events of each game name per UTC day, over both score topics."""
+    return game_points(spark, base_dir).groupBy("game", utc_day(F.col("record_ts")).alias("day")).agg(
+        F.count(F.lit(1)).alias("events"), F.count(F.when(F.col("from_product"), 1)).alias("product_events"),
+        F.sum("points").alias("points"))
+
+
+def write_game_points(spark: SparkSession, base_dir: str, out_dir: str) -> None:
+    """Write the merged stream to one output topic folder."""
+    write_topic(game_points(spark, base_dir), out_dir)
+
+
 def write_window_table(spark: SparkSession, base_dir: str, table_dir: str) -> None:
     """Keep the minute totals as a window table, partitioned by UTC day for range fetches."""
     totals = game_minute_totals(spark, base_dir).withColumn("day", utc_day(F.col("window_start")))

@@ -27,6 +27,8 @@ LOOKUP_CUSTOMER = "c-00-0000001"
 BUCKET_SECONDS = 1200
 
 ORDER_COLUMNS = ["record_ts", "record_key", "customer_id", "amount", "status"]
+STATUS_COLUMNS = ["order_seq", "order_id", "customer_id", "order_amount", "order_status", "payment_seq",
+                  "payment_id", "payment_amount", "payment_status", "method", "join_status"]
 PAYMENT_COLUMNS = ["record_ts", "record_key", "payment_id", "order_id", "amount", "status", "method"]
 
 
@@ -91,15 +93,26 @@ def _matched_orders(spark: SparkSession, base_dir: str, before_seconds: int,
 
 def _status_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     rows = _matched_orders(spark, base_dir, 0, MATCH_WINDOW_SECONDS)
-    return rows.withColumn("join_status", join_status(F.col("payment_status")))
+    return rows.withColumns({"join_status": join_status(F.col("payment_status")), "order_id": F.col("order_key")})
 
 
 def order_payment_status(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each order with each payment made 0 to 10 minutes after it, and the payment state."""
-    return _status_rows(spark, base_dir).select(
-        "order_seq", F.col("order_key").alias("order_id"), "customer_id", "order_amount",
-        "order_status", "payment_seq", "payment_id", "payment_amount", "payment_status",
-        "method", "join_status")
+    return _status_rows(spark, base_dir).select(*STATUS_COLUMNS)
+
+
+def order_payment_status_open_windows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """As ``order_payment_status``, but an unmatched order waits until its window has closed.
+
+    The data ends at the largest time of any keyed order or valid payment; an order whose
+    ten minutes reach that time may still be paid.
+    """
+    end = (orders(spark, base_dir, collapse=False).select(F.col("order_ts").alias("ts"))
+           .unionByName(valid_payments(spark, base_dir, collapse=False).select(F.col("payment_ts").alias("ts")))
+           .agg(F.max("ts").alias("_end")))
+    closed = add_seconds(F.col("order_ts"), MATCH_WINDOW_SECONDS) < F.col("_end")
+    rows = _status_rows(spark, base_dir).join(F.broadcast(end))  # the end is a single row
+    return rows.filter(F.col("payment_seq").isNotNull() | closed).select(*STATUS_COLUMNS)
 
 
 def order_status_hourly(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -7,9 +7,12 @@ WITH r AS (SELECT DISTINCT ON (seq) * FROM pulse_events),
                       ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS st,
                   et - (et % 60000000) AS ws
            FROM s0 WHERE et IS NOT NULL),
-     f AS (SELECT src_partition, max(pu) AS fst FROM p GROUP BY src_partition),
+     f AS (SELECT patient_id, min(fst) AS fst
+           FROM (SELECT DISTINCT patient_id, src_partition FROM s WHERE patient_id IS NOT NULL)
+           JOIN (SELECT src_partition, max(pu) AS fst FROM p GROUP BY src_partition) USING (src_partition)
+           GROUP BY patient_id),
      hr AS (SELECT patient_id, ws, count(*) AS heart_rate, max(et) AS last_us
-            FROM s JOIN f USING (src_partition)
+            FROM s JOIN f USING (patient_id)
             WHERE patient_id IS NOT NULL AND NOT (ws + 75000000 <= st)
             GROUP BY patient_id, ws HAVING ws + 75000000 <= min(fst)),
      z AS (SELECT *, (heart_rate - avg(heart_rate) OVER (PARTITION BY patient_id))

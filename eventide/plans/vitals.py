@@ -10,7 +10,7 @@ An alert pairs a closed minute with at least 100 beats and a temperature above
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.time import add_seconds, hour_start, parse_iso_instant, utc_day
@@ -93,15 +93,20 @@ def _windowed_beats(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def heart_rate_per_minute(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Heartbeats per patient and closed minute, with the minute's last beat time."""
-    df = _windowed_beats(spark, base_dir)
-    kept = df.filter(F.col("patient_id").isNotNull() & ~F.col("late"))
-    agg = kept.groupBy("patient_id", "window_start", "window_end").agg(
-        F.count(F.lit(1)).alias("heart_rate"),
-        F.max("event_time").alias("last_beat_time"),
+    """Heartbeats per patient and closed minute, with the minute's last beat time.
+
+    A minute is closed once every log partition with a beat of the patient has passed
+    its end and the grace, so late beats of another partition still count.
+    """
+    df = _windowed_beats(spark, base_dir).filter(F.col("patient_id").isNotNull())
+    minutes = df.groupBy("patient_id", "window_start", "window_end").agg(
+        F.count(F.when(~F.col("late"), 1)).alias("heart_rate"),
+        F.max(F.when(~F.col("late"), F.col("event_time"))).alias("last_beat_time"),
         F.min("final_stream_time").alias("_final"))
-    return (agg.filter(is_closed(F.col("window_end"), F.col("_final"), GRACE_SECONDS))
-            .drop("_final"))
+    # At most one row per monitored minute is left of a patient.
+    minutes = minutes.withColumn("_final", F.min("_final").over(Window.partitionBy("patient_id")))
+    closed = is_closed(F.col("window_end"), F.col("_final"), GRACE_SECONDS)
+    return minutes.filter((F.col("heart_rate") > 0) & closed).drop("_final")
 
 
 def pulse_lateness_report(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -55,6 +55,7 @@ TOPICS: dict[str, T.StructType] = {
     ),
     "tweets": _topic(T.StructField("record_key", T.BinaryType()), _s("value")),
     "user_names": _topic(_s("value")),
+    "sentiment_records": _topic(T.StructField("value", T.BinaryType())),
 }
 
 # Payload fields of a decoded post, with their wire names (upper camel case).

@@ -74,3 +74,12 @@ def test_heartbeats_without_a_time_are_counted(spark):
     out = f"{base}/timed"
     assert vitals.write_event_times(spark, base, out) == {"timed": 2, "untimed": 1}
     assert sorted(r["seq"] for r in spark.read.parquet(out).collect()) == [2, 3]
+
+
+def test_a_minute_stays_open_until_every_partition_of_the_patient_has_passed_it(spark):
+    beat = lambda second, partition, who="p": {
+        "patient_id": who, "timestamp": _iso(DAY + dt.timedelta(seconds=second)), "src_partition": partition}
+    rows = [beat(5, 0), beat(90, 0, "q"), beat(65, 1)]
+    assert vitals.heart_rate_per_minute(spark, landing(spark, {"pulse_events": rows})).collect() == []
+    closed = vitals.heart_rate_per_minute(spark, landing(spark, {"pulse_events": [*rows, beat(75, 1, "q")]})).collect()
+    assert [(r["patient_id"], r["heart_rate"]) for r in closed] == [("p", 1)]

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.sources.topics import load_records, read_topic_stream
+from eventide.streaming.runners import each_record_once, insert_batches, start_foreach_batch
 
 
 def greeting(value: Column) -> Column:
@@ -24,16 +25,14 @@ def greeting_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def start_greeting_stream(spark: SparkSession, input_dir: str, output_dir: str,
                           checkpoint_dir: str, available_now: bool = True):
-    """Streaming version: read the user topic with its declared schema and append
-    greetings to an output folder. The checkpoint makes a restart resume where
-    it stopped without repeating output; delivery copies are removed per
-    ``seq``, however late they come.
+    """Streaming version: append a greeting to a table folder for each user record.
+
+    The checkpoint makes a restart resume where it stopped without repeating output;
+    delivery copies are dropped, however late they come.
     """
-    stream = read_topic_stream(spark, input_dir, "user_names")
-    deduped = stream.dropDuplicates(["seq"])
-    query = (greet(deduped).writeStream.format("parquet")
-             .option("path", output_dir)
-             .option("checkpointLocation", checkpoint_dir)
-             .outputMode("append"))
-    query = query.trigger(availableNow=True) if available_now else query
-    return query.start()
+    def write(batch: DataFrame, batch_id: int) -> None:
+        insert_batches(output_dir)(greet(batch), batch_id)
+
+    return start_foreach_batch(read_topic_stream(spark, input_dir, "user_names"),
+                               each_record_once(f"{checkpoint_dir}/seen", write), checkpoint_dir,
+                               available_now=available_now)

@@ -34,17 +34,24 @@ OUTLIER_SIGMAS = 3.0
 PERCENTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
-def with_event_time(df: DataFrame, collapse_copies: bool = False) -> DataFrame:
+def with_event_time(df: DataFrame, collapse_copies: bool = False,
+                    carried: DataFrame | None = None) -> DataFrame:
     """Event time from the ``timestamp`` text, falling back to the partition's stream time.
 
     Adds ``parsed_time``, ``event_time``, ``time_source`` and ``stream_time``
     (largest event time so far in the partition, the record included). Rows
     with neither a parsed nor a fallback time keep a null ``event_time``.
-    ``collapse_copies`` removes delivery copies in the same shuffle.
+    ``collapse_copies`` removes delivery copies in the same shuffle. ``carried``
+    (src_partition, carried_time) is the stream time that earlier records left behind,
+    one row per log partition.
     """
     df = df.withColumn("parsed_time", parse_iso_instant(F.col("timestamp")))
     df = with_stream_time(df, "parsed_time", out="stream_time", before_out="_prior_time",
                           collapse_copies=collapse_copies)
+    if carried is not None:
+        df = df.join(F.broadcast(carried), "src_partition", "left").withColumns({
+            "stream_time": F.greatest("stream_time", "carried_time"),
+            "_prior_time": F.greatest("_prior_time", "carried_time")}).drop("carried_time")
     source = F.when(F.col("parsed_time").isNotNull(), F.lit("payload")).when(
         F.col("_prior_time").isNotNull(), F.lit("stream_time"))
     return (df.withColumn("event_time", F.coalesce("parsed_time", "_prior_time"))

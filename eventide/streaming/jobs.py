@@ -5,10 +5,10 @@ Each function starts a checkpointed query over a topic folder and returns the
 what is there and stops, so a scheduler can run it repeatedly; a restart
 resumes from the checkpoint without repeating output.
 
-Watermarks are per query (the largest event time seen minus the delay), not
-per log partition; with data fed in arrival order they close windows as the
-batch jobs do. A record is late when its window has closed. Delivery copies are removed
-inside the state of their window, or by ``seq`` where a job has no windows.
+Where a job uses Spark's watermark, it is per query (the largest event time seen
+minus the delay), not per log partition; with data fed in arrival order it closes
+windows as the batch jobs do. Delivery copies are removed inside the state of their
+window, or by the log offsets that were seen (``runners.each_record_once``).
 """
 
 from __future__ import annotations
@@ -23,11 +23,12 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from eventide.functions.time import add_seconds, parse_iso_instant
 from eventide.operators.topk import top_k_distinct
-from eventide.operators.windows import window_label
+from eventide.operators.windows import is_closed, is_late, window_label, with_tumbling_window
 from eventide.plans import games, orders as order_plans, vitals
 from eventide.sources.topics import read_topic_stream
 from eventide.streaming.runners import (
-    insert_new_batches, start_append, start_foreach_batch, stored_rows, upsert_batches,
+    add_batches, each_record_once, held_before, insert_batches, inserted_before, read_insert_table,
+    read_upsert_table, start_append, start_foreach_batch, stored_rows, upsert_batches,
 )
 
 
@@ -67,20 +68,58 @@ def heart_rate_per_minute_stream(spark: SparkSession, input_dir: str, output_dir
                                  checkpoint: str, available_now: bool = True):
     """Heartbeats per patient and closed minute (15 s grace), appended once per window.
 
-    Beats whose payload time cannot be read are left out: the fallback to the
-    partition's stream time is a batch rule.
+    As in the batch job, each log partition has a stream time of its own, which stands in for
+    unreadable times and decides what is late, and a minute closes once every partition of the
+    patient has passed it. Open minutes, the partitions' times and the patients' partitions are
+    carried from batch to batch below ``checkpoint``. Files must come in arrival order.
     """
     beats = read_topic_stream(spark, input_dir, "pulse_events")
-    beats = (beats.withColumn("event_time", parse_iso_instant(F.col("timestamp")))
-             .withWatermark("event_time", f"{vitals.GRACE_SECONDS} seconds"))
-    beats = _keyed(beats, "patient_id", "event_time")
-    w = F.window("event_time", f"{vitals.WINDOW_SECONDS} seconds")
-    counts = beats.groupBy("patient_id", w.alias("w")).agg(
-        F.size(F.collect_set("seq")).cast("long").alias("heart_rate"),
-        F.max("event_time").alias("last_beat_time"))
-    out = counts.select("patient_id", F.col("w.start").alias("window_start"),
-                        F.col("w.end").alias("window_end"), "heart_rate", "last_beat_time")
-    return start_append(out, output_dir, checkpoint, available_now=available_now)
+    return start_foreach_batch(
+        beats, each_record_once(f"{checkpoint}/seen", _merge_minutes(output_dir, f"{checkpoint}/held")),
+        checkpoint, available_now=available_now)
+
+
+def _merge_minutes(output_dir: str, held: str):
+    """``foreachBatch`` function that counts new beats and appends the minutes they close."""
+    grace = vitals.GRACE_SECONDS
+    minute = ["patient_id", "window_start", "window_end"]
+
+    def joined(old: DataFrame | None, new: DataFrame) -> DataFrame:
+        return new if old is None else new.unionByName(old)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        carried, patients, open_ = (held_before(spark, f"{held}/{table}", batch_id)
+                                    for table in ("times", "patients", "minutes"))
+        beats = vitals.with_event_time(batch, carried=carried).filter(F.col("event_time").isNotNull())
+        beats = with_tumbling_window(beats, "event_time", vitals.WINDOW_SECONDS).persist()
+        times = joined(carried, beats.select("src_partition", F.col("stream_time").alias("carried_time")))
+        times = times.groupBy("src_partition").agg(F.max("carried_time").alias("carried_time"))
+        own = beats.filter(F.col("patient_id").isNotNull())
+        # Up to ``passed`` a patient's minutes have been appended, and later beats of them are late.
+        places = joined(patients, own.select("patient_id", "src_partition", F.lit(None).cast("timestamp").alias("passed")))
+        places = (places.groupBy("patient_id", "src_partition").agg(F.max("passed").alias("passed"))
+                  .join(F.broadcast(times), "src_partition"))
+        ends = places.groupBy("patient_id").agg(F.max("passed").alias("before"), F.min("carried_time").alias("final"))
+        ends = ends.withColumn("passed", F.greatest("before", "final")).drop("final")
+        late = is_late(F.col("window_end"), F.col("stream_time"), grace)
+        new = own.filter(~late).groupBy(*minute).agg(
+            F.count(F.lit(1)).alias("heart_rate"), F.max("event_time").alias("last_beat_time"))
+        gone = F.coalesce(is_closed(F.col("window_end"), F.col("before"), grace), F.lit(False))
+        minutes = (joined(open_, new).groupBy(*minute).agg(
+            F.sum("heart_rate").alias("heart_rate"), F.max("last_beat_time").alias("last_beat_time"))
+            .join(ends, "patient_id").filter(~gone)
+            .withColumn("closed", is_closed(F.col("window_end"), F.col("passed"), grace)).persist())
+        columns = [*minute, "heart_rate", "last_beat_time"]
+        insert_batches(output_dir)(minutes.filter("closed").select(*columns), batch_id)
+        insert_batches(f"{held}/minutes")(minutes.filter(~F.col("closed")).select(*columns), batch_id)
+        insert_batches(f"{held}/patients")(
+            places.drop("passed", "carried_time").join(ends.drop("before"), "patient_id"), batch_id)
+        insert_batches(f"{held}/times")(times, batch_id)
+        minutes.unpersist()
+        beats.unpersist()
+
+    return merge
 
 
 def vitals_alerts_stream(spark: SparkSession, pulses_dir: str, temps_dir: str, output_dir: str,
@@ -126,33 +165,77 @@ def order_payment_status_stream(spark: SparkSession, orders_dir: str, payments_d
                                 output_dir: str, checkpoint: str, available_now: bool = True):
     """Orders left-joined to valid payments 0 to 10 minutes later, appended as they settle.
 
-    A match is emitted when the payment arrives; an order without a match is
-    emitted with null payment columns once its ten-minute window has closed on
-    both inputs. The watermark delay covers the whole match window, so an
-    out-of-order payment inside its order's window is still matched.
+    A pair is appended when its second record arrives, however late. An order without a match is
+    appended with null payment columns once its ten minutes lie before the latest record of both
+    topics; should a payment still come for it, ``read_order_payment_status`` leaves that row out.
     """
-    delay = f"{order_plans.MATCH_WINDOW_SECONDS} seconds"
-    o = (read_topic_stream(spark, orders_dir, "order_events")
-         .withWatermark("record_ts", delay).dropDuplicatesWithinWatermark(["seq"])
-         .filter(F.col("record_key").isNotNull())
-         .select(F.col("seq").alias("order_seq"), F.col("record_key").alias("order_id"),
-                 F.col("record_ts").alias("order_ts"), "customer_id",
-                 F.col("amount").alias("order_amount"), F.col("status").alias("order_status")))
-    p = (read_topic_stream(spark, payments_dir, "payment_events")
-         .withWatermark("record_ts", delay).dropDuplicatesWithinWatermark(["seq"])
-         .filter(F.col("payment_id").isNotNull() & F.col("order_id").isNotNull())
-         .select(F.col("seq").alias("payment_seq"), F.col("order_id").alias("payment_order_id"),
-                 F.col("record_ts").alias("payment_ts"), "payment_id",
-                 F.col("amount").alias("payment_amount"), F.col("status").alias("payment_status"),
-                 "method"))
+    envelope = ["src_partition", "src_offset", "record_ts"]
+    o = read_topic_stream(spark, orders_dir, "order_events").select(
+        F.lit("order").alias("topic"), *envelope, F.struct(
+            F.col("seq").alias("order_seq"), F.col("record_key").alias("order_id"), F.col("record_ts").alias("order_ts"),
+            "customer_id", F.col("amount").alias("order_amount"), F.col("status").alias("order_status")).alias("order"))
+    p = read_topic_stream(spark, payments_dir, "payment_events").select(
+        F.lit("payment").alias("topic"), *envelope, F.struct(
+            F.col("seq").alias("payment_seq"), F.col("order_id").alias("payment_order_id"),
+            F.col("record_ts").alias("payment_ts"), "payment_id", F.col("amount").alias("payment_amount"),
+            F.col("status").alias("payment_status"), "method").alias("payment"))
+    return start_foreach_batch(
+        o.unionByName(p, allowMissingColumns=True),
+        each_record_once(f"{checkpoint}/seen", _match_payments(output_dir, f"{checkpoint}/held"), ("topic", "src_partition")),
+        checkpoint, available_now=available_now)
+
+
+def _match_payments(output_dir: str, held: str):
+    """``foreachBatch`` function that pairs new orders and payments with each other and the kept ones."""
+    reach = order_plans.MATCH_WINDOW_SECONDS
     cond = ((F.col("order_id") == F.col("payment_order_id"))
-            & (F.col("payment_ts") >= F.col("order_ts"))
-            & (F.col("payment_ts") <= add_seconds(F.col("order_ts"), order_plans.MATCH_WINDOW_SECONDS)))
-    joined = o.join(p, cond, "leftOuter")
-    out = joined.select("order_seq", "order_id", "customer_id", "order_amount", "order_status",
-                        "payment_seq", "payment_id", "payment_amount", "payment_status", "method",
-                        order_plans.join_status(F.col("payment_status")).alias("join_status"))
-    return start_append(out, output_dir, checkpoint, available_now=available_now)
+            & F.col("payment_ts").between(F.col("order_ts"), add_seconds(F.col("order_ts"), reach)))
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        o = batch.filter("topic = 'order'").select("order.*").filter(F.col("order_id").isNotNull())
+        p = batch.filter("topic = 'payment'").select("payment.*").filter(
+            F.col("payment_id").isNotNull() & F.col("payment_order_id").isNotNull())
+        times = o.select(F.unix_micros("order_ts").alias("t")).union(p.select(F.unix_micros("payment_ts")))
+        first, last = times.agg(F.min("t"), F.max("t")).first()
+        before = held_before(spark, f"{held}/end", batch_id)
+        end = max(last or 0, before.first()["end"] if before is not None else 0)
+
+        def kept(table: str, ts: str) -> DataFrame | None:
+            """Earlier records that are near enough in time to match one of the batch."""
+            rows = inserted_before(spark, f"{held}/{table}", batch_id)
+            near = F.unix_micros(ts).between((first or 0) - reach * 1_000_000, (last or 0) + reach * 1_000_000)
+            return None if rows is None else rows.filter(near)
+
+        old_orders, old_payments = kept("orders", "order_ts"), kept("payments", "payment_ts")
+        pairs = o.join(p if old_payments is None else p.unionByName(old_payments), cond)
+        if old_orders is not None:
+            pairs = pairs.unionByName(old_orders.join(p, cond))
+        pairs = pairs.persist()
+        state = held_before(spark, f"{held}/waiting", batch_id)
+        waiting = (o if state is None else o.unionByName(state)).join(pairs.select("order_seq"), "order_seq", "left_anti")
+        closed = F.unix_micros("order_ts") + reach * 1_000_000 < end
+        waiting = waiting.persist()
+        rows = pairs.unionByName(waiting.filter(closed), allowMissingColumns=True)
+        insert_batches(output_dir)(rows.select(
+            *[c for c in order_plans.STATUS_COLUMNS if c != "join_status"],
+            order_plans.join_status(F.col("payment_status")).alias("join_status")), batch_id)
+        insert_batches(f"{held}/waiting")(waiting.filter(~closed), batch_id)
+        insert_batches(f"{held}/end")(spark.createDataFrame([(end,)], "end long"), batch_id)
+        insert_batches(f"{held}/orders")(o, batch_id)
+        insert_batches(f"{held}/payments")(p, batch_id)
+        waiting.unpersist()
+        pairs.unpersist()
+
+    return merge
+
+
+def read_order_payment_status(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Every pair, and the orders that have none so far and whose ten minutes are over."""
+    rows = read_insert_table(spark, table_dir)
+    pairs = rows.filter(F.col("payment_seq").isNotNull())
+    alone = rows.filter(F.col("payment_seq").isNull())
+    return pairs.unionByName(alone.join(pairs.select("order_seq"), "order_seq", "left_anti"))
 
 
 def latest_table_stream(spark: SparkSession, input_dir: str, topic: str, table_dir: str,
@@ -173,29 +256,63 @@ def latest_table_stream(spark: SparkSession, input_dir: str, topic: str, table_d
 def count_by_key_stream(spark: SparkSession, input_dir: str, table_dir: str, checkpoint: str,
                         available_now: bool = True):
     """Records per record key, kept as a table upserted with every changed count."""
-    rows = _records(read_topic_stream(spark, input_dir, "model_records"))
-    counts = (rows.filter(F.col("record_key").isNotNull())
-              .groupBy("record_key").agg(F.count(F.lit(1)).alias("count")))
-    return start_foreach_batch(counts, upsert_batches(table_dir, ["record_key"], []), checkpoint,
-                               output_mode="update", available_now=available_now)
+    rows = read_topic_stream(spark, input_dir, "model_records").select("src_partition", "src_offset", "record_key")
+    count = lambda batch: (batch.filter(F.col("record_key").isNotNull())
+                           .groupBy("record_key").agg(F.count(F.lit(1)).alias("count")))
+    return start_foreach_batch(
+        rows, each_record_once(f"{checkpoint}/seen", add_batches(table_dir, ["record_key"], count)), checkpoint,
+        available_now=available_now)
 
 
 def customer_summary_stream(spark: SparkSession, input_dir: str, table_dir: str,
                             checkpoint: str, available_now: bool = True):
     """Customer summary kept as a table upserted per customer on every change.
 
-    Read it back with ``read_upsert_table(spark, table_dir, ["customer_id"], [])``.
+    Read it back with ``read_customer_summary``.
     """
-    rows = _records(read_topic_stream(spark, input_dir, "order_events"))
+    rows = read_topic_stream(spark, input_dir, "order_events")
     completed = F.when(F.col("status") == "COMPLETED", F.coalesce(F.col("amount"), F.lit(0.0)))
-    summary = (rows.groupBy(F.coalesce(F.col("customer_id"), F.lit(order_plans.UNKNOWN_CUSTOMER))
-                            .alias("customer_id"))
-               .agg(F.coalesce(F.sum(completed), F.lit(0.0)).alias("total_amount"),
-                    F.count(F.lit(1)).alias("_n"))
-               .select("customer_id", "total_amount", F.col("_n").cast("int").alias("order_count"),
-                       (F.col("total_amount") / F.col("_n")).alias("avg_order_value")))
-    return start_foreach_batch(summary, upsert_batches(table_dir, ["customer_id"], []), checkpoint,
-                               output_mode="update", available_now=available_now)
+    customer = F.coalesce(F.col("customer_id"), F.lit(order_plans.UNKNOWN_CUSTOMER))
+    sums = lambda batch: batch.groupBy(customer.alias("customer_id")).agg(
+        F.coalesce(F.sum(completed), F.lit(0.0)).alias("total_amount"), F.count(F.lit(1)).alias("order_count"))
+    return start_foreach_batch(
+        rows, each_record_once(f"{checkpoint}/seen", add_batches(table_dir, ["customer_id"], sums)), checkpoint,
+        available_now=available_now)
+
+
+def read_customer_summary(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The customer summary as the batch job gives it, from the table of the stream."""
+    table = read_upsert_table(spark, table_dir, ["customer_id"], [])
+    return table.select("customer_id", "total_amount", F.col("order_count").cast("int").alias("order_count"),
+                        (F.col("total_amount") / F.col("order_count")).alias("avg_order_value"))
+
+
+def order_status_board_stream(spark: SparkSession, input_dir: str, table_dir: str, checkpoint: str,
+                              available_now: bool = True):
+    """Current orders and their amount per status, kept as a table upserted per status.
+
+    Each batch adds what its orders bring to and take from the statuses; the orders' last
+    records are carried below ``checkpoint``. Files must come in arrival order. Read it with
+    ``read_upsert_table(spark, table_dir, ["status"], [])``.
+    """
+    rows = read_topic_stream(spark, input_dir, "order_events")
+    latest = f"{checkpoint}/held"
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        new = batch.select("record_key", "seq", "amount", "status").filter(F.col("record_key").isNotNull())
+        known = stored_rows(batch.sparkSession, latest, ["record_key"], before=batch_id)
+        # An order's last record comes first again, and what it once added is taken off.
+        last = None if known is None else known.join(new.select("record_key"), "record_key", "left_semi")
+        moves = order_plans.order_moves(new if last is None else new.unionByName(last))
+        if last is not None:
+            again = order_plans.order_moves(last)
+            moves = moves.unionByName(again.withColumns({"members": -F.col("members"), "amount": -F.col("amount")}))
+        sums = lambda _: moves.groupBy("status").agg(F.sum("members").alias("orders"), F.sum("amount").alias("amount"))
+        add_batches(table_dir, ["status"], sums)(batch, batch_id)
+        upsert_batches(latest, ["record_key"], ["seq"])(new, batch_id)
+
+    return start_foreach_batch(rows, each_record_once(f"{checkpoint}/seen", merge), checkpoint,
+                               available_now=available_now)
 
 
 def player_table_stream(spark: SparkSession, input_dir: str, table_dir: str, checkpoint: str,
@@ -229,9 +346,9 @@ def player_count_stream(spark: SparkSession, input_dir: str, table_dir: str, che
 
 def score_ingest_dedup_stream(spark: SparkSession, input_dir: str, table_dir: str,
                               checkpoint: str, available_now: bool = True):
-    """Land score events exactly once, merged into the table on (partition, offset)."""
+    """Land score events exactly once, told apart by log partition and offset."""
     rows = read_topic_stream(spark, input_dir, "score_events")
-    return start_foreach_batch(rows, insert_new_batches(table_dir, ["src_partition", "src_offset"]),
+    return start_foreach_batch(rows, each_record_once(f"{checkpoint}/seen", insert_batches(table_dir)),
                                checkpoint, available_now=available_now)
 
 
@@ -290,17 +407,19 @@ def player_history_stream(spark: SparkSession, input_dir: str, table_dir: str, c
     new change closes the version before it.
     """
     from eventide.plans.leaderboard import decode_player_values
-    rows = decode_player_values(read_topic_stream(spark, input_dir, "players"))
-    changes = (rows.filter(F.col("is_tombstone") | ~F.col("decode_error"))
-               .select("seq", "record_ts", "record_key", "is_tombstone", "id", "name"))
-    return start_foreach_batch(changes, insert_new_batches(table_dir, ["seq"]), checkpoint,
-                               available_now=available_now)
+
+    def insert(batch: DataFrame, batch_id: int) -> None:
+        rows = decode_player_values(batch).filter(F.col("is_tombstone") | ~F.col("decode_error"))
+        insert_batches(table_dir)(
+            rows.select("seq", "record_ts", "record_key", "is_tombstone", "id", "name"), batch_id)
+
+    return start_foreach_batch(read_topic_stream(spark, input_dir, "players"),
+                               each_record_once(f"{checkpoint}/seen", insert), checkpoint, available_now=available_now)
 
 
 def read_player_history(spark: SparkSession, table_dir: str) -> DataFrame:
     """Validity intervals of the player versions held in a change table."""
     from eventide.operators.joins import validity_intervals
-    from eventide.streaming.runners import read_insert_table
     intervals = validity_intervals(read_insert_table(spark, table_dir), ["record_key"],
                                    "record_ts", "seq")
     return intervals.filter(~F.col("is_tombstone")).select(
@@ -326,7 +445,6 @@ def read_order_payment_tables(spark: SparkSession, orders_table: str,
     ``record_key``, payments by ``valid_payment_table_stream``; reading them joins
     the latest snapshots, so a change on either side shows in the next read.
     """
-    from eventide.streaming.runners import read_upsert_table
     o = read_upsert_table(spark, orders_table, ["record_key"], ["seq"])
     p = read_upsert_table(spark, payments_table, ["order_id"], ["seq"])
     joined = o.join(p.select("order_id", "payment_id", F.col("status").alias("payment_status")),

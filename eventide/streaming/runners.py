@@ -5,8 +5,7 @@ every micro-batch writes a new folder ``<table>/batch=<id>/attempt=<uuid>``.
 A batch that already has a committed attempt (a ``_SUCCESS`` marker) is skipped
 when the stream replays it after a failure, so output is exactly once and
 nothing is ever deleted. Readers combine the folders -- the latest row per key
-for an upsert table, all rows for an insert-only table. ``compact`` writes the
-merged snapshot to a new folder when the batches grow many.
+for an upsert table, all rows for an insert-only table.
 """
 
 from __future__ import annotations
@@ -85,24 +84,76 @@ def upsert_batches(target: str, key_cols: list[str], order_cols: list[str]) -> C
     return write
 
 
-def insert_new_batches(target: str, key_cols: list[str]) -> Callable:
-    """``foreachBatch`` function that inserts only rows whose key is not yet in the table.
+def insert_batches(target: str) -> Callable:
+    """``foreachBatch`` function that adds the rows of each micro-batch to a table once."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        if not _committed(batch.sparkSession, target, batch_id):
+            batch.write.mode("errorifexists").parquet(_attempt_path(target, batch_id))
+    return write
+
 
-    Keys written by earlier batches are removed with an anti join on the key
-    columns alone (column pruning reads only those).
+def add_batches(target: str, key_cols: list[str], partial: Callable[[DataFrame], DataFrame]) -> Callable:
+    """``foreachBatch`` function that adds what ``partial`` counts or sums in each micro-batch.
+
+    ``partial`` turns rows into one row per key; its other columns are added to those that the
+    table holds for the key. Read the table with ``read_upsert_table(spark, target, key_cols, [])``.
     """
+    store = upsert_batches(target, key_cols, [])
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        new = partial(batch)
+        held = stored_rows(batch.sparkSession, target, key_cols, before=batch_id)
+        if held is not None:
+            held = held.join(new.select(*key_cols), key_cols, "left_semi").select(*new.columns)
+            new = new.unionByName(held).groupBy(*key_cols).agg(
+                *[F.sum(c).alias(c) for c in new.columns if c not in key_cols])
+        store(new, batch_id)
+    return write
+
+
+def each_record_once(seen: str, fn: Callable, partition_cols: tuple[str, ...] = ("src_partition",)) -> Callable:
+    """``foreachBatch`` function that gives ``fn`` each record once, however late it or a copy comes.
+
+    A log partition's offsets that have been seen are kept as bitmaps in ``seen``, one bit for
+    each record: every micro-batch adds those of the blocks of 32,768 offsets that it touched.
+    A batch that is replayed after a failure sees what it saw at first.
+    """
+    block = [*partition_cols, "_block"]
+
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        if _committed(spark, target, batch_id):
-            return
-        fresh = batch.dropDuplicates(key_cols)
-        if _exists(spark, f"{target}/{BATCH_COLUMN}=*/attempt=*/_SUCCESS"):
-            existing = _read_committed(spark, target).select(*key_cols)
-            fresh = fresh.join(existing, key_cols, "left_anti")
-        fresh.write.mode("errorifexists").parquet(_attempt_path(target, batch_id))
+        rows = batch.dropDuplicates([*partition_cols, "src_offset"]).withColumns({
+            "_block": F.bitmap_bucket_number("src_offset"), "_bit": F.bitmap_bit_position("src_offset")}).persist()
+        touched = rows.groupBy(*block).agg(F.bitmap_construct_agg("_bit").alias("bits"))
+        fresh = rows
+        if _exists(spark, f"{seen}/{BATCH_COLUMN}=*/attempt=*/_SUCCESS"):
+            older = (_read_committed(spark, seen).filter(F.col(BATCH_COLUMN) < batch_id)
+                     .join(touched.select(*block), block, "left_semi")
+                     .groupBy(*block).agg(F.bitmap_or_agg("bits").alias("_bits")))
+            byte = "cast(conv(hex(substring(_bits, cast(_bit div 8 as int) + 1, 1)), 16, 10) as int)"
+            known = F.expr(f"(shiftright({byte}, cast(_bit % 8 as int)) & 1) = 1")
+            fresh = rows.join(older, block, "left").filter(F.col("_bits").isNull() | ~known)
+        fn(fresh.select(*batch.columns), batch_id)
+        insert_batches(seen)(touched, batch_id)
+        rows.unpersist()
     return write
 
 
+def inserted_before(spark: SparkSession, target: str, batch_id: int) -> DataFrame | None:
+    """The rows that batches before ``batch_id`` inserted; None if there are none."""
+    if not _exists(spark, f"{target}/{BATCH_COLUMN}=*/attempt=*/_SUCCESS"):
+        return None
+    return _read_committed(spark, target).filter(F.col(BATCH_COLUMN) < batch_id).drop(BATCH_COLUMN, "attempt")
+
+
+def held_before(spark: SparkSession, target: str, batch_id: int) -> DataFrame | None:
+    """What the newest batch before ``batch_id`` wrote to a table that each batch writes anew."""
+    folders = {int(folder.split(f"/{BATCH_COLUMN}=")[-1].split("/")[0]): folder
+               for folder in _committed_folders(spark, target)}
+    earlier = [number for number in folders if number < batch_id]
+    return spark.read.parquet(folders[max(earlier)]) if earlier else None
+
+
 def read_upsert_table(spark: SparkSession, target: str, key_cols: list[str],
                       order_cols: list[str], deleted_col: str | None = None) -> DataFrame:
     """Current snapshot of an upsert table: the row with the greatest ``order_cols`` per key.
@@ -139,9 +190,3 @@ def start_foreach_batch(df: DataFrame, fn: Callable, checkpoint: str, output_mod
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
-
-
-def compact(spark: SparkSession, target: str, key_cols: list[str], order_cols: list[str],
-            snapshot: str) -> None:
-    """Write the merged snapshot of an upsert table to ``snapshot`` (a new folder)."""
-    read_upsert_table(spark, target, key_cols, order_cols).write.mode("errorifexists").parquet(snapshot)

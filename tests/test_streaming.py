@@ -3,7 +3,8 @@
 import json
 import tempfile
 
-from eventide.plans import leaderboard
+from compare import data_dir, differences
+from eventide.plans import leaderboard, orders, vitals
 from eventide.plans.greeting import start_greeting_stream
 from eventide.schemas import TOPICS
 from eventide.streaming import jobs
@@ -48,12 +49,12 @@ def test_game_minute_final_emits_each_window_once(spark):
 
 def test_greeting_stream_resumes_without_duplicates(spark):
     src, out, ckpt = _dir() + "/in", _dir() + "/out", _dir()
-    _append(spark, src, "user_names", [{"value": "Dawid", "record_ts": at(1)}])
+    _append(spark, src, "user_names", [{"value": "Ada", "record_ts": at(1)}])
     _run(start_greeting_stream(spark, src, out, ckpt))
     _run(start_greeting_stream(spark, src, out, ckpt))
     _append(spark, src, "user_names", [{"value": None, "record_ts": at(2)}])
     _run(start_greeting_stream(spark, src, out, ckpt))
-    assert sorted(r["greeting"] for r in spark.read.parquet(out).collect()) == ["Hello Dawid!", "Hello null!"]
+    assert sorted(r["greeting"] for r in spark.read.parquet(out).collect()) == ["Hello Ada!", "Hello null!"]
 
 
 def test_latest_table_and_exactly_once_landing(spark):
@@ -98,7 +99,7 @@ def test_order_payment_stream_matches_and_settles(spark):
     _append(spark, p_dir, "payment_events", [
         {"payment_id": "p1", "order_id": "A", "status": "SUCCESS", "record_ts": at(t0 + 300)}])
     _run(jobs.order_payment_status_stream(spark, o_dir, p_dir, out, ckpt))
-    # Later records on both inputs move the watermark past B's window.
+    # Later records show that B's window is over.
     _append(spark, o_dir, "order_events", [{"record_key": "Z", "order_id": "Z", "record_ts": at(t0 + 5000)}])
     _append(spark, p_dir, "payment_events", [{"payment_id": "pz", "order_id": "Z", "status": "FAILED",
                                               "record_ts": at(t0 + 5000)}])
@@ -305,3 +306,61 @@ def test_two_linked_streams_give_the_batch_leaderboard(spark):
         "product_id", "rank", "player_id", "player_name", "game_name", "score").collect()
     # The last score is still held by the watermark; it would not enter the top three anyway.
     assert sorted(tuple(r) for r in snap) == expected
+
+
+def test_records_count_once_whatever_their_age(spark):
+    src, table, ckpt = _dir() + "/in", _dir() + "/t", _dir()
+    rows = [{"seq": i, "src_offset": offset, "src_partition": part, "record_key": "k", "record_ts": at(1_000_000 - 900 * i)}
+            for i, (part, offset) in enumerate([(0, 0), (0, 1), (0, 32768), (0, 32769), (1, 1), (0, 70000), (1, 0)])]
+    for batch in (rows[:3], rows[1:5] + rows[:1], rows, rows[5:] * 2):
+        _append(spark, src, "model_records", batch)
+        _run(jobs.count_by_key_stream(spark, src, table, ckpt))
+    assert [r["count"] for r in read_upsert_table(spark, table, ["record_key"], []).collect()] == [len(rows)]
+
+
+def _slices(spark, topic, scale, n, partitions=None):
+    """A topic's rows in ``n`` slices by arrival, each with copies of the slice before."""
+    from pyspark.sql import functions as F
+    rows = spark.read.parquet(f"{data_dir(scale)}/{topic}.parquet")
+    size = rows.agg(F.max("seq")).first()[0] // n + 1
+    for k in range(n):
+        own = F.floor(F.col("seq") / size) == k
+        yield rows.filter(own | ((F.floor(F.col("seq") / size) == k - 1) & (F.col("seq") % 50 == 0)))
+
+
+def test_heart_rates_of_a_stream_equal_the_batch_job(spark):
+    """Unreadable times, late beats and partitions that lag behind, over several restarts."""
+    src, out, ckpt = _dir() + "/in", _dir() + "/out", _dir()
+    for rows in _slices(spark, "pulse_events", "sf0.001", 3):
+        rows.write.mode("append").parquet(src)
+        _run(jobs.heart_rate_per_minute_stream(spark, src, out, ckpt))
+    got = read_insert_table(spark, out).toPandas()
+    want = vitals.heart_rate_per_minute(spark, data_dir("sf0.001")).toPandas()
+    assert len(want) > 50 and differences(got[list(want.columns)], want) == []
+
+
+def test_payments_hours_late_still_match(spark):
+    """The stream gives the batch result with open windows, also for records far out of order."""
+    o_dir, p_dir, out, ckpt = _dir() + "/o", _dir() + "/p", _dir() + "/out", _dir()
+    orders_, payments_ = (list(_slices(spark, t, "sf0.001", 3)) for t in ("order_events", "payment_events"))
+    for o, p in zip(orders_, reversed(payments_)):  # payments come in the wrong order
+        o.write.mode("append").parquet(o_dir)
+        p.write.mode("append").parquet(p_dir)
+        _run(jobs.order_payment_status_stream(spark, o_dir, p_dir, out, ckpt))
+    got = jobs.read_order_payment_status(spark, out).toPandas()
+    want = orders.order_payment_status_open_windows(spark, data_dir("sf0.001")).toPandas()
+    assert len(want) > 100 and differences(got[list(want.columns)], want) == []
+
+
+def test_status_board_table_equals_a_recount(spark):
+    from pyspark.sql import functions as F
+    src, table, ckpt = _dir() + "/in", _dir() + "/t", _dir()
+    for rows in _slices(spark, "order_events", "sf0.001", 3):
+        rows.write.mode("append").parquet(src)
+        _run(jobs.order_status_board_stream(spark, src, table, ckpt))
+    got = {r["status"]: (r["orders"], float(r["amount"])) for r in read_upsert_table(spark, table, ["status"], []).collect()}
+    current = orders.order_latest_status(spark, data_dir("sf0.001")).groupBy(F.coalesce("status", F.lit("UNKNOWN")).alias("s"))
+    want = {r["s"]: (r["n"], r["a"]) for r in current.agg(
+        F.count(F.lit(1)).alias("n"), F.round(F.coalesce(F.sum("amount"), F.lit(0.0)), 6).alias("a")).collect()}
+    assert {k: v for k, v in got.items() if v[0]}.keys() == want.keys()
+    assert all(got[k][0] == v[0] and abs(got[k][1] - v[1]) < 1e-6 for k, v in want.items())

@@ -9,12 +9,8 @@ partition (see ``running.with_stream_time``). A window is *final* once
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from eventide.functions.time import MICROS_PER_SECOND, add_seconds, floor_time, time_bucket
 
@@ -116,93 +112,3 @@ def forward_range_aggregates(df: DataFrame, key_cols: list[str], ts_col: str,
         total = F.sum(expr).over(until_end) - F.coalesce(F.sum(expr).over(before), F.lit(0))
         cols[name] = F.when(count > 0, total) if kind == "sum" else count
     return both.withColumns(cols).filter("_fr_own").drop("_fr_bucket", "_fr_own", "_fr_t")
-
-
-DEBOUNCE_SCHEMA = T.StructType([
-    T.StructField("key", T.StringType()),
-    T.StructField("segment", T.LongType()),
-    T.StructField("buffer_start", T.TimestampType()),
-    T.StructField("updates", T.LongType()),
-    T.StructField("total", T.LongType()),
-    T.StructField("close_at", T.TimestampType()),
-    T.StructField("final_time", T.TimestampType()),
-    T.StructField("first_seq", T.LongType()),
-])
-
-
-def with_reset_segments(df: DataFrame, key_col: str, seq_col: str, ts_col: str,
-                        stream_time_col: str, hold_seconds: int, also: list | None = None) -> DataFrame:
-    """Cut each key's updates into segments that a debounce can process independently.
-
-    An update is a reset point when stream time at its arrival is at least
-    ``hold`` past every earlier update time of its key: any buffer opened
-    before it has closed, so it opens a fresh one whatever came before. Adds
-    ``segment`` (reset points so far, per key). The running maximum and the
-    running count are bucketed prefix aggregates, so a busy key is not one
-    task's work; a key whose updates never pause for ``hold`` stays one segment.
-    ``also`` adds further per-key running aggregates to the first pass.
-    """
-    from eventide.operators.running import RunningAgg, running_aggregates
-    prior = running_aggregates(df, [key_col], seq_col, [
-        RunningAgg("_prior_max_ts", "max", F.col(ts_col), inclusive=False)] + list(also or []))
-    reset = (F.col("_prior_max_ts").isNull()
-             | (F.col(stream_time_col) >= add_seconds(F.col("_prior_max_ts"), hold_seconds)))
-    flagged = prior.withColumn("_reset", reset.cast("long")).drop("_prior_max_ts")
-    return running_aggregates(flagged, [key_col], seq_col, [
-        RunningAgg("segment", "sum", F.col("_reset"))]).drop("_reset")
-
-
-def debounce_buffers(df: DataFrame, key_col: str, seq_col: str, ts_col: str,
-                     stream_time_col: str, total_col: str, final_time_col: str,
-                     hold_seconds: int, segment_col: str | None = None) -> DataFrame:
-    """Hold a key's updates and emit the latest one ``hold`` after the first held update.
-
-    A buffer opens at the time of an update that finds none open; later updates
-    join while stream time at their arrival is below ``open + hold``. Each
-    buffer's start depends on where the previous one closed, so the rule is a
-    sequential scan: rows are hash-partitioned by key (and ``segment_col``, see
-    :func:`with_reset_segments`), sorted, and streamed through ``mapInPandas``
-    Arrow batch by Arrow batch with one open buffer as the only state, so
-    memory stays bounded for any key size.
-
-    ``total_col`` is the key's running total at each update. One row per
-    buffer: ``key, segment, buffer_start, updates, total`` (the running total
-    after its last update), ``close_at``, ``final_time`` (the least final stream
-    time of its updates) and ``first_seq``. A buffer has been emitted when its key
-    has a later one, or when ``close_at`` is at or before the final times of its key.
-    """
-    hold = pd.Timedelta(seconds=hold_seconds)
-    segment = F.col(segment_col) if segment_col else F.lit(0)
-    data = (df.select(F.col(key_col).alias("k"), segment.cast("long").alias("g"),
-                      F.col(seq_col).alias("s"), F.col(ts_col).alias("t"),
-                      F.col(stream_time_col).alias("st"), F.col(total_col).alias("v"),
-                      F.col(final_time_col).alias("ft"))
-            .repartition("k", "g").sortWithinPartitions("k", "g", "s"))
-    names = DEBOUNCE_SCHEMA.fieldNames()
-
-    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        cur = None  # [(key, segment), start, updates, total, final_time, first_seq]
-        out: list = []
-
-        def row(b: list) -> tuple:
-            return (*b[0], b[1], b[2], b[3], b[1] + hold, b[4], b[5])
-
-        for pdf in batches:
-            for k, g, s, t, st, v, ft in zip(pdf["k"], pdf["g"], pdf["s"], pdf["t"], pdf["st"],
-                                             pdf["v"], pdf["ft"]):
-                ident = (k, int(g))
-                if cur is not None and cur[0] == ident and st < cur[1] + hold:
-                    cur[2] += 1
-                    cur[3] = int(v)
-                    cur[4] = min(cur[4], ft)
-                    continue
-                if cur is not None:
-                    out.append(row(cur))
-                cur = [ident, t, 1, int(v), ft, int(s)]
-            if out:
-                yield pd.DataFrame(out, columns=names)
-                out = []
-        if cur is not None:
-            yield pd.DataFrame([row(cur)], columns=names)
-
-    return data.mapInPandas(scan, DEBOUNCE_SCHEMA)

@@ -15,12 +15,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.time import add_seconds, hour_start, utc_day
+from eventide.operators.debounce import debounce_buffers
 from eventide.operators.joins import lookup_join
-from eventide.operators.running import RunningAgg, partition_final_time, with_stream_time
+from eventide.operators.running import (
+    RunningAgg, partition_final_time, running_aggregates, with_stream_time,
+)
 from eventide.operators.transforms import merge
 from eventide.operators.windows import (
-    debounce_buffers, forward_range_aggregates, is_late, window_label, with_reset_segments,
-    with_tumbling_window,
+    forward_range_aggregates, is_late, window_label, with_tumbling_window,
 )
 from eventide.plans.leaderboard import product_catalog
 from eventide.sources.sinks import write_topic
@@ -166,13 +168,10 @@ def game_total_debounce(spark: SparkSession, base_dir: str,
     # one row per log partition is small by construction.
     finals = partition_final_time(read_topic(spark, base_dir, TOPIC), "record_ts")
     df = df.filter(F.col("record_key").isNotNull()).join(F.broadcast(finals), "src_partition")
-    # Pauses of at least the hold time cut a key into independent segments; the
-    # key's running total is computed in the same pass.
-    df = with_reset_segments(df, "record_key", "seq", "record_ts", "stream_time", hold_seconds,
-                             also=[RunningAgg("running_total", "sum", F.col("points"))])
-    buffers = debounce_buffers(df, "record_key", "seq", "record_ts", "stream_time",
-                               "running_total", "final_stream_time", hold_seconds,
-                               segment_col="segment")
+    df = running_aggregates(df, ["record_key"], "seq", [
+        RunningAgg("running_total", "sum", F.col("points")), RunningAgg("position", "count", F.lit(1))])
+    buffers = debounce_buffers(df, "record_key", "seq", "record_ts", "stream_time", "running_total",
+                               "final_stream_time", "position", hold_seconds)
     # The next update closes a buffer, whichever log partition it comes from; a game's last
     # buffer closes when every partition with records of the game has passed its end.
     ends = buffers.groupBy("key").agg(F.max("first_seq").alias("_last"), F.min("final_time").alias("_final"))

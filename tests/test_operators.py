@@ -7,16 +7,16 @@ groups spanning buckets, empty buckets) is exercised.
 import datetime as dt
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
+from eventide.operators.debounce import debounce_buffers
 from eventide.operators.fold import Fold, fold_per_key
 from eventide.operators.joins import asof_join, range_join
 from eventide.operators.running import RunningAgg, running_aggregates, with_stream_time
 from eventide.operators.tables import signed_changes, with_neighbour
 from eventide.operators.topk import top_k_distinct
-from eventide.operators.windows import (
-    debounce_buffers, forward_range_aggregates, with_reset_segments,
-)
+from eventide.operators.windows import forward_range_aggregates
 
 T0 = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
 
@@ -184,40 +184,38 @@ def test_chunked_fold_equals_sequential_fold(spark):
     assert json.loads(whole["k"])["first"] == 2 and json.loads(whole["j"])["first"] == 6
 
 
-def test_debounce_matches_simulation(spark):
-    rnd = random.Random(8)
-    rows, st = [], None
-    for seq in range(1, 60):
-        t = ts(seq * 40 + rnd.randint(-30, 30))
-        st = t if st is None or t > st else st
-        rows.append((seq, rnd.choice("ab"), t, st, seq * 10))
-    final = rows[-1][3]
-    df = spark.createDataFrame([r + (final,) for r in rows],
-                               "seq long, k string, t timestamp, st timestamp, v long, ft timestamp")
-    df = running_aggregates(df, ["k"], "seq", [RunningAgg("total", "sum", F.col("v"))], bucket_rows=4)
-    segmented = with_reset_segments(df, "k", "seq", "t", "st", 300)
-    assert segmented.select("k", "segment").distinct().count() > 2
-    got = sorted((r["key"], r["buffer_start"], r["updates"], r["total"])
-                 for r in debounce_buffers(segmented, "k", "seq", "t", "st", "total", "ft", 300,
-                                           segment_col="segment").collect()
-                 if r["close_at"] <= r["final_time"])
-    hold = dt.timedelta(seconds=300)
-    expected, open_, running = [], {}, {}
-    for seq, k, t, st, value in rows:
-        running[k] = running.get(k, 0) + value
-        total = running[k]
+def _debounced(rows, hold):
+    """Buffers of (seq, key, time, stream time, total), replayed one after another."""
+    done, open_ = [], {}
+    for seq, k, t, st, total in rows:
         cur = open_.get(k)
-        if cur and st < cur[0] + hold:
-            cur[1] += 1
-            cur[2] = total
+        if cur and st < cur[1] + hold:
+            cur[2:] = cur[2] + 1, total
             continue
-        if cur:
-            expected.append((k, naive(cur[0]), cur[1], cur[2]))
-        open_[k] = [t, 1, total]
-    for k, cur in open_.items():
-        if cur[0] + hold <= final:
-            expected.append((k, naive(cur[0]), cur[1], cur[2]))
-    assert got == sorted(expected)
+        open_[k] = [k, t, 1, total]
+        done.append(open_[k])
+    return sorted(map(tuple, done))
+
+
+@pytest.mark.parametrize("block_rows", [1, 7, 1 << 16])
+def test_debounce_equals_a_sequential_replay_in_any_blocks(spark, block_rows):
+    """Stream times of two log partitions that drift apart; the key "a" never pauses."""
+    rnd = random.Random(8)
+    rows, st, total, position = [], [0, 0], {}, {}
+    for seq in range(1, 700):
+        part, k = rnd.randrange(2), rnd.choice("aaab")
+        t = 1_000_000 + seq * 20 + rnd.randint(-200, 60) - 400 * part
+        st[part] = max(st[part], t)
+        total[k], position[k] = total.get(k, 0) + seq, position.get(k, 0) + 1
+        rows.append((seq, k, t, st[part], total[k], position[k]))
+    df = spark.createDataFrame([(s, k, ts(t), ts(m), v, p, ts(st[0])) for s, k, t, m, v, p in rows],
+                               "seq long, k string, t timestamp, st timestamp, v long, p long, ft timestamp")
+    out = debounce_buffers(df, "k", "seq", "t", "st", "v", "ft", "p", 300, block_rows=block_rows)
+    got = sorted((r["key"], r["start"], r["updates"], r["total"]) for r in out.withColumn(
+        "start", F.unix_seconds("buffer_start")).collect())
+    base = int(spark.createDataFrame([(ts(0),)], "t timestamp").select(F.unix_seconds("t")).first()[0])
+    want = [(k, t + base, n, v) for k, t, n, v in _debounced([r[:5] for r in rows], 300)]
+    assert got == want and len(want) > 40
 
 
 def test_running_aggregates_collapse_copies(spark):

@@ -11,14 +11,14 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
-from collections.abc import Callable
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 from eventide.llm.units import UnitEncoder
 from eventide.llm.words import slices, text_bytes
@@ -193,26 +193,6 @@ class ByteBPE:
         return self.token_bytes[source], ends[offsets]
 
 
-def by_slices(column: pa.Array, code: Callable, unit: int = 1) -> pa.Array:
-    """``code`` applied to slices of the column's bytes, as one binary column.
-
-    It takes values of ``unit`` bytes with their row offsets and gives the same.
-    """
-    raw, offsets = text_bytes(column)
-    parts, ends, total = [], [np.zeros(1, np.int64)], 0
-    for first, last in slices(offsets):
-        own = raw[offsets[first]:offsets[last]]
-        values, at = code(own if unit == 1 else own.view(f"<u{unit}"),
-                          (offsets[first:last + 1] - offsets[first]) // unit)
-        parts.append(values)
-        ends.append(total + at[1:] * values.itemsize)
-        total = int(ends[-1][-1])
-    data = np.concatenate(parts) if parts else np.zeros(0, np.uint8)
-    out = pa.LargeBinaryArray.from_buffers(
-        pa.large_binary(), len(column), [None, pa.py_buffer(np.concatenate(ends)), pa.py_buffer(data)])
-    return out.cast(pa.binary())
-
-
 def read_ranks(path: str) -> bytes:
     with open(path, "rb") as file:
         return file.read()
@@ -234,41 +214,43 @@ def _codec(content: bytes, pattern: str) -> ByteBPE:
     return _codecs[key]
 
 
-def encode(spark: SparkSession, text: Column, ranks_path: str,
-           pattern: str = SPLIT_PATTERN) -> Column:
-    """Token ids of a text column as binary: little-endian unsigned 32-bit integers.
+def _binary(values: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """Runs of values as one binary column."""
+    at = pa.py_buffer((ends * values.itemsize).astype(np.int64))
+    return pa.Array.from_buffers(pa.large_binary(), len(ends) - 1, [None, at, pa.py_buffer(values)]).cast(pa.binary())
 
-    Null and empty texts have no ids. The rank file is read on the driver and broadcast;
-    its size is that of the vocabulary.
-    """
-    ranks = spark.sparkContext.broadcast(read_ranks(ranks_path))
-
-    @F.arrow_udf(BinaryType())
-    def ids_of(column: pa.Array) -> pa.Array:
-        return by_slices(column, _codec(ranks.value, pattern).encode)
 
-    return ids_of(text)
+def with_tokens(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN) -> DataFrame:
+    """Add ``ids`` and ``decoded`` to ``docs``, whose column ``text`` is encoded.
 
+    Ids are little-endian unsigned 32-bit integers; ``decoded`` has the bytes that they stand for.
+    Null and empty texts have no ids and no bytes. Columns with these names are replaced. The rank
+    file is read on the driver and broadcast; its size is that of the vocabulary. Texts go through
+    a worker in small slices, so that its memory doesn't follow the size of a batch.
+    """
+    ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
+    kept = docs.drop(*[c for c in docs.columns if c.lower() in ("ids", "decoded")])
 
-def decode(spark: SparkSession, ids: Column, ranks_path: str,
-           pattern: str = SPLIT_PATTERN) -> Column:
-    """Bytes of the text that ``encode`` gave these ids; null ids give no bytes."""
-    ranks = spark.sparkContext.broadcast(read_ranks(ranks_path))
-
-    @F.arrow_udf(BinaryType())
-    def bytes_of(column: pa.Array) -> pa.Array:
-        return by_slices(column, _codec(ranks.value, pattern).decode, unit=4)
+    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = _codec(ranks.value, pattern)
+        for batch in batches:
+            raw, offsets = text_bytes(batch.column("text"))
+            for first, last in slices(offsets):
+                ids, ends = codec.encode(raw[offsets[first]:offsets[last]], offsets[first:last + 1] - offsets[first])
+                own = batch.slice(first, last - first)
+                yield pa.RecordBatch.from_arrays(
+                    [*own.columns, _binary(ids, ends), _binary(*codec.decode(ids, ends))],
+                    [*batch.schema.names, "ids", "decoded"])
 
-    return bytes_of(ids)
+    return kept.mapInArrow(code, StructType([*kept.schema, StructField("ids", BinaryType()),
+                                             StructField("decoded", BinaryType())]))
 
 
 def token_digests(spark: SparkSession, base: str, ranks_path: str | None = None) -> DataFrame:
     """Encode and decode every document; report sizes and digests of ids and bytes."""
     path = ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     docs = spark.read.parquet(f"{base}/documents.parquet").select("doc_id", "text")
-    coded = docs.select("doc_id", encode(spark, F.col("text"), path).alias("ids"))
-    both = coded.withColumn("decoded", decode(spark, F.col("ids"), path))
-    return both.select(
+    return with_tokens(docs, path).select(
         "doc_id",
         F.floor(F.octet_length("ids") / 4).alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),

@@ -11,7 +11,7 @@ from collections.abc import Callable
 
 import numpy as np
 
-from eventide.llm.words import LOWER, prefix_hash, span_hash
+from eventide.llm.words import LOWER, word_hash
 
 _SPACE, _LETTER, _MARK, _OTHER, _FOREIGN = range(5)
 _CLASS = np.full(256, _OTHER, np.uint8)
@@ -20,7 +20,8 @@ _CLASS[65:91] = _CLASS[97:123] = _LETTER
 _CLASS[[b for b in b"""!"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"""]] = _MARK
 _CLASS[128:] = _FOREIGN
 
-_KEPT = 1 << 20
+#: Units that are remembered at once.
+_KEPT = 1 << 19
 
 
 class HashTable:
@@ -112,7 +113,7 @@ class UnitEncoder:
         self._clear()
 
     def _clear(self) -> None:
-        self.table = HashTable(21)
+        self.table = HashTable(20)
         self.count = 0
         self.first = np.zeros(_KEPT, np.int64)
         self.size = np.zeros(_KEPT, np.int32)
@@ -129,7 +130,7 @@ class UnitEncoder:
         start, end, rows = cut(raw, offsets, self.keep_space)
         if not len(start):
             return np.zeros(0, np.int32), np.zeros(len(offsets), np.int64)
-        keys = span_hash(prefix_hash(raw), start, end)
+        keys = word_hash(raw, start, end)
         entry = self.table.find(keys)
         new = np.flatnonzero(entry < 0)
         if self.count + len(new) > _KEPT - 1:

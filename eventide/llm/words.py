@@ -6,6 +6,8 @@ slices of a batch, so memory follows the slice and not the batch.
 
 from __future__ import annotations
 
+import ctypes
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -13,6 +15,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SLICE_BYTES = 1 << 18
+#: Longer words are hashed one by one, since ``span_hash`` gives some long ones the same hash.
+LONG_WORD = 512
 
 _SEED = np.random.Generator(np.random.PCG64(20240229))
 _BYTE_VALUE = _SEED.integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
@@ -31,6 +35,9 @@ NOT_SPACE[[9, 10, 11, 12, 13, 32]] = False
 ALPHANUMERIC = np.zeros(256, dtype=bool)
 ALPHANUMERIC[48:58] = ALPHANUMERIC[97:123] = ALPHANUMERIC[128:] = True
 
+#: Gives memory that was freed inside the heap back to the system, where the C library can do so.
+_trim = getattr(ctypes.CDLL(None), "malloc_trim", lambda _: 0)
+
 _powers: dict[int, np.ndarray] = {}
 
 
@@ -60,6 +67,7 @@ def text_bytes(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarr
     Memory that earlier batches of the worker no longer need goes back to the system first.
     """
     pa.default_memory_pool().release_unused()
+    _trim(0)
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
     if column.null_count:
@@ -96,6 +104,15 @@ def span_hash(sums: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarra
     return mix((sums[end] - sums[start]) * powers(_BASE_INVERSE, len(sums))[start])
 
 
+def word_hash(raw: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Hashes of words; different words differ in them, however long they are."""
+    out = span_hash(prefix_hash(raw), start, end)
+    for place in np.flatnonzero(end - start > LONG_WORD):
+        own = raw[start[place]:end[place]]
+        out[place] = int.from_bytes(hashlib.blake2b(own, digest_size=8).digest())
+    return out
+
+
 def split_words(raw: np.ndarray, offsets: np.ndarray, letters: np.ndarray
                 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start and end of each word, and the len+1 word offsets of the rows."""
@@ -120,7 +137,7 @@ def hashed_words(raw: np.ndarray, offsets: np.ndarray, letters: np.ndarray
     """A 64-bit hash per word in lower-case ASCII, and the word offsets of the rows."""
     lower = LOWER[raw]
     start, end, rows = split_words(lower, offsets, letters)
-    return span_hash(prefix_hash(lower), start, end), rows
+    return word_hash(lower, start, end), rows
 
 
 def shingles(words: np.ndarray, rows: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:

@@ -28,11 +28,10 @@ def test_byte_bpe_equals_library_and_decodes(spark):
     library = tiktoken.Encoding("own", pat_str=byte_bpe.SPLIT_PATTERN, special_tokens={},
                                 mergeable_ranks=byte_bpe.parse_ranks(byte_bpe.read_ranks(RANKS)))
     df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    coded = df.withColumn("ids", byte_bpe.encode(spark, F.col("text"), RANKS))
-    for row in coded.withColumn("back", byte_bpe.decode(spark, F.col("ids"), RANKS)).collect():
+    for row in byte_bpe.with_tokens(df.withColumn("IDs", F.lit(1)), RANKS).collect():
         text = texts[row["doc_id"]] or ""
         assert np.frombuffer(row["ids"], "<u4").tolist() == library.encode_ordinary(text)
-        assert bytes(row["back"]) == text.encode()
+        assert bytes(row["decoded"]) == text.encode()
 
 
 def test_token_files_hold_the_librarys_ids_in_order(spark):

@@ -108,7 +108,7 @@ def fit(labelled: DataFrame, shrinkage: float = SHRINKAGE) -> list[NormalClass]:
 
     Means and covariances come from sums that Spark adds up; no sample is taken. Other and
     null labels are left out. A class without rows takes the form of the other at the least
-    share, so that every document goes to the class that was seen.
+    share, so that every document goes to the class that was seen. Without rows there is no class.
     """
 
     def moments(batches):
@@ -128,7 +128,7 @@ def fit(labelled: DataFrame, shrinkage: float = SHRINKAGE) -> list[NormalClass]:
             .mapInArrow(moments, "label int, place int, value double")
             .groupBy("label", "place").agg(F.sum("value").alias("value")).toPandas())
     if rows.empty:
-        raise ValueError("no labelled documents to learn from")
+        return []
     found = {}
     for label, own in rows.groupby("label"):
         sums = own.sort_values("place")["value"].to_numpy()
@@ -143,7 +143,9 @@ def fit(labelled: DataFrame, shrinkage: float = SHRINKAGE) -> list[NormalClass]:
 
 
 def score(statistics_: Column, classes: list[NormalClass]) -> Column:
-    """Probability of class 1 from a column of statistics."""
+    """Probability of class 1 from a column of statistics; one half if nothing was learned."""
+    if not classes:
+        return F.lit(0.5)
 
     @F.arrow_udf("double")
     def probability(column: pa.Array) -> pa.Array:

@@ -89,3 +89,10 @@ def test_later_parts_of_a_dialogue_keep_the_system_message(spark):
                              "<|im_start|>assistant\nBye<|im_end|>\n")
     assert [later["text"][a:b] for a, b in later["mask"]] == ["Bye<|im_end|>\n"] and later["n_messages"] == 3
     assert rows[1, "ann", 0]["n_messages"] == 2 and rows[2, "ann", 1]["n_messages"] == 1
+
+
+def test_classifier_without_rows_or_labels(spark):
+    docs = spark.createDataFrame([(1, "some text")], "doc_id long, text string")
+    labels = spark.createDataFrame([], "doc_id long, label int")
+    assert score_documents(docs, labels).first()["score"] == 0.5
+    assert score_documents(docs.limit(0), labels).count() == 0

@@ -26,10 +26,12 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group linked by shared five-word sequences."""
-    linked = ngram_join.link_documents(docs, size=5, percent=80)
-    first = linked.where("doc_id <=> component_id").select(F.col("doc_id").alias("first")).distinct()
-    return (docs.join(first, F.col("doc_id").eqNullSafe(F.col("first")), "left_semi")
-            .dropDuplicates(["doc_id", "text"]))
+    # Different texts may share a doc_id, so each is named by its id and a digest, in order of ids.
+    name = F.concat(F.unhex(F.lpad(F.hex(F.coalesce("doc_id", F.lit(2**63 - 1)).cast("long")), 16, "0")),
+                    F.substring(F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256)), 1, 8))
+    linked = ngram_join.link_documents(docs.select(name.alias("doc_id"), "text"), size=5, percent=80)
+    first = linked.where("doc_id = component_id").select(F.col("doc_id").alias("first")).distinct()
+    return docs.join(first, name == F.col("first"), "left_semi").dropDuplicates(["doc_id", "text"])
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,9 +55,7 @@ def keep_untested(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each document, and whether they decode to its text."""
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    coded = docs.withColumn("ids", byte_bpe.encode(spark, F.col("text"), ranks))
-    decoded = byte_bpe.decode(spark, F.col("ids"), ranks)
-    return (coded.withColumn("decoded", decoded)
+    return (byte_bpe.with_tokens(docs, ranks)
             .withColumn("exact", F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary"))
             .withColumn("n_tokens", F.floor(F.octet_length("ids") / 4)).drop("text", "decoded"))
 

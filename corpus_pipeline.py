@@ -47,9 +47,13 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_untested(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out documents that repeat ten words in a row of a benchmark item."""
+    """Leave out documents that repeat ten words in a row of a benchmark item.
+
+    An item of fewer words removes nothing, since ordinary text may well have it.
+    """
     items = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    return pattern_search.find_passages(docs, items).where(F.size("hits") == 0).select(*docs.columns)
+    tested = F.exists("hits", lambda run: run["last"] - run["first"] + 1 >= pattern_search.WINDOW_WORDS)
+    return pattern_search.find_passages(docs, items).where(~tested).select(*docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -7,7 +7,8 @@ import pytest
 from compare import data_dir, differences, duckdb_frame
 from eventide.plans.oracles import oracle_queries
 
-PLAN_MODULES = ["games", "generic", "greeting", "ingest", "leaderboard", "orders", "tweets", "vitals"]
+PLAN_MODULES = ["games", "generic", "greeting", "ingest", "leaderboard", "orders", "sentiment", "tweets",
+                "vitals"]
 
 
 def job(name):

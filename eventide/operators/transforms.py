@@ -56,8 +56,9 @@ def merge(*streams: DataFrame) -> DataFrame:
 def co_locate(df: DataFrame, key_col: str, split_skew: bool = True) -> DataFrame:
     """Partition by a new key so rows of one key sit together for later grouping.
 
-    With ``split_skew`` (the default) this is a rebalance: adaptive execution
-    may split a partition that one hot key made oversized, so no single task
-    takes a third of the data; every other key stays whole in one partition.
+    With ``split_skew`` (the default) this is a rebalance: adaptive execution may
+    split a partition that one hot key made oversized, so no single task takes a
+    third of the data. The other keys of such a partition may then be split too;
+    with ``split_skew=False`` every key stays whole.
     """
     return df.hint("rebalance", key_col) if split_skew else df.repartition(key_col)

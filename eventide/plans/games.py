@@ -27,6 +27,7 @@ from eventide.operators.windows import (
 from eventide.plans.leaderboard import product_catalog
 from eventide.sources.sinks import write_topic
 from eventide.sources.topics import load_columns, load_records, read_topic
+from eventide.streaming.runners import upsert_batches
 
 TOPIC = "game_scores"
 # Window size, grace period and hold time of the score jobs, in seconds.
@@ -41,7 +42,7 @@ LIFETIME_START = datetime(2026, 3, 2, tzinfo=timezone.utc)
 TOP_GAMES_PER_HOUR = 3
 
 WINDOW_COLUMNS = ["window_key", "game_key", "window_start", "window_end", "total_score"]
-
+MINUTE_KEY = ["game_key", "window_start"]
 
 _COLUMNS = ["src_partition", "src_offset", "record_ts", "record_key", "score"]
 
@@ -114,6 +115,35 @@ def late_game_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     return late.select("seq", "game_key", "record_ts", "window_start", "stream_time")
 
 
+def game_minute_corrections(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Minutes whose published total lacks late records, with the total that includes them.
+
+    A record is late only when its minute had closed, so the records in time make up the
+    published total; it is null when all records of the minute were late.
+    """
+    in_time = F.sum(F.when(~F.col("late"), F.col("points")))
+    sums = scored_windows(spark, base_dir).groupBy("game_key", "window_start").agg(
+        in_time.alias("published_total"), F.count(F.when(F.col("late"), 1)).alias("late_records"),
+        F.sum("points").alias("corrected_total")).filter("late_records > 0")
+    return sums.select(window_label(F.col("game_key"), F.col("window_start")).alias("window_key"), "game_key",
+                       "window_start", "published_total", "late_records", "corrected_total")
+
+
+def publish_minutes(spark: SparkSession, base_dir: str, table_dir: str, run: int) -> None:
+    """Add the closed minutes to the stored totals as run number ``run``; a finished run isn't repeated.
+
+    Read them with ``read_upsert_table(spark, table_dir, ["game_key", "window_start"], [])``.
+    """
+    upsert_batches(table_dir, MINUTE_KEY, [])(game_minute_final(spark, base_dir), run)
+
+
+def merge_corrections(spark: SparkSession, base_dir: str, table_dir: str, run: int) -> None:
+    """Put the corrected totals in the place of the published ones, as a later run of ``publish_minutes``."""
+    corrected = game_minute_corrections(spark, base_dir).withColumn(
+        "window_end", add_seconds(F.col("window_start"), WINDOW_SECONDS)).withColumnRenamed("corrected_total", "total_score")
+    upsert_batches(table_dir, MINUTE_KEY, [])(corrected.select(*WINDOW_COLUMNS), run)
+
+
 def game_window_fetch(spark: SparkSession, base_dir: str, game_key: str = FETCH_GAME,
                       time_from: datetime = FETCH_FROM, time_to: datetime = FETCH_TO) -> DataFrame:
     """Window-store range query: one game's minute totals with start in [from, to]."""

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from eventide.functions.time import utc_day
 from eventide.operators.joins import asof_join, lookup_join, validity_intervals
+from eventide.operators.running import RunningAgg, running_aggregates
 from eventide.operators.sketches import approx_distinct
 from eventide.operators.tables import latest_per_key
 from eventide.operators.topk import top_k_distinct
@@ -23,6 +24,7 @@ from eventide.operators.windows import sessions
 from eventide.sources import json_codec as J
 from eventide.sources.keyed_lines import split_key_value
 from eventide.sources.topics import load_columns, load_records, read_topic
+from eventide.streaming.runners import insert_batches, inserted_before
 
 TOP_K = 3
 LOOKUP_PRODUCT = 10007
@@ -229,6 +231,44 @@ def leaderboard_top3(spark: SparkSession, base_dir: str, k: int = TOP_K) -> Data
     return _top(spark, base_dir, k)
 
 
+def leaderboard_changes(spark: SparkSession, base_dir: str, k: int = TOP_K) -> DataFrame:
+    """Every score that enters its product's top ``k`` on arrival, its rank, and the entry it pushes out.
+
+    An equal score never enters again, so only the first arrival of each distinct score is
+    looked at. The places of a board are filled as in an insertion sort: what stands in the
+    first place is the highest score so far, each arrival or the entry it displaces moves on
+    to the next place, and what falls out of the last one leaves. Each place is thus a running
+    maximum, which is computed in parallel over spans of ``seq``.
+    """
+    rows = _scored_versions(spark, base_dir, collapse=False)
+    firsts = rows.groupBy("product_id", "score").agg(
+        F.min("seq").alias("seq"), F.min_by("player_id", "seq").alias("player_id"),
+        F.min_by("_change_seq", "seq").alias("_change_seq"))
+    own = F.struct("score", "seq", "player_id")
+    board = firsts.withColumn("_moving", own)
+    for place in range(k):
+        held = f"_place{place}"
+        board = running_aggregates(board, ["product_id"], "seq",
+                                   [RunningAgg(held, "max", F.col("_moving"), inclusive=False)])
+        both = F.col(held).isNotNull() & F.col("_moving").isNotNull()
+        board = board.withColumn("_moving", F.when(both, F.least(held, "_moving")))
+    leaves = F.col("_moving")
+    higher = sum((F.coalesce((F.col(f"_place{i}.score") > F.col("score")).cast("int"), F.lit(0)) for i in range(k)), F.lit(1))
+    entered = board.filter(leaves.isNull() | (leaves["seq"] != F.col("seq"))).select(
+        "seq", "product_id", higher.cast("int").alias("rank"), "player_id", "score", "_change_seq",
+        leaves["seq"].alias("out_seq"), leaves["player_id"].alias("out_player_id"), leaves["score"].alias("out_score"))
+    return _named(spark, base_dir, entered).select(
+        "seq", "product_id", "game_name", "rank", "player_id", "player_name", "score", "out_seq", "out_player_id",
+        "out_score")
+
+
+def write_leaderboard_changes(spark: SparkSession, base_dir: str, out_dir: str, run: int) -> None:
+    """Append the changes that earlier runs haven't written yet; a finished run isn't repeated."""
+    changes = leaderboard_changes(spark, base_dir)
+    written = inserted_before(spark, out_dir, run)
+    insert_batches(out_dir)(changes if written is None else changes.join(written.select("seq"), "seq", "left_anti"), run)
+
+
 def leaderboard_lookup(spark: SparkSession, base_dir: str,
                        product_id: int = LOOKUP_PRODUCT) -> DataFrame:
     """Point query: the current top three of one product, or nothing.
@@ -300,6 +340,25 @@ def product_popularity_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     return sums.withColumn("rank", F.rank().over(order))
 
 
+def player_retention_cohorts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many of the players who started on a day came back on each later day, zeros included.
+
+    Events shrink to one row per player and day before anything else; copies don't matter.
+    """
+    df = load_columns(spark, base_dir, "score_events", ["record_ts", "player_id"], where=F.col("player_id").isNotNull())
+    days = df.select("player_id", utc_day(F.col("record_ts")).alias("day")).distinct()
+    cohorts = days.withColumn("cohort_day", F.min("day").over(Window.partitionBy("player_id")))
+    active = cohorts.groupBy("cohort_day", F.date_diff("day", "cohort_day").alias("day_offset")).agg(
+        F.count(F.lit(1)).alias("active"))
+    last = active.agg(F.max(F.date_add("cohort_day", F.col("day_offset"))).alias("_last"))
+    grid = active.filter("day_offset = 0").join(F.broadcast(last)).select(  # the last day is a single row
+        "cohort_day", F.col("active").alias("players"),
+        F.explode(F.sequence(F.lit(0), F.date_diff("_last", "cohort_day"))).alias("day_offset"))
+    back = F.coalesce("active", F.lit(0)).cast("long")
+    return grid.join(active, ["cohort_day", "day_offset"], "left").select(
+        "cohort_day", "day_offset", "players", back.alias("active"), (back / F.col("players")).alias("retention"))
+
+
 def player_sessions(spark: SparkSession, base_dir: str,
                     gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """Each player's activity sessions, split by more than ``gap`` of inactivity."""

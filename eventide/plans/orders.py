@@ -25,6 +25,8 @@ UNKNOWN_STATUS = "UNKNOWN"
 LOOKUP_CUSTOMER = "c-00-0000001"
 # Time bucket of the order/payment range joins (twice the match window).
 BUCKET_SECONDS = 1200
+# Amounts that differ by less are equal.
+HALF_A_CENT = 0.005
 
 ORDER_COLUMNS = ["record_ts", "record_key", "customer_id", "amount", "status"]
 STATUS_COLUMNS = ["order_seq", "order_id", "customer_id", "order_amount", "order_status", "payment_seq",
@@ -293,7 +295,45 @@ def _order_table(spark: SparkSession, base_dir: str) -> DataFrame:
     # Latest by seq: copies cannot change it, so no copy pass is needed.
     df = load_columns(spark, base_dir, "order_events", ORDER_COLUMNS)
     df = df.filter(F.col("record_key").isNotNull()).withColumnRenamed("record_key", "order_key")
-    return latest_per_key(df, ["order_key"], ["seq"], ["customer_id", "amount", "status"])
+    return latest_per_key(df, ["order_key"], ["seq"], ["record_ts", "customer_id", "amount", "status"])
+
+
+def _receipts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Successful current payments per order id: their number and the money they brought."""
+    df = load_columns(spark, base_dir, "payment_events", PAYMENT_COLUMNS, where=F.col("payment_id").isNotNull())
+    current = latest_per_key(df, ["payment_id"], ["seq"], ["order_id", "amount", "status"])
+    paid = current.filter((F.col("status") == "SUCCESS") & F.col("order_id").isNotNull())
+    return paid.groupBy(F.col("order_id").alias("paid_order")).agg(
+        F.count(F.lit(1)).alias("receipts"), F.coalesce(F.sum("amount"), F.lit(0.0)).alias("received"))
+
+
+def order_settlement_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each current order's amount against the money received for it, and money without an order."""
+    joined = _order_table(spark, base_dir).join(
+        _receipts(spark, base_dir), F.col("order_key") == F.col("paid_order"), "full")
+    received = F.coalesce("received", F.lit(0.0))
+    outcome = (F.when(F.col("order_key").isNull(), "NO_ORDER")
+               .when(F.col("receipts").isNull(), "UNPAID")
+               .when(F.col("amount").isNull(), "NO_AMOUNT")
+               .when(F.abs(received - F.col("amount")) < HALF_A_CENT, "SETTLED")
+               .when(received < F.col("amount"), "UNDERPAID").otherwise("OVERPAID"))
+    return joined.select(
+        F.coalesce("order_key", "paid_order").alias("order_key"), "customer_id", F.col("status").alias("order_status"),
+        F.col("amount").alias("due"), F.coalesce("receipts", F.lit(0)).cast("long").alias("receipts"),
+        received.alias("received"), outcome.alias("outcome"))
+
+
+def customer_360(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One profile row per customer: current orders, their value, money received and unpaid orders.
+
+    Payments are summed per order first, so an order with several payments counts once.
+    """
+    joined = _order_table(spark, base_dir).join(
+        _receipts(spark, base_dir), F.col("order_key") == F.col("paid_order"), "left")
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0.0))
+    return joined.groupBy(F.coalesce("customer_id", F.lit(UNKNOWN_CUSTOMER)).alias("customer_id")).agg(
+        F.count(F.lit(1)).alias("orders"), total("amount").alias("order_amount"), total("received").alias("paid_amount"),
+        F.count(F.when(F.col("receipts").isNull(), 1)).alias("unpaid_orders"), F.max("record_ts").alias("last_order_at"))
 
 
 def order_payment_tables(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -29,6 +29,8 @@ GRACE_SECONDS = 15
 MIN_BEATS = 100
 FEVER_ABOVE = 100.4
 JOIN_REACH_SECONDS = 60
+# Alerts at most this far apart belong to one episode.
+EPISODE_GAP_SECONDS = 300
 # Outlier rule: more than this many standard deviations from the patient's mean.
 OUTLIER_SIGMAS = 3.0
 PERCENTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -153,6 +155,25 @@ def _alerts(spark: SparkSession, base_dir: str, minutes: DataFrame) -> DataFrame
                         "temp_seq", "body_temp_time", "temperature", "unit")
 
 
+def vitals_alert_episodes(spark: SparkSession, base_dir: str, gap_seconds: int = EPISODE_GAP_SECONDS) -> DataFrame:
+    """Successive alerts of a patient as one episode; minutes more than ``gap`` apart start a new one.
+
+    Alerts are first summed up per minute, so the window over a patient has a row per alarming minute.
+    """
+    minutes = vitals_alerts(spark, base_dir).groupBy("patient_id", "window_start").agg(
+        F.count(F.lit(1)).alias("alerts"), F.max("heart_rate").alias("heart_rate"),
+        F.max("temperature").alias("temperature"))
+    order = Window.partitionBy("patient_id").orderBy("window_start")
+    before = F.lag("window_start").over(order)
+    starts = before.isNull() | (F.col("window_start") > add_seconds(before, gap_seconds))
+    numbered = minutes.withColumn("_starts", starts.cast("int")).withColumn("_episode", F.sum("_starts").over(order))
+    return numbered.groupBy("patient_id", "_episode").agg(
+        F.min("window_start").alias("episode_start"),
+        add_seconds(F.max("window_start"), WINDOW_SECONDS).alias("episode_end"),
+        F.count(F.lit(1)).alias("alert_minutes"), F.sum("alerts").alias("alerts"),
+        F.max("heart_rate").alias("max_heart_rate"), F.max("temperature").alias("max_temperature")).drop("_episode")
+
+
 def heart_rate_outliers(spark: SparkSession, base_dir: str,
                         sigmas: float = OUTLIER_SIGMAS) -> DataFrame:
     """Minutes whose heart rate is more than ``sigmas`` deviations from the patient's mean."""

@@ -13,15 +13,11 @@ window, or by the log offsets that were seen (``runners.each_record_once``).
 
 from __future__ import annotations
 
-import json
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from eventide.functions.time import add_seconds, parse_iso_instant
+from eventide.operators.joins import asof_join
 from eventide.operators.topk import top_k_distinct
 from eventide.operators.windows import is_closed, is_late, window_label, with_tumbling_window
 from eventide.plans import games, orders as order_plans, vitals
@@ -352,21 +348,6 @@ def score_ingest_dedup_stream(spark: SparkSession, input_dir: str, table_dir: st
                                checkpoint, available_now=available_now)
 
 
-def _merge_top(table_dir: str, k: int):
-    """``foreachBatch`` function that merges new scores into the stored top ``k`` per product."""
-    columns = ["product_id", "rank", "score", "seq", "player_id", "player_name", "game_name"]
-    store = upsert_batches(table_dir, ["product_id", "rank"], [])
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        held = stored_rows(batch.sparkSession, table_dir, ["product_id", "rank"], before=batch_id)
-        rows = batch if held is None else batch.unionByName(
-            held.select(*batch.columns).join(batch.select("product_id").distinct(), "product_id", "left_semi"))
-        store(top_k_distinct(rows, ["product_id"], "score", "seq",
-                             ["player_id", "player_name", "game_name"], k).select(*columns), batch_id)
-
-    return merge
-
-
 def sentiment_export_stream(spark: SparkSession, tweets_dir: str, output_dir: str,
                             checkpoint: str, schema_id: int = 1, available_now: bool = True):
     """Currency sentiment as framed Avro payloads, appended to an output topic folder.
@@ -454,126 +435,113 @@ def read_order_payment_tables(spark: SparkSession, orders_table: str,
                          F.col("amount").alias("order_amount"), "payment_id", "payment_status")
 
 
-ASOF_ROW = T.StructType([
-    T.StructField("seq", T.LongType()),
-    T.StructField("record_ts", T.TimestampType()),
-    T.StructField("player_id", T.LongType()),
-    T.StructField("product_id", T.LongType()),
-    T.StructField("score", T.DoubleType()),
-    T.StructField("matched", T.BooleanType()),
-    T.StructField("player_name", T.StringType()),
-])
-ASOF_STATE = T.StructType([T.StructField("versions", T.StringType()),
-                           T.StructField("pending", T.StringType())])
-_VERSION_COLS = ["ts", "seq", "is_tombstone", "name"]
-_SCORE_COLS = ["seq", "ts", "player_id", "product_id", "score"]
+def score_player_asof_stream(spark: SparkSession, scores_dir: str, players_dir: str, table_dir: str,
+                             checkpoint: str, available_now: bool = True):
+    """Every score with the player's name as the player table stood at the score's time, as a table.
 
+    A score is matched when it arrives, however late, with the changes known by then. A player
+    change that arrives after scores of its time replaces the versions they were matched with.
+    ``matched`` is false where no live version applies. Read the table with
+    ``read_upsert_table(spark, table_dir, ["seq"], [])``.
+    """
+    return _start_asof(spark, scores_dir, players_dir, checkpoint, available_now, _match_players(table_dir, f"{checkpoint}/held"))
 
-def _micros(series: pd.Series) -> pd.Series:
-    return pd.to_datetime(series, utc=True).astype("int64") // 1000
 
+def leaderboard_stream(spark: SparkSession, scores_dir: str, players_dir: str, landing_dir: str, scores_table: str,
+                       table_dir: str, checkpoint: str, k: int = 3, available_now: bool = True):
+    """Top ``k`` per product, kept as a table beside that of ``score_player_asof_stream``.
 
-def _as_json(rows: pd.DataFrame) -> str:
-    """Rows as JSON that gives back the same numbers and texts."""
-    return json.dumps([[None if pd.isna(x) else x.item() if hasattr(x, "item") else x for x in row]
-                       for row in rows.itertuples(index=False)])
+    New scores are merged with the stored boards of their products. Where a late player change
+    alters an earlier score, it may leave the board, so that product is ranked anew from
+    ``scores_table``. The product catalogue in ``landing_dir`` is read when the query starts.
+    Read the boards with ``read_leaderboard``.
+    """
+    match = _match_players(scores_table, f"{checkpoint}/held")
+    rank = _rank_products(spark, landing_dir, scores_table, table_dir, k)
 
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        match(batch, batch_id)
+        rank(batch_id)
 
-def _asof_state(update_key, batches, state):
-    """Per player key: hold scores until the watermark passes them, then match each
-    with the version in force at its time; keep only versions still needed.
+    return _start_asof(spark, scores_dir, players_dir, checkpoint, available_now, merge)
 
-    Times are kept as epoch microseconds in the state.
-    """
-    if state.exists:
-        versions = pd.DataFrame(json.loads(state.get[0]), columns=_VERSION_COLS)
-        pending = pd.DataFrame(json.loads(state.get[1]), columns=_SCORE_COLS)
-    else:
-        versions = pd.DataFrame(columns=_VERSION_COLS)
-        pending = pd.DataFrame(columns=_SCORE_COLS)
-    for pdf in batches:
-        pdf = pdf.assign(ts=_micros(pdf["ts"]))
-        changes = pdf[pdf["kind"] == "change"][_VERSION_COLS]
-        scores = pdf[pdf["kind"] == "score"][_SCORE_COLS]
-        versions = changes if versions.empty else pd.concat([versions, changes], ignore_index=True)
-        pending = scores if pending.empty else pd.concat([pending, scores], ignore_index=True)
-    pending = pending.drop_duplicates("seq")
-    watermark = int(state.getCurrentWatermarkMs()) * 1000
-    ts = pending["ts"].astype("int64")
-    ready, waiting = pending[ts <= watermark], pending[ts > watermark]
-    versions = versions.assign(ts=versions["ts"].astype("int64"), seq=versions["seq"].astype("int64"))
-    versions = versions.sort_values(["ts", "seq"]).reset_index(drop=True)
-    out = []
-    for row in ready.itertuples(index=False):
-        older = versions[versions["ts"] <= int(row.ts)]
-        hit = older.iloc[-1] if len(older) else None
-        live = hit is not None and not bool(hit["is_tombstone"])
-        out.append((int(row.seq), pd.Timestamp(int(row.ts), unit="us"),
-                    None if pd.isna(row.player_id) else int(row.player_id),
-                    None if pd.isna(row.product_id) else int(row.product_id),
-                    None if pd.isna(row.score) else float(row.score), live,
-                    hit["name"] if live else None))
-    # Versions at or before the watermark matter only as the last one of them.
-    old = versions[versions["ts"] <= watermark]
-    versions = pd.concat([old.tail(1), versions[versions["ts"] > watermark]], ignore_index=True)
-    state.update((_as_json(versions), _as_json(waiting)))
-    if len(waiting):
-        state.setTimeoutTimestamp(int(waiting["ts"].astype("int64").min()) // 1000 + 1)
-    yield pd.DataFrame(out, columns=ASOF_ROW.fieldNames())
-
-
-def score_player_asof_stream(spark: SparkSession, scores_dir: str, players_dir: str,
-                             output_dir: str, checkpoint: str, delay: str = "10 minutes",
-                             available_now: bool = True):
-    """Scores enriched with the player's name as the player table stood at the score's time.
-
-    Scores and player changes are one stream keyed by the player key. Each
-    key's state holds the versions still needed and the scores whose time the
-    watermark has not passed; a score is matched and emitted once the
-    watermark (largest time seen minus ``delay``) passes it, so a player
-    change up to ``delay`` late still counts. Every score is emitted once, with
-    ``matched`` false when no live version applies. A key's state is bounded by
-    what arrives for it within ``delay``: the versions newer than the
-    watermark plus one, and the scores not yet passed by it.
-    """
+
+def read_leaderboard(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The current boards, one row per product and rank."""
+    return read_upsert_table(spark, table_dir, ["product_id"], []).select("product_id", F.inline("board"))
+
+
+def _start_asof(spark: SparkSession, scores_dir: str, players_dir: str, checkpoint: str, available_now: bool, merge):
+    """Feed scores and player changes to ``merge`` as one stream, each record once."""
+    place = ["src_partition", "src_offset"]
+    scores = read_topic_stream(spark, scores_dir, "score_events").select(
+        F.lit("score").alias("topic"), *place, F.struct("seq", "record_ts", "player_id", "product_id", "score").alias("event"))
+    changes = read_topic_stream(spark, players_dir, "players").select(
+        F.lit("player").alias("topic"), *place, F.struct("seq", "record_ts", "record_key", "value").alias("change"))
+    return start_foreach_batch(
+        scores.unionByName(changes, allowMissingColumns=True),
+        each_record_once(f"{checkpoint}/seen", merge, ("topic", "src_partition")), checkpoint, available_now=available_now)
+
+
+def _match_players(table_dir: str, held: str):
+    """``foreachBatch`` function that matches new scores, and earlier ones that new changes concern."""
     from eventide.plans.leaderboard import decode_player_values
-    scores = (read_topic_stream(spark, scores_dir, "score_events")
-              .select(F.col("player_id").cast("string").alias("key"), F.lit("score").alias("kind"),
-                      F.col("record_ts").alias("ts"), "seq", "player_id", "product_id", "score",
-                      F.lit(None).cast("boolean").alias("is_tombstone"),
-                      F.lit(None).cast("string").alias("name")))
-    changes = decode_player_values(read_topic_stream(spark, players_dir, "players"))
-    changes = (changes.filter(F.col("is_tombstone") | ~F.col("decode_error"))
-               .select(F.col("record_key").alias("key"), F.lit("change").alias("kind"),
-                       F.col("record_ts").alias("ts"), "seq",
-                       F.lit(None).cast("long").alias("player_id"),
-                       F.lit(None).cast("long").alias("product_id"),
-                       F.lit(None).cast("double").alias("score"), "is_tombstone", "name"))
-    events = scores.unionByName(changes).withWatermark("ts", delay)
-    keyed = events.filter(F.col("key").isNotNull())
-    matched = keyed.groupBy("key").applyInPandasWithState(
-        _asof_state, ASOF_ROW, ASOF_STATE, "append", GroupStateTimeout.EventTimeTimeout)
-    return start_append(matched, output_dir, checkpoint, available_now=available_now)
-
-
-def leaderboard_from_enriched_stream(spark: SparkSession, enriched_dir: str, landing_dir: str,
-                                     table_dir: str, checkpoint: str, k: int = 3,
-                                     available_now: bool = True):
-    """Top three per product from the output of ``score_player_asof_stream``.
-
-    The two queries are linked by that output folder: the first matches every
-    score with the player version in force at its time, this one keeps the
-    live, complete, listed scores and merges each batch with the stored top ``k`` of its
-    products. Read it with ``read_upsert_table(spark, table_dir, ["product_id", "rank"], [])``.
-    """
-    from eventide.operators.joins import broadcast_if_small
-    from eventide.plans import leaderboard
-
-    catalog = broadcast_if_small(leaderboard.product_catalog(spark, landing_dir).select(
-        "product_key", F.col("name").alias("game_name")))
-    scores = (spark.readStream.schema(ASOF_ROW).parquet(enriched_dir)
-              .filter(F.col("matched") & F.col("product_id").isNotNull() & F.col("score").isNotNull()))
-    enriched = (scores.join(catalog, F.col("product_id").cast("string") == F.col("product_key"))
-                .select("product_id", "player_id", "player_name", "game_name", "score", "seq"))
-    return start_foreach_batch(enriched, _merge_top(table_dir, k), checkpoint,
-                               available_now=available_now)
+
+    def matched(events: DataFrame, changes: DataFrame, how: str) -> DataFrame:
+        return asof_join(events, changes, [("player_key", "change_key")], "record_ts", "change_ts", "change_seq", how=how)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        scores = batch.filter("topic = 'score'").select("event.*").withColumn("player_key", F.col("player_id").cast("string"))
+        decoded = decode_player_values(batch.filter("topic = 'player'").select("change.*"))
+        changes = decoded.filter(F.col("is_tombstone") | ~F.col("decode_error")).select(
+            F.col("record_key").alias("change_key"), F.col("record_ts").alias("change_ts"),
+            F.col("seq").alias("change_seq"), "is_tombstone", "name").persist()
+        older = inserted_before(spark, f"{held}/changes", batch_id)
+        known = changes if older is None else changes.unionByName(
+            older.join(scores.select(F.col("player_key").alias("change_key")), "change_key", "left_semi"))
+        rows = matched(scores, known, "left").withColumn("corrects", F.lit(False))
+        earlier = stored_rows(spark, table_dir, ["seq"], before=batch_id,
+                              of=changes.select(F.col("change_key").alias("player_key")))
+        if earlier is not None:
+            version = F.struct("change_ts", "change_seq")
+            again = matched(earlier.select(*scores.columns, version.alias("_before")), changes, "inner")
+            replaced = F.col("_before.change_seq").isNull() | (version > F.col("_before"))
+            rows = rows.unionByName(again.filter(replaced).drop("_before").withColumn("corrects", F.lit(True)))
+        live = F.coalesce(~F.col("is_tombstone"), F.lit(False))
+        upsert_batches(table_dir, ["seq"], [])(rows.select(
+            *scores.columns, "change_ts", "change_seq", live.alias("matched"),
+            F.when(live, F.col("name")).alias("player_name"), "corrects"), batch_id)
+        insert_batches(f"{held}/changes")(changes, batch_id)
+        changes.unpersist()
+
+    return merge
+
+
+def _rank_products(spark: SparkSession, landing_dir: str, scores_table: str, table_dir: str, k: int):
+    """Function that brings the boards up to date with what a batch wrote to ``scores_table``."""
+    from eventide.plans.leaderboard import product_catalog
+    catalog = product_catalog(spark, landing_dir).select("product_key", F.col("name").alias("game_name"))
+    entry = ["player_id", "player_name", "score", "seq"]
+    ranked = F.col("matched") & F.col("product_id").isNotNull() & F.col("score").isNotNull()
+
+    def rank(batch_id: int) -> None:
+        new = held_before(spark, scores_table, batch_id + 1).filter(F.col("product_id").isNotNull())
+        touched = new.groupBy("product_id").agg(F.max("corrects").alias("anew")).persist()
+        anew, added = (touched.filter(cond).select("product_id") for cond in ("anew", "NOT anew"))
+        rows = new.join(added, "product_id", "left_semi").filter(ranked).select("product_id", *entry)
+        whole = stored_rows(spark, scores_table, ["seq"], before=batch_id + 1, of=anew)
+        rows = rows.unionByName(whole.filter(ranked).select("product_id", *entry))
+        boards = stored_rows(spark, table_dir, ["product_id"], before=batch_id, of=added)
+        if boards is not None:
+            rows = rows.unionByName(boards.select("product_id", F.inline("board")).select("product_id", *entry))
+        top = top_k_distinct(rows, ["product_id"], "score", "seq", ["player_id", "player_name"], k).join(
+            catalog, F.col("product_id").cast("string") == F.col("product_key"))
+        # At most k entries reach the list; a product whose entries are all gone keeps an empty one.
+        lists = top.groupBy("product_id").agg(F.sort_array(F.collect_list(F.struct(
+            "rank", "player_id", "player_name", "game_name", "score", "seq"))).alias("board"))
+        upsert_batches(table_dir, ["product_id"], [])(
+            touched.select("product_id").join(lists, "product_id", "left"), batch_id)
+        touched.unpersist()
+
+    return rank

@@ -169,12 +169,18 @@ def read_upsert_table(spark: SparkSession, target: str, key_cols: list[str],
     return latest.drop(BATCH_COLUMN)
 
 
-def stored_rows(spark: SparkSession, target: str, key_cols: list[str],
-                before: int) -> DataFrame | None:
-    """The newest row per key from batches older than ``before``; None if there are none."""
+def stored_rows(spark: SparkSession, target: str, key_cols: list[str], before: int,
+                of: DataFrame | None = None) -> DataFrame | None:
+    """The newest row per key from batches older than ``before``; None if there are none.
+
+    ``of`` keeps the rows that agree with one of its rows in all its columns, which must
+    never change for a key; the others are left out before anything is shuffled by key.
+    """
     if not _exists(spark, f"{target}/{BATCH_COLUMN}=*/attempt=*/_SUCCESS"):
         return None
     rows = _read_committed(spark, target).drop("attempt").filter(F.col(BATCH_COLUMN) < before)
+    if of is not None:
+        rows = rows.join(of, of.columns, "left_semi")
     values = [c for c in rows.columns if c not in (*key_cols, BATCH_COLUMN)]
     return latest_per_key(rows, key_cols, [BATCH_COLUMN], values).drop(BATCH_COLUMN)
 

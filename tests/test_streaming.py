@@ -255,57 +255,69 @@ def test_heart_rate_stream_emits_closed_minutes(spark):
     assert rows == [("p", 3)]
 
 
-def test_asof_stream_waits_for_late_changes(spark):
-    t0 = 1_000_000  # a watermark starts at the epoch, so test times start later
-    scores_dir, players_dir, out, ckpt = _dir() + "/s", _dir() + "/p", _dir() + "/out", _dir()
-    _append(spark, players_dir, "players", [
-        {"seq": 1, "record_key": "1", "value": '{"id": 1, "name": "Old"}', "record_ts": at(t0)}])
-    _append(spark, scores_dir, "score_events", [
-        {"seq": 10, "player_id": 1, "product_id": 7, "score": 5.0, "record_ts": at(t0 + 100)},
-        {"seq": 11, "player_id": 2, "product_id": 7, "score": 6.0, "record_ts": at(t0 + 100)}])
-    _run(jobs.score_player_asof_stream(spark, scores_dir, players_dir, out, ckpt, delay="60 seconds"))
-    # A rename stamped before the score arrives later, within the delay.
-    _append(spark, players_dir, "players", [
-        {"seq": 2, "record_key": "1", "value": '{"id": 1, "name": "New"}', "record_ts": at(t0 + 90)}])
-    _run(jobs.score_player_asof_stream(spark, scores_dir, players_dir, out, ckpt, delay="60 seconds"))
-    _append(spark, scores_dir, "score_events", [
-        {"seq": 12, "player_id": 1, "product_id": 7, "score": 1.0, "record_ts": at(t0 + 1000)}])
-    _run(jobs.score_player_asof_stream(spark, scores_dir, players_dir, out, ckpt, delay="60 seconds"))
-    _run(jobs.score_player_asof_stream(spark, scores_dir, players_dir, out, ckpt, delay="60 seconds"))
-    rows = sorted((r["seq"], r["matched"], r["player_name"]) for r in spark.read.parquet(out).collect())
-    assert rows[:2] == [(10, True, "New"), (11, False, None)]
-
-
-def test_two_linked_streams_give_the_batch_leaderboard(spark):
-    # Times start well after the epoch: a watermark starts at the epoch.
+def test_asof_stream_corrects_scores_after_late_changes(spark):
     t0 = 1_000_000
-    players = [{"seq": i, "record_key": str(i), "value": json.dumps({"id": i, "name": f"P{i}"}),
-                "record_ts": at(t0)} for i in range(1, 4)]
-    rename = {"seq": 9, "record_key": "1", "value": json.dumps({"id": 1, "name": "Renamed"}),
-              "record_ts": at(t0 + 150)}
-    products = [{"line_no": 1, "line": '1|{"id": 1, "name": "One"}'}]
-    scores = [{"seq": 20 + i, "player_id": p, "product_id": 1, "score": s, "record_ts": at(t0 + t)}
-              for i, (p, s, t) in enumerate([(1, 10.0, 100), (2, 30.0, 110), (3, 20.0, 120),
-                                             (1, 40.0, 200), (2, 5.0, 900)])]
-    base = landing(spark, {"players": players + [rename], "products": products, "score_events": scores})
-    expected = sorted(tuple(r) for r in leaderboard.leaderboard_top3(spark, base).collect())
-
-    s_dir, p_dir, mid, table = _dir() + "/s", _dir() + "/p", _dir() + "/mid", _dir() + "/t"
-    c1, c2 = _dir(), _dir()
-    _append(spark, p_dir, "players", players)
-    _append(spark, s_dir, "score_events", scores[:3])
-    for step in (1, 2):
-        _run(jobs.score_player_asof_stream(spark, s_dir, p_dir, mid, c1, delay="60 seconds"))
-        _run(jobs.leaderboard_from_enriched_stream(spark, mid, base, table, c2))
-        if step == 1:
-            _append(spark, p_dir, "players", [rename])
-            _append(spark, s_dir, "score_events", scores[3:])
-    _run(jobs.score_player_asof_stream(spark, s_dir, p_dir, mid, c1, delay="60 seconds"))
-    _run(jobs.leaderboard_from_enriched_stream(spark, mid, base, table, c2))
-    snap = read_upsert_table(spark, table, ["product_id", "rank"], []).select(
-        "product_id", "rank", "player_id", "player_name", "game_name", "score").collect()
-    # The last score is still held by the watermark; it would not enter the top three anyway.
-    assert sorted(tuple(r) for r in snap) == expected
+    scores_dir, players_dir, table, ckpt = _dir() + "/s", _dir() + "/p", _dir() + "/t", _dir()
+
+    def step(players, scores):
+        if players:
+            _append(spark, players_dir, "players", players)
+        if scores:
+            _append(spark, scores_dir, "score_events", scores)
+        _run(jobs.score_player_asof_stream(spark, scores_dir, players_dir, table, ckpt))
+        return sorted((r["seq"], r["matched"], r["player_name"])
+                      for r in read_upsert_table(spark, table, ["seq"], []).collect())
+
+    assert step([{"seq": 1, "record_key": "1", "value": '{"id": 1, "name": "Old"}', "record_ts": at(t0)}],
+                [{"seq": 10, "player_id": 1, "product_id": 7, "score": 5.0, "record_ts": at(t0 + 100)},
+                 {"seq": 11, "player_id": 2, "product_id": 7, "score": 6.0, "record_ts": at(t0 + 100)}]
+                ) == [(10, True, "Old"), (11, False, None)]
+    # A rename stamped before the score arrives later, and a score hours late.
+    assert step([{"seq": 2, "record_key": "1", "value": '{"id": 1, "name": "New"}', "record_ts": at(t0 + 90)}],
+                [{"seq": 12, "player_id": 1, "product_id": 7, "score": 99.0, "record_ts": at(t0 + 10)}]
+                ) == [(10, True, "New"), (11, False, None), (12, True, "Old")]
+    # A delete between them, and a version older than the one in force.
+    assert step([{"seq": 3, "record_key": "1", "value": None, "record_ts": at(t0 + 95)},
+                 {"seq": 4, "record_key": "1", "value": '{"id": 1, "name": "Older"}', "record_ts": at(t0 + 5)}],
+                []) == [(10, False, None), (11, False, None), (12, True, "Older")]
+
+
+def test_leaderboard_stream_equals_the_batch_job(spark):
+    """Scores and player changes in slices that don't fit together, over several restarts."""
+    from pyspark.sql import functions as F
+    base = data_dir("sf0.001")
+    s_dir, p_dir, scores_table, table, ckpt = _dir() + "/s", _dir() + "/p", _dir() + "/m", _dir() + "/t", _dir()
+    scores, players = (list(_slices(spark, t, "sf0.001", 3)) for t in ("score_events", "players"))
+    for score, player in zip(scores, reversed(players)):  # player changes come in the wrong order
+        score.write.mode("append").parquet(s_dir)
+        player.write.mode("append").parquet(p_dir)
+        _run(jobs.leaderboard_stream(spark, s_dir, p_dir, base, scores_table, table, ckpt))
+    want = leaderboard.leaderboard_top3(spark, base).toPandas()
+    got = jobs.read_leaderboard(spark, table).toPandas()
+    assert len(want) > 100 and differences(got[list(want.columns)], want) == []
+    names = leaderboard.score_player_asof(spark, base).toPandas()
+    kept = read_upsert_table(spark, scores_table, ["seq"], []).filter(F.col("matched")).toPandas()
+    assert differences(kept[list(names.columns)], names) == []
+
+
+def test_a_deleted_player_leaves_the_board(spark):
+    t0 = 1_000_000
+    base = landing(spark, {"products": [{"line_no": 1, "line": '1|{"id": 1, "name": "One"}'}]})
+    s_dir, p_dir, scores_table, table, ckpt = _dir() + "/s", _dir() + "/p", _dir() + "/m", _dir() + "/t", _dir()
+
+    def board():
+        _run(jobs.leaderboard_stream(spark, s_dir, p_dir, base, scores_table, table, ckpt, k=2))
+        return sorted((r["rank"], r["player_name"], r["score"]) for r in jobs.read_leaderboard(spark, table).collect())
+
+    _append(spark, p_dir, "players", [{"record_key": str(i), "value": json.dumps({"id": i, "name": f"P{i}"}),
+                                       "record_ts": at(t0)} for i in (1, 2, 3)])
+    _append(spark, s_dir, "score_events", [{"player_id": i, "product_id": 1, "score": 10.0 * i, "record_ts": at(t0 + 50)}
+                                           for i in (1, 2, 3)])
+    assert board() == [(1, "P3", 30.0), (2, "P2", 20.0)]
+    _append(spark, p_dir, "players", [{"record_key": "3", "value": None, "record_ts": at(t0 + 9)}])
+    assert board() == [(1, "P2", 20.0), (2, "P1", 10.0)]
+    _append(spark, p_dir, "players", [{"record_key": i, "value": None, "record_ts": at(t0 + 9)} for i in "12"])
+    assert board() == []
 
 
 def test_records_count_once_whatever_their_age(spark):

@@ -9,6 +9,8 @@ changed ones.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,8 +18,8 @@ from eventide.llm.shared import shuffle_partitions
 
 #: Bits of the number of bins, and of a word's place in its text.
 BIN_BITS, PLACE_BITS = 6, 31
-#: Mean number of documents in one range of ids.
-RANGE_ROWS = 1000
+#: Documents that a range of ids has on average, and the most ranges, beyond which they grow.
+RANGE_ROWS, MOST_RANGES = 1000, 10_000
 
 _PLACES = (1 << PLACE_BITS) - 1
 
@@ -87,6 +89,24 @@ def as_text(fingerprint: Column) -> Column:
     return F.array_join(F.transform(fingerprint, lambda x: F.lpad(F.hex(x), 8, "0")), "")
 
 
+def id_range(docs: DataFrame) -> Column:
+    """Number of the range that a doc_id is in, growing with it; -1 for null.
+
+    Ranges have about equally many documents, however unevenly the ids lie: they are cut at
+    quantiles of the ids, of which there are at most ``MOST_RANGES``.
+    """
+    shares = F.expr(f"array({', '.join(f'{i / MOST_RANGES}D' for i in range(1, MOST_RANGES))})")
+    rows, cuts = docs.agg(F.count("doc_id"), F.percentile_approx("doc_id", shares, 10 * MOST_RANGES)).first()
+    step = max(1, MOST_RANGES * RANGE_ROWS // max(rows, 1))
+    cuts = sorted(set((cuts or [])[step - 1::step]))
+    # Found in two steps: the block of 100 cuts, then the place in it.
+    blocks = F.from_json(F.lit(json.dumps([cuts[i:i + 100] for i in range(0, len(cuts), 100)])), "array<array<bigint>>")
+    reached = lambda bounds: F.size(F.filter(bounds, lambda cut: cut <= F.col("doc_id")))
+    block = reached(F.transform(blocks, lambda own: own[0]))
+    place = F.when(block > 0, reached(F.get(blocks, block - 1))).otherwise(0)
+    return F.when(F.col("doc_id").isNull(), -1).otherwise(block * 101 + place)
+
+
 def with_next(docs: DataFrame, name: str = "fingerprint") -> DataFrame:
     """Add ``next_text`` and the next fingerprint to each document, by descending doc_id.
 
@@ -94,29 +114,25 @@ def with_next(docs: DataFrame, name: str = "fingerprint") -> DataFrame:
     ordered by text. Documents move once, by ranges of ids; each range's last document gets
     its successor from a small table of the first documents of the ranges.
     """
-    ids = docs.agg(F.min("doc_id"), F.max("doc_id"), F.count(F.lit(1))).first()
-    low, high, rows = ids[0] or 0, ids[1] or 0, ids[2]
-    width = max(1, (high - low + 1) * RANGE_ROWS // max(rows, 1))
-    ranged = docs.withColumn("range", F.coalesce(
-        F.floor((F.col("doc_id") - F.lit(low)) / F.lit(width)), F.lit(-1)))
+    ranged = docs.withColumn("__range", id_range(docs))
     order = [F.col("doc_id").desc_nulls_last(), F.col("text").asc_nulls_first()]
-    around = Window.orderBy("range")
-    above = F.coalesce(F.lead("range").over(around), F.min("range").over(
+    around = Window.orderBy("__range")
+    above = F.coalesce(F.lead("__range").over(around), F.min("__range").over(
         around.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
-    ranges = ranged.select("range").distinct().select("range", above.alias("above"))
+    ranges = ranged.select("__range").distinct().select("__range", above.alias("above"))
     first = F.min(F.struct((-F.col("doc_id")).alias("place"), F.coalesce("text", F.lit("")).alias("text")))
-    heads = (ranged.groupBy("range").agg(first.alias("first")).join(ranges, "range")
-             .select(F.col("above").alias("range"), F.col("first.text").alias("head_text")))
+    heads = (ranged.groupBy("__range").agg(first.alias("first")).join(ranges, "__range")
+             .select(F.col("above").alias("__range"), F.col("first.text").alias("head_text")))
     heads = with_fingerprint(heads, "head_text", "head_print")
-    own = with_fingerprint(ranged.repartition(shuffle_partitions(docs.sparkSession), "range"),
+    own = with_fingerprint(ranged.repartition(shuffle_partitions(docs.sparkSession), "__range"),
                            "text", name)
-    within = Window.partitionBy("range").orderBy(*order)
+    within = Window.partitionBy("__range").orderBy(*order)
     own = (own.withColumn("next_text", F.lead(F.coalesce("text", F.lit(""))).over(within))
            .withColumn("next_print", F.lead(name).over(within)))
-    return (own.join(heads, "range", "left")
+    return (own.join(heads, "__range", "left")
             .withColumn("next_text", F.coalesce("next_text", "head_text"))
             .withColumn("next_print", F.coalesce("next_print", "head_print"))
-            .drop("head_text", "head_print", "range"))
+            .drop("head_text", "head_print", "__range"))
 
 
 def edit_sensitivity(spark: SparkSession, base: str) -> DataFrame:

@@ -15,11 +15,22 @@ OPEN, CLOSE = "<|im_start|>", "<|im_end|>\n"
 TURNS_PER_SAMPLE = 512
 
 
-def _header(role: Column, speaker: Column) -> Column:
-    name = F.regexp_replace(role, r"\s+", "_")
+def _plain(text: Column) -> Column:
+    """Text whose own turn marks get a backslash, one more than they have, so it forges no turn."""
+    return F.regexp_replace(text, r"<(\\*)\|im_(start|end)\|>", r"<$1\\|im_$2|>")
+
+
+def _name(role: Column, roles: Column) -> Column:
+    """A role without spaces; where several roles of the dialogue give the same, later ones are numbered."""
+    joined = lambda r: F.regexp_replace(r, r"\s+", "_")
+    number = F.array_position(F.filter(roles, lambda r: joined(r) == joined(role)), role)
+    return F.concat(_plain(joined(role)), F.when(number > 1, F.concat(F.lit(" ("), number, F.lit(")"))).otherwise(""))
+
+
+def _header(role: Column, speaker: Column, roles: Column) -> Column:
     return (F.when(role == speaker, F.lit("assistant"))
             .when(role == "system", F.lit("system"))
-            .otherwise(F.concat(F.lit("user name="), name)))
+            .otherwise(F.concat(F.lit("user name="), _name(role, roles))))
 
 
 def render_views(turns: DataFrame, turns_per_sample: int = TURNS_PER_SAMPLE) -> DataFrame:
@@ -33,7 +44,8 @@ def render_views(turns: DataFrame, turns_per_sample: int = TURNS_PER_SAMPLE) ->
     null text is an empty message, a null turn comes first. Each part begins with the system
     messages of the parts before it, which count as its messages too. Rows without conv_id or role
     belong to no dialogue or speaker and are left out. The system is not a speaker; a
-    dialogue of system messages alone has no views.
+    dialogue of system messages alone has no views. Turn marks inside a message or a name get a
+    backslash (``<\\|im_end|>``), and roles that differ only in their spaces are told apart.
     """
     said = (turns.where(F.col("conv_id").isNotNull() & F.col("role").isNotNull())
             .select("conv_id", "turn", "role", F.coalesce("text", F.lit("")).alias("text"),
@@ -46,11 +58,13 @@ def render_views(turns: DataFrame, turns_per_sample: int = TURNS_PER_SAMPLE) ->
         m["turn"].alias("turn"), m["role"].alias("role"), m["text"].alias("text")))
     parts = parts.join(system, "conv_id", "left").select("conv_id", "part", F.when(
         F.col("system").isNull(), F.col("messages")).otherwise(F.concat(earlier, "messages")).alias("messages"))
-    speakers = (said.where(F.col("role") != "system")
-                .select("conv_id", F.col("role").alias("speaker")).distinct())
+    # A dialogue has few participants, however many turns.
+    speakers = (said.where(F.col("role") != "system").groupBy("conv_id")
+                .agg(F.sort_array(F.collect_set("role")).alias("roles"))
+                .select("conv_id", "roles", F.explode("roles").alias("speaker")))
     pieces = F.transform("messages", lambda m: F.struct(
-        F.concat(F.lit(OPEN), _header(m["role"], F.col("speaker")), F.lit("\n")).alias("head"),
-        F.concat(m["text"], F.lit(CLOSE)).alias("body"),
+        F.concat(F.lit(OPEN), _header(m["role"], F.col("speaker"), F.col("roles")), F.lit("\n")).alias("head"),
+        F.concat(_plain(m["text"]), F.lit(CLOSE)).alias("body"),
         (m["role"] == F.col("speaker")).alias("own")))
     span = "struct<start:bigint,end:bigint>"
     start = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast(f"array<{span}>").alias("mask"))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from eventide.functions.time import utc_day
 from eventide.operators.joins import asof_join, lookup_join, validity_intervals
-from eventide.operators.running import RunningAgg, running_aggregates
+from eventide.operators.running import DEFAULT_BUCKET_ROWS
 from eventide.operators.sketches import approx_distinct
 from eventide.operators.tables import latest_per_key
 from eventide.operators.topk import top_k_distinct
@@ -231,32 +231,41 @@ def leaderboard_top3(spark: SparkSession, base_dir: str, k: int = TOP_K) -> Data
     return _top(spark, base_dir, k)
 
 
+def _entrants(rows: DataFrame, group_cols: list[str], k: int) -> DataFrame:
+    """Rows that enter the top ``k`` of their group on arrival; scores are distinct in a group.
+
+    The places are filled as in an insertion sort. The first holds the highest score so far
+    (``_place0``); each arrival, or the entry it displaces, moves on to the next place, and
+    ``_leaves`` is what falls out of the last one. So each place is a running maximum.
+    """
+    before = Window.partitionBy(*group_cols).orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
+    rows = rows.withColumn("_leaves", F.struct("score", "seq", "player_id"))
+    for place in range(k):
+        held = f"_place{place}"
+        rows = rows.withColumn(held, F.max("_leaves").over(before))
+        both = F.col(held).isNotNull() & F.col("_leaves").isNotNull()
+        rows = rows.withColumn("_leaves", F.when(both, F.least(held, "_leaves")))
+    return rows.filter(F.col("_leaves").isNull() | (F.col("_leaves.seq") != F.col("seq")))
+
+
 def leaderboard_changes(spark: SparkSession, base_dir: str, k: int = TOP_K) -> DataFrame:
     """Every score that enters its product's top ``k`` on arrival, its rank, and the entry it pushes out.
 
     An equal score never enters again, so only the first arrival of each distinct score is
-    looked at. The places of a board are filled as in an insertion sort: what stands in the
-    first place is the highest score so far, each arrival or the entry it displaces moves on
-    to the next place, and what falls out of the last one leaves. Each place is thus a running
-    maximum, which is computed in parallel over spans of ``seq``.
+    looked at. What doesn't enter the top ``k`` of its own span of ``seq`` can't enter the
+    board, so a busy product is first thinned out span by span, in parallel.
     """
     rows = _scored_versions(spark, base_dir, collapse=False)
     firsts = rows.groupBy("product_id", "score").agg(
         F.min("seq").alias("seq"), F.min_by("player_id", "seq").alias("player_id"),
         F.min_by("_change_seq", "seq").alias("_change_seq"))
-    own = F.struct("score", "seq", "player_id")
-    board = firsts.withColumn("_moving", own)
-    for place in range(k):
-        held = f"_place{place}"
-        board = running_aggregates(board, ["product_id"], "seq",
-                                   [RunningAgg(held, "max", F.col("_moving"), inclusive=False)])
-        both = F.col(held).isNotNull() & F.col("_moving").isNotNull()
-        board = board.withColumn("_moving", F.when(both, F.least(held, "_moving")))
-    leaves = F.col("_moving")
+    firsts = firsts.withColumn("_span", F.floor(F.col("seq") / DEFAULT_BUCKET_ROWS))
+    board = _entrants(_entrants(firsts, ["product_id", "_span"], k), ["product_id"], k)
     higher = sum((F.coalesce((F.col(f"_place{i}.score") > F.col("score")).cast("int"), F.lit(0)) for i in range(k)), F.lit(1))
-    entered = board.filter(leaves.isNull() | (leaves["seq"] != F.col("seq"))).select(
+    entered = board.select(
         "seq", "product_id", higher.cast("int").alias("rank"), "player_id", "score", "_change_seq",
-        leaves["seq"].alias("out_seq"), leaves["player_id"].alias("out_player_id"), leaves["score"].alias("out_score"))
+        F.col("_leaves.seq").alias("out_seq"), F.col("_leaves.player_id").alias("out_player_id"),
+        F.col("_leaves.score").alias("out_score"))
     return _named(spark, base_dir, entered).select(
         "seq", "product_id", "game_name", "rank", "player_id", "player_name", "score", "out_seq", "out_player_id",
         "out_score")

@@ -107,3 +107,18 @@ def test_error_rates_per_topic_and_hour(spark):
     totals = {r["topic"]: r["n"] for r in monitoring.topic_error_rates_hourly(spark, whole)
               .groupBy("topic").agg({"records": "sum"}).toDF("topic", "n").collect()}
     assert totals == {t: spark.read.parquet(f"{whole}/{t}.parquet").select("seq").distinct().count() for t in totals}
+
+
+def test_thinning_by_spans_keeps_every_entrant(spark):
+    import random
+    made = random.Random(4)
+    scores = made.sample(range(10_000), 400)
+    rows = spark.createDataFrame([(1, i // 50, i, float(s), 7) for i, s in enumerate(scores)],
+                                 "product_id long, _span long, seq long, score double, player_id long")
+    board, expected = [], []
+    for i, score in enumerate(scores):
+        board = sorted([*board, score], reverse=True)[:3]
+        if score in board:
+            expected.append(i)
+    spans = leaderboard._entrants(rows, ["product_id", "_span"], 3)
+    assert sorted(r["seq"] for r in leaderboard._entrants(spans, ["product_id"], 3).collect()) == expected
